@@ -168,27 +168,10 @@ def scd1_untracked_overwrite(spark: SparkSession, root: str) -> DataFrame:
     return fixed.select("product_key", "sku", "brand", "supplier").orderBy("product_key")
 
 
-def replay_product_batches(dim: DataFrame, feed: DataFrame,
-                           loaded_at: datetime | None = None) -> DataFrame:
-    """Apply pending product batches one by one, in batch order (NULL batch last).
-
-    Only the list of batch ids reaches the driver. Each merged dimension is
-    checkpointed, so the plan does not grow with the number of batches.
-    """
-    waiting = intake.pending(feed)
-    batches = [r["batch_id"] for r in waiting.select("batch_id").distinct().collect()]
-    ordered = sorted(b for b in batches if b is not None) + (
-        [None] if None in batches else [])
-    for batch in ordered:
-        part = waiting.where(F.col("batch_id").eqNullSafe(F.lit(batch)))
-        dim = scd.merge_products(dim, part, loaded_at).dim.checkpoint(eager=True)
-    return dim
-
-
 def product_history_replay(spark: SparkSession, root: str) -> DataFrame:
     """Product history rebuilt by applying staged batches in order."""
-    dim = replay_product_batches(read_table(spark, root, "product_versions"),
-                                 read_table(spark, root, "product_feed"))
+    dim = scd.replay_product_batches(read_table(spark, root, "product_versions"),
+                                     read_table(spark, root, "product_feed"))
     return dim.select("product_key", "product_id", "sku", "name", "category", "sale_price",
                       "status", "valid_from", "valid_to", "is_current", "version")
 

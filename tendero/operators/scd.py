@@ -23,7 +23,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions.keys import assign_surrogate_keys
@@ -337,3 +337,149 @@ def initial_store_load(feed: DataFrame, valid_from: date, country: str = COUNTRY
         F.lit("Activa").alias("status"), F.lit(valid_from).cast("date").alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
         F.lit(1).alias("version"))
+
+
+# ---------------------------------------------------------------- batch replay
+
+_REPLAY_ROW = "struct<rank:int,sid:bigint,valid_from:date,valid_to:date,version:int>"
+
+
+def _replay_state(acc: Column, **changes: Column) -> Column:
+    """The fold state with some fields replaced (same field order and types)."""
+    fields = {
+        "cur_from": ("date", acc["cur_from"]), "cur_version": ("int", acc["cur_version"]),
+        "name": ("string", acc["name"]), "sale_price": ("decimal(10,2)", acc["sale_price"]),
+        "category": ("string", acc["category"]), "status": ("string", acc["status"]),
+        "orig_open": ("boolean", acc["orig_open"]), "orig_to": ("date", acc["orig_to"]),
+        "orig_sid": ("bigint", acc["orig_sid"]),
+        "rows": (f"array<{_REPLAY_ROW}>", acc["rows"]),
+    }
+    return F.struct(*[(changes.get(k, v)).cast(t).alias(k) for k, (t, v) in fields.items()])
+
+
+def _replay_row(rank: Column, sid: Column, valid_from: Column, valid_to: Column,
+                version: Column) -> Column:
+    return F.struct(rank.alias("rank"), sid.alias("sid"), valid_from.alias("valid_from"),
+                    valid_to.cast("date").alias("valid_to"), version.alias("version"))
+
+
+def _replace_last(rows: Column, **changes: Column) -> Column:
+    last = F.element_at(rows, -1)
+    new_last = _replay_row(changes.get("rank", last["rank"]), changes.get("sid", last["sid"]),
+                           last["valid_from"], changes.get("valid_to", last["valid_to"]),
+                           last["version"])
+    return F.concat(F.slice(rows, 1, F.size(rows) - 1), F.array(new_last))
+
+
+def _replay_step(acc: Column, x: Column) -> Column:
+    """Apply one batch's winner for a key to the key's fold state."""
+    has_current = acc["cur_from"].isNotNull()
+    same = F.lit(True)
+    for c in PRODUCT_TRACKED:
+        same = same & x[c].eqNullSafe(acc[c])
+    eff = x["effective"]
+    values = {c: x[c] for c in PRODUCT_TRACKED}
+    insert_first = _replay_state(
+        acc, cur_from=eff, cur_version=F.lit(1), **values,
+        rows=F.concat(acc["rows"], F.array(_replay_row(x["rank"], x["sid"], eff,
+                                                       F.lit(None), F.lit(1)))))
+    day_before = F.date_sub(eff, 1)
+    close_and_add = _replay_state(
+        acc, cur_from=eff, cur_version=acc["cur_version"] + 1, **values,
+        orig_open=F.lit(False),
+        orig_to=F.when(acc["orig_open"], day_before).otherwise(acc["orig_to"]),
+        rows=F.concat(
+            F.when(acc["orig_open"], acc["rows"])
+            .otherwise(_replace_last(acc["rows"], valid_to=day_before)),
+            F.array(_replay_row(x["rank"], x["sid"], eff, F.lit(None),
+                                acc["cur_version"] + 1))))
+    overwrite = _replay_state(
+        acc, **values,
+        orig_sid=F.when(acc["orig_open"], x["sid"]).otherwise(acc["orig_sid"]),
+        rows=F.when(acc["orig_open"], acc["rows"])
+        .otherwise(_replace_last(acc["rows"], sid=x["sid"])))
+    return (F.when(~has_current, insert_first)
+            .when(same, _replay_state(acc))
+            .when(eff > acc["cur_from"], close_and_add)
+            .when(eff == acc["cur_from"], overwrite)
+            .otherwise(_replay_state(acc)))
+
+
+def replay_product_batches(dim: DataFrame, feed: DataFrame,
+                           loaded_at: datetime | None = None) -> DataFrame:
+    """Apply pending product batches one after another, in batch-id order.
+
+    Equivalent to one :func:`merge_products` per batch (NULL batch last), but
+    planned as a single job: each SKU's batch winners are folded in order with
+    ``aggregate`` (JVM-side), keeping the key's current version, the versions
+    the replay creates and what happens to the original current row. New
+    versions then get dense keys in (batch, SKU) order, exactly as successive
+    merges would assign them. Only a SKU's own winners meet in one row, one per
+    batch that staged it.
+    """
+    rows = (pending(feed)
+            .where(F.col("sku").isNotNull() & F.col("updated_at").isNotNull())
+            .withColumn("sku", normalized_code("sku")))
+    order = Window.orderBy(F.col("batch_id").asc_nulls_last())
+    ranks = (rows.select("batch_id").distinct()
+             .withColumn("rank", F.row_number().over(order).cast("int")))
+    ranked = rows.join(F.broadcast(ranks), rows["batch_id"].eqNullSafe(ranks["batch_id"])
+                       ).drop(ranks["batch_id"])
+    picked = ranked.groupBy("sku", "rank").agg(F.max_by(
+        F.struct("staging_id", "updated_at", *PRODUCT_ATTRIBUTES),
+        F.struct("updated_at", "staging_id")).alias("w"))
+    winners = picked.select("sku", "rank", "w.*").withColumns({
+        "effective": F.to_date("updated_at"), "list_margin_pct": list_margin_pct()})
+
+    steps = winners.groupBy("sku").agg(F.array_sort(F.collect_list(F.struct(
+        "rank", F.col("effective"), F.col("staging_id").alias("sid"),
+        *PRODUCT_TRACKED))).alias("steps"))
+    current = _current_versions(dim, PRODUCT_SPEC)
+    keyed = steps.join(current, steps["sku"] == current["_bk"], "left")
+    start = F.struct(
+        F.col("_cur_valid_from").alias("cur_from"), F.col("_cur_version").alias("cur_version"),
+        *[F.col(f"_cur_{c}").alias(c) for c in PRODUCT_TRACKED],
+        F.col("_cur_product_key").isNotNull().alias("orig_open"),
+        F.lit(None).cast("date").alias("orig_to"), F.lit(None).cast("bigint").alias("orig_sid"),
+        F.array().cast(f"array<{_REPLAY_ROW}>").alias("rows"))
+    folded = keyed.select("sku", F.col("_cur_product_key").alias("orig_key"),
+                          F.aggregate("steps", _replay_state(start), _replay_step).alias("s"))
+    folded = folded.checkpoint(eager=True)
+
+    attrs = winners.select(F.col("staging_id").alias("_sid"), "sku",
+                           *[c for c in PRODUCT_SPEC.overwrite], "product_id")
+    created = folded.select("sku", F.explode("s.rows").alias("r")).select(
+        "sku", "r.*")
+    base_key = dim.agg(F.coalesce(F.max("product_key"), F.lit(0)).alias("_max"))
+    new_rows = assign_surrogate_keys(created, "product_key", ["rank", "sku"], start=base_key)
+    new_rows = new_rows.join(attrs.drop("sku"), new_rows["sid"] == attrs["_sid"])
+    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.lit(None)
+    fixed = {"valid_to": F.col("valid_to"), "is_current": F.col("valid_to").isNull(),
+             "created_at": stamp, "updated_at": stamp}
+    inserted = new_rows.select(*[
+        (fixed[c] if c in fixed else F.col(c) if c in new_rows.columns else F.lit(None))
+        .cast(dim.schema[c].dataType).alias(c) for c in dim.columns])
+
+    touched = folded.where(F.col("orig_key").isNotNull() & (
+        F.col("s.orig_to").isNotNull() | F.col("s.orig_sid").isNotNull())).select(
+        F.col("orig_key").alias("product_key"), F.col("s.orig_to").alias("_to"),
+        F.col("s.orig_sid").alias("_sid"))
+    touched = touched.join(attrs.drop("sku"), "_sid", "left")
+    updated = dim.join(touched.select("product_key", "_to", "_sid",
+                                      *[F.col(c).alias(f"_new_{c}")
+                                        for c in PRODUCT_SPEC.overwrite]),
+                       "product_key", "left")
+    columns = []
+    for c in dim.columns:
+        value = F.col(c)
+        if c == "valid_to":
+            value = F.coalesce(F.col("_to"), value)
+        elif c == "is_current":
+            value = F.when(F.col("_to").isNotNull(), F.lit(False)).otherwise(value)
+        elif c in PRODUCT_SPEC.overwrite:
+            value = F.when(F.col("_sid").isNotNull(), F.col(f"_new_{c}")).otherwise(value)
+        elif c == "updated_at" and loaded_at:
+            value = F.when(F.col("_to").isNotNull() | F.col("_sid").isNotNull(),
+                           stamp).otherwise(value)
+        columns.append(value.cast(dim.schema[c].dataType).alias(c))
+    return updated.select(*columns).unionByName(inserted)
