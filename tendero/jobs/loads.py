@@ -94,8 +94,9 @@ def _merge_dimension(wh: Warehouse, dim: DataFrame, feed: DataFrame, consumed: D
                      result: scd.MergeResult, table: str, feed_table: str,
                      step: str) -> StepCounts:
     processed = consumed.count()
-    inserted = result.inserted.count()
-    updated = result.closed.count() + result.overwritten.count()
+    actions = {r["action"]: r["count"] for r in result.changes.groupBy("action").count().collect()}
+    inserted = actions.get("insert", 0) + actions.get("close", 0)
+    updated = actions.get("close", 0) + actions.get("overwrite", 0)
     wh.write_snapshot(result.dim, table)
     wh.write_snapshot(mark_processed(feed, consumed), feed_table)
     return StepCounts(step, processed, inserted, updated)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import quality
-from tendero.operators.calendar import build_calendar
+from tendero.operators.calendar import session_calendar
 from tendero.plans import (budget, consolidated, customers, inventory, products, sales,
                            staging, stores)
 from tendero.sources.tables import read_table
@@ -22,39 +22,39 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_by_month(_facts(spark, root), build_calendar(spark))
+    return sales.sales_by_month(_facts(spark, root), session_calendar(spark))
 
 
 def sales_by_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_by_quarter(_facts(spark, root), build_calendar(spark))
+    return sales.sales_by_quarter(_facts(spark, root), session_calendar(spark))
 
 
 def sales_by_iso_week(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_by_iso_week(_facts(spark, root), build_calendar(spark))
+    return sales.sales_by_iso_week(_facts(spark, root), session_calendar(spark))
 
 
 def holiday_sales(spark: SparkSession, root: str) -> DataFrame:
-    return sales.holiday_sales(_facts(spark, root), build_calendar(spark))
+    return sales.holiday_sales(_facts(spark, root), session_calendar(spark))
 
 
 def daily_kpis(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    return sales.daily_kpis(_facts(spark, root), build_calendar(spark), as_of)
+    return sales.daily_kpis(_facts(spark, root), session_calendar(spark), as_of)
 
 
 def weekday_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return sales.weekday_kpis(_facts(spark, root), build_calendar(spark))
+    return sales.weekday_kpis(_facts(spark, root), session_calendar(spark))
 
 
 def month_over_month(spark: SparkSession, root: str) -> DataFrame:
-    return sales.month_over_month(_facts(spark, root), build_calendar(spark))
+    return sales.month_over_month(_facts(spark, root), session_calendar(spark))
 
 
 def year_over_year(spark: SparkSession, root: str) -> DataFrame:
-    return sales.year_over_year(_facts(spark, root), build_calendar(spark))
+    return sales.year_over_year(_facts(spark, root), session_calendar(spark))
 
 
 def purchase_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return sales.purchase_frequency(_facts(spark, root), build_calendar(spark))
+    return sales.purchase_frequency(_facts(spark, root), session_calendar(spark))
 
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def ticket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return sales.approx_customers_by_month(
-        _facts(spark, root), build_calendar(spark), read_table(spark, root, "store_versions"))
+        _facts(spark, root), session_calendar(spark), read_table(spark, root, "store_versions"))
 
 
 # ---------------------------------------------------------------- products
@@ -141,12 +141,12 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return customers.top_customers(_facts(spark, root), _customers(spark, root),
-                                   build_calendar(spark), n)
+                                   session_calendar(spark), n)
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_cohorts(_facts(spark, root), _customers(spark, root),
-                                      build_calendar(spark))
+                                      session_calendar(spark))
 
 
 def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
@@ -156,12 +156,12 @@ def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- business views
 
 def daily_consolidated(spark: SparkSession, root: str) -> DataFrame:
-    return consolidated.daily_consolidated(_facts(spark, root), build_calendar(spark),
+    return consolidated.daily_consolidated(_facts(spark, root), session_calendar(spark),
                                            _products(spark, root), _stores(spark, root))
 
 
 def main_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return consolidated.main_kpis(_facts(spark, root), build_calendar(spark),
+    return consolidated.main_kpis(_facts(spark, root), session_calendar(spark),
                                   _products(spark, root), _stores(spark, root))
 
 
@@ -181,12 +181,12 @@ def inventory_turnover(spark: SparkSession, root: str, n: int = 20) -> DataFrame
 
 def stock_by_store(spark: SparkSession, root: str) -> DataFrame:
     return inventory.stock_by_store(_stock(spark, root), _stores(spark, root),
-                                    build_calendar(spark))
+                                    session_calendar(spark))
 
 
 def inventory_value_by_category(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_value_by_category(_stock(spark, root), _products(spark, root),
-                                                 build_calendar(spark))
+                                                 session_calendar(spark))
 
 
 def stockout_days(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +217,7 @@ def _budgets(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_vs_budget(spark: SparkSession, root: str) -> DataFrame:
     return budget.sales_vs_budget(_facts(spark, root), _budgets(spark, root),
-                                  _stores(spark, root), build_calendar(spark))
+                                  _stores(spark, root), session_calendar(spark))
 
 
 def budget_without_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +227,7 @@ def budget_without_sales(spark: SparkSession, root: str) -> DataFrame:
 def budget_forecast(spark: SparkSession, root: str, year: int | None = None,
                     created_at: datetime = REPORT_AS_OF) -> DataFrame:
     return budget.budget_forecast(_facts(spark, root), _budgets(spark, root),
-                                  _stores(spark, root), build_calendar(spark), year,
+                                  _stores(spark, root), session_calendar(spark), year,
                                   created_at)
 
 
@@ -275,12 +275,12 @@ def duplicate_ticket_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_fact_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.unmatched_fact_keys(_facts(spark, root), build_calendar(spark),
+    return quality.unmatched_fact_keys(_facts(spark, root), session_calendar(spark),
                                        _products(spark, root), _stores(spark, root),
                                        _customers(spark, root))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     tables = {**_dims(spark, root), "ticket_facts": _facts(spark, root),
-              "calendar": build_calendar(spark)}
+              "calendar": session_calendar(spark)}
     return quality.table_row_counts(tables)

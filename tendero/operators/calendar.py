@@ -30,8 +30,10 @@ LAST_YEAR = 2030
 
 def holiday_table(spark: SparkSession,
                   holidays: Sequence[tuple[int, int, str]] = FIXED_HOLIDAYS) -> DataFrame:
-    """Holidays as a small lookup table keyed by (month, day)."""
-    return spark.createDataFrame(list(holidays), "month INT, day INT, holiday_name STRING")
+    """Holidays as a small lookup table keyed by (month, day), built JVM-side."""
+    rows = [F.struct(F.lit(m).cast("int").alias("month"), F.lit(d).cast("int").alias("day"),
+                     F.lit(name).alias("holiday_name")) for m, d, name in holidays]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def flag_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -79,6 +81,25 @@ def build_calendar(spark: SparkSession, start_year: int = FIRST_YEAR,
     return flag_holidays(calendar, holiday_table(spark, holidays))
 
 
+_SESSION_CALENDARS: dict[tuple[int, int, int, tuple], DataFrame] = {}
+
+
+def session_calendar(spark: SparkSession, start_year: int = FIRST_YEAR,
+                     end_year: int = LAST_YEAR,
+                     holidays: Sequence[tuple[int, int, str]] = FIXED_HOLIDAYS) -> DataFrame:
+    """The calendar built once per session and kept cached (a few hundred KB).
+
+    Reports join it on every run; caching spares re-planning its generated
+    columns each time.
+    """
+    key = (id(spark), start_year, end_year, tuple(holidays))
+    cached = _SESSION_CALENDARS.get(key)
+    if cached is None or cached.sparkSession is not spark:
+        cached = build_calendar(spark, start_year, end_year, holidays).cache()
+        _SESSION_CALENDARS[key] = cached
+    return cached
+
+
 def calendar_lines(facts: DataFrame, calendar: DataFrame, *columns: str) -> DataFrame:
     """Fact rows whose date key is a calendar day, with the named calendar columns.
 

@@ -69,10 +69,11 @@ def etl_run_durations(runs: DataFrame) -> DataFrame:
 
 
 def event_rows(spark: SparkSession, events: list[dict]) -> DataFrame:
-    """Run events as a DataFrame with the run log's fixed schema."""
-    columns = [f.split(" ")[0] for f in RUN_EVENTS.split(", ")]
-    return spark.createDataFrame([tuple(e.get(c) for c in columns) for e in events],
-                                 RUN_EVENTS)
+    """Run events as a DataFrame with the run log's fixed schema, built JVM-side."""
+    fields = [f.split(" ", 1) for f in RUN_EVENTS.split(", ")]
+    rows = [F.struct(*[F.lit(e.get(name)).cast(kind).alias(name) for name, kind in fields])
+            for e in events]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def make_event(event_id: int, run_id: int, process: str, status: str, at: datetime,

@@ -111,10 +111,12 @@ def scd2_merge(dim: DataFrame, winners: DataFrame, spec: ScdSpec,
     """Apply one batch of staged winners to a dimension as type-2 history.
 
     ``winners`` has one row per business key with an ``effective`` date and
-    the staged attributes under their dimension names.
+    the staged attributes under their dimension names. The labelled changes
+    (one row per staged key) are checkpointed, so the new dimension, the
+    inserted rows and the counts all come from one evaluation.
     """
     sk = spec.surrogate_key
-    changes = detect_changes(dim, winners, spec)
+    changes = detect_changes(dim, winners, spec).checkpoint(eager=True)
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else None
 
     touching = changes.where(F.col("action").isin("close", "overwrite")).select(

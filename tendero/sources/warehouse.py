@@ -59,8 +59,9 @@ class Warehouse:
         snapshot_id = snapshot_id or uuid.uuid4().hex
         path = f"{self.path(table)}/snapshot={snapshot_id}"
         df.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(table, snapshot_id, path, datetime.now())], REGISTRY_SCHEMA)
+        entry = self.spark.range(1).select(
+            F.lit(table).alias("table_name"), F.lit(snapshot_id).alias("snapshot_id"),
+            F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
         entry.write.mode("append").parquet(self.path(REGISTRY))
         return path
 

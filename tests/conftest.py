@@ -34,6 +34,11 @@ def small_root():
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_root():
+    return os.path.join(data_dir(), "odd")
+
+
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
