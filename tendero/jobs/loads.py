@@ -267,8 +267,7 @@ def load_sales(wh: Warehouse, staged: DataFrame, dims: list[DataFrame], batch_id
         if pinned is None:
             wh.write_batch(intake.pending(staged).drop("batch_id"), "pos_pins", batch_id)
             pinned = wh.read_batch("pos_pins", batch_id)
-        pinned = pinned.drop("batch_id").withColumn("batch_id", F.lit(None).cast("string"))
-        if pinned.isEmpty():
+        if pinned is None or pinned.isEmpty():
             return StepCounts("sales", 0, 0, 0)
         facts, rejected = build_fact_rows(pinned, *dims, batch_id, as_of)
         wh.write_batch(rejected.drop("batch_id"), QUARANTINE, batch_id)
