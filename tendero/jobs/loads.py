@@ -265,7 +265,10 @@ def load_sales(wh: Warehouse, staged: DataFrame, dims: list[DataFrame], batch_id
     def body() -> StepCounts:
         pinned = wh.read_batch("pos_pins", batch_id)
         if pinned is None:
-            wh.write_batch(intake.pending(staged).drop("batch_id"), "pos_pins", batch_id)
+            waiting = intake.pending(staged)
+            if waiting.isEmpty():
+                return StepCounts("sales", 0, 0, 0)
+            wh.write_batch(waiting.drop("batch_id"), "pos_pins", batch_id)
             pinned = wh.read_batch("pos_pins", batch_id)
         if pinned is None or pinned.isEmpty():
             return StepCounts("sales", 0, 0, 0)

@@ -74,10 +74,14 @@ def daily_kpis(facts: DataFrame, calendar: DataFrame, as_of: datetime) -> DataFr
     """Per-day KPIs from the first day whose midnight is at or after ``as_of`` - 1 month.
 
     The lower bound is turned into a date-key filter on the fact, so it reaches
-    the Parquet scan; there is no upper bound.
+    the Parquet scan, and into a month filter when the fact is partitioned by
+    ``month_key`` (as the loader writes it), so older months are never listed;
+    there is no upper bound.
     """
     first = key_of(first_day_at_or_after(add_months(as_of, -1)))
     recent = facts.where(F.col("date_key") >= F.lit(first))
+    if "month_key" in facts.columns:
+        recent = recent.where(F.col("month_key") >= F.lit(first // 100))
     lines = calendar_lines(recent, calendar, "date", "day_name")
     return (lines.groupBy("date", "day_name")
             .agg(M.tickets(), M.customers(), M.total("quantity", "units"),

@@ -88,13 +88,14 @@ class Warehouse:
     def append_facts(self, facts: DataFrame, table: str = FACT_TABLE) -> str:
         """Append fact rows by month and batch; a rerun of a batch replaces its files.
 
-        Rows are range-partitioned on (date_key, store_key) so each task writes
-        a few contiguous months, and sorted within files so row-group
-        statistics prune by date and store.
+        Rows are range-partitioned on (date_key, store_key, sales_key) so each
+        task writes a few contiguous months and even one very busy store-day can
+        be split between tasks; files are sorted so row-group statistics prune
+        by date and store.
         """
         path = self.path(table)
         (facts.withColumn("month_key", F.floor(F.col("date_key") / 100).cast("int"))
-         .repartitionByRange("date_key", "store_key")
+         .repartitionByRange("date_key", "store_key", "sales_key")
          .sortWithinPartitions("date_key", "store_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_key", "batch_id").parquet(path))
