@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_customers": reports.top_customers,
     "customer_cohorts": reports.customer_cohorts,
     "customer_segment_migration": reports.customer_segment_migration,
+    "customer_rfm": reports.customer_rfm,
     "daily_consolidated": reports.daily_consolidated,
     "main_kpis": reports.main_kpis,
     "inventory_turnover": reports.inventory_turnover,

@@ -149,6 +149,12 @@ def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
                                       session_calendar(spark))
 
 
+def customer_rfm(spark: SparkSession, root: str,
+                 as_of: date = REPORT_AS_OF.date()) -> DataFrame:
+    return customers.customer_rfm(_facts(spark, root), _customers(spark, root),
+                                  session_calendar(spark), as_of)
+
+
 def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_segment_migration(_customers(spark, root))
 

@@ -9,6 +9,8 @@ NULL-key partition.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +80,46 @@ def customer_segment_migration(customers: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("moves"),
                  F.count_distinct("customer_id").alias("customers"))
             .orderBy("year", "from_segment", "to_segment"))
+
+
+def _score(value: str, cuts: str, higher_is_better: bool = True):
+    """1-5 by how many of the four quintile cut points ``value`` exceeds."""
+    above = F.aggregate(F.col(cuts), F.lit(0),
+                        lambda n, cut: n + F.when(F.col(value) > cut, 1).otherwise(0))
+    return (above + 1) if higher_is_better else (F.lit(5) - above)
+
+
+def customer_rfm(facts: DataFrame, customers: DataFrame, calendar: DataFrame,
+                 as_of: date, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and monetary value per customer, each scored 1 (low) to 5.
+
+    Recency is the days from the last purchase to ``as_of`` (fewer is better),
+    frequency the distinct tickets and monetary the sales. Score cut points are
+    the approximate 20/40/60/80 % quantiles over all customers, taken from one
+    mergeable sketch and broadcast as a single row, so scoring needs no global
+    sort of the customer base.
+    """
+    ids = customers.select("customer_key", "customer_id")
+    lines = calendar_lines(facts.where(F.col("customer_key").isNotNull()), calendar,
+                           "date").join(ids, "customer_key")
+    per_customer = (lines.where(F.col("date") <= F.lit(as_of))
+                    .groupBy("customer_id")
+                    .agg(F.max("date").alias("last_purchase"), M.tickets().alias("frequency"),
+                         F.sum("total").cast("decimal(28,2)").alias("monetary"))
+                    .withColumn("recency_days",
+                                F.datediff(F.lit(as_of), F.col("last_purchase")))
+                    .withColumn("_monetary", F.col("monetary").cast("double")))
+    levels = [0.2, 0.4, 0.6, 0.8]
+    cuts = per_customer.agg(
+        F.percentile_approx("recency_days", levels, accuracy).alias("_r"),
+        F.percentile_approx("frequency", levels, accuracy).alias("_f"),
+        F.percentile_approx("_monetary", levels, accuracy).alias("_m"))
+    scored = per_customer.crossJoin(F.broadcast(cuts)).select(
+        "customer_id", "last_purchase", "recency_days", "frequency", "monetary",
+        _score("recency_days", "_r", higher_is_better=False).alias("r_score"),
+        _score("frequency", "_f").alias("f_score"),
+        _score("_monetary", "_m").alias("m_score"))
+    return scored.withColumn(
+        "rfm", F.concat_ws("", *[F.col(c).cast("string") for c in ("r_score", "f_score",
+                                                                   "m_score")])
+    ).orderBy("customer_id")

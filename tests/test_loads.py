@@ -127,6 +127,7 @@ def _feed_rows(spark, rows):
 
 
 def _dim_rows(spark):
+    """Two current product versions made up for the test."""
     dim = spark.createDataFrame([], TABLES["product_versions"])
     def version(key, sku, name, price):
         return (key, key, sku, name, None, "Hogar", "Cocina", "Marca", None, None, None, None,

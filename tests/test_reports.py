@@ -112,3 +112,24 @@ def test_surrogate_keys_are_dense_and_ordered_across_ranges(spark):
     keyed = assign_surrogate_keys(df, "key", ["code"], start=100, partitions=5).collect()
     pairs = sorted((r["code"], r["key"]) for r in keyed)
     assert [k for _, k in pairs] == list(range(101, 5101))
+
+
+def test_customer_rfm_measures_and_scores(spark, root):
+    rows = {r["customer_id"]: r for r in reports.customer_rfm(spark, root).collect()}
+    _, exact = duck_rows(root, """
+        SELECT c.customer_id, max(strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d'))::DATE,
+               count(DISTINCT f.ticket_id), sum(f.total)
+        FROM ticket_facts f JOIN customer_versions c ON c.customer_key = f.customer_key
+        WHERE f.date_key BETWEEN 20200101 AND 20250115
+          AND try_strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d') IS NOT NULL
+        GROUP BY 1""")
+    assert len(rows) == len(exact)
+    for customer, last, tickets, sales in exact:
+        row = rows[customer]
+        assert (row["last_purchase"], row["frequency"], row["monetary"]) == (last, tickets, sales)
+        assert row["recency_days"] == (date(2025, 1, 15) - last).days
+    ordered = sorted(rows.values(), key=lambda r: float(r["monetary"]))
+    assert all(a["m_score"] <= b["m_score"] for a, b in zip(ordered, ordered[1:]))
+    assert {r["m_score"] for r in rows.values()} == {1, 2, 3, 4, 5}
+    by_recency = sorted(rows.values(), key=lambda r: r["recency_days"])
+    assert all(a["r_score"] >= b["r_score"] for a, b in zip(by_recency, by_recency[1:]))
