@@ -5,7 +5,8 @@ files:
 
 * dimensions and staging feeds are written as **snapshots**, each in a new
   folder that no reader is using; a small ``_snapshots`` table records which
-  folder is current;
+  folder is current (a handle reads it once and then tracks its own writes,
+  so one writer per warehouse is assumed);
 * the sales fact is appended in ``month_key`` / ``batch_id`` partitions with
   dynamic partition overwrite, so a retry of a batch replaces exactly its own
   output and never duplicates it;
@@ -40,6 +41,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._snapshots: dict[str, str] | None = None
+        self._last_run: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -63,16 +66,23 @@ class Warehouse:
             F.lit(table).alias("table_name"), F.lit(snapshot_id).alias("snapshot_id"),
             F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
         entry.write.mode("append").parquet(self.path(REGISTRY))
+        self._registry()[table] = path
         return path
 
+    def _registry(self) -> dict[str, str]:
+        """Latest snapshot folder per table, read from the registry once per handle."""
+        if self._snapshots is None:
+            self._snapshots = {}
+            if self._exists(REGISTRY):
+                latest = (self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.path(REGISTRY))
+                          .groupBy("table_name")
+                          .agg(F.max_by("path", "written_at").alias("path")))
+                self._snapshots = {r["table_name"]: r["path"] for r in latest.collect()}
+        return self._snapshots
+
     def current_path(self, table: str) -> str | None:
         """Folder of the latest snapshot of ``table``, or None if it has none."""
-        if not self._exists(REGISTRY):
-            return None
-        row = (self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.path(REGISTRY))
-               .where(F.col("table_name") == table)
-               .agg(F.max_by("path", "written_at").alias("path")).first())
-        return row["path"] if row else None
+        return self._registry().get(table)
 
     def current(self, table: str, schema: str | None = None,
                 fallback: DataFrame | None = None) -> DataFrame | None:
@@ -143,9 +153,10 @@ class Warehouse:
 
     def start_run(self, process: str, batch_id: str, at: datetime) -> "Run":
         """Open a run of ``process`` with a start event and return its handle."""
-        last = self.run_events().agg(F.max("run_id").alias("run")).first()["run"]
-        run = Run(self, (last or 0) + 1, process, batch_id,
-                  self.spark.sparkContext.sparkUser())
+        if self._last_run is None:
+            self._last_run = self.run_events().agg(F.max("run_id")).first()[0] or 0
+        self._last_run += 1
+        run = Run(self, self._last_run, process, batch_id, self.spark.sparkContext.sparkUser())
         run.event(STARTED, at)
         return run
 

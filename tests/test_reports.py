@@ -112,6 +112,11 @@ def test_surrogate_keys_are_dense_and_ordered_across_ranges(spark):
     keyed = assign_surrogate_keys(df, "key", ["code"], start=100, partitions=5).collect()
     pairs = sorted((r["code"], r["key"]) for r in keyed)
     assert [k for _, k in pairs] == list(range(101, 5101))
+    small = assign_surrogate_keys(df, "key", ["code"], start=100, rows_per_range=10_000)
+    assert sorted(r["key"] for r in small.collect()) == list(range(101, 5101))
+    split = assign_surrogate_keys(df, "key", ["code"], start=100, rows_per_range=700)
+    pairs = sorted((r["code"], r["key"]) for r in split.collect())
+    assert [k for _, k in pairs] == list(range(101, 5101))
 
 
 def test_customer_rfm_measures_and_scores(spark, root):
