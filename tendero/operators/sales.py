@@ -74,16 +74,22 @@ def current_key_by_id(versions: DataFrame, id_col: str, key_col: str) -> DataFra
             .groupBy(id_col).agg(F.max(key_col).alias(key_col)))
 
 
-def _lookup(rows: DataFrame, keys: DataFrame, id_col: str, key_col: str) -> DataFrame:
-    """Left lookup of ``key_col`` by ``id_col``.
-
-    Rows with a NULL id cannot match, so they bypass the join instead of all
-    hashing to one partition of it.
+def _lookup(rows: DataFrame, keys: DataFrame, id_col: str, key_col: str,
+            spread_by: str = "staging_id", spread: int = 256) -> DataFrame:
+    """Left lookup of ``key_col`` by ``id_col`` that NULL ids cannot skew.
+
+    The probe key is (id is NULL, id); a NULL id gets a salt from
+    ``spread_by`` instead, so those rows never match and, in a sort-merge join,
+    spread over ``spread`` partitions rather than all hashing to one. The input
+    is scanned once.
     """
-    with_id = rows.where(F.col(id_col).isNotNull()).join(keys, id_col, "left")
-    without = rows.where(F.col(id_col).isNull()).withColumn(
-        key_col, F.lit(None).cast("bigint"))
-    return with_id.unionByName(without)
+    is_null = F.col(id_col).isNull()
+    salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread))
+    probe = rows.withColumn("_probe", F.struct(
+        is_null.alias("n"), F.when(is_null, salt).otherwise(F.col(id_col)).alias("v")))
+    build = keys.select(F.struct(F.lit(False).alias("n"), F.col(id_col).alias("v"))
+                        .alias("_probe"), key_col)
+    return probe.join(build, "_probe", "left").drop("_probe")
 
 
 def resolve_sales_keys(valid: DataFrame, products: DataFrame, stores: DataFrame,
@@ -103,8 +109,8 @@ def resolve_sales_keys(valid: DataFrame, products: DataFrame, stores: DataFrame,
     rows = rows.join(current_key_by_id(stores, "store_id", "store_key"), "store_id", "left")
     rows = _lookup(rows, current_key_by_id(customers, "customer_id", "customer_key"),
                    "customer_id", "customer_key")
-    rows = _lookup(rows, current_key_by_id(employees, "employee_id", "employee_key"),
-                   "employee_id", "employee_key")
+    rows = rows.join(current_key_by_id(employees, "employee_id", "employee_key"),
+                     "employee_id", "left")
     return (rows.withColumn("product_key", F.coalesce("product_key", F.lit(fallback_key)))
             .withColumn("store_key", F.coalesce("store_key", F.lit(fallback_key))))
 
