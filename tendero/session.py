@@ -20,13 +20,20 @@ STORAGE_CONF = "tendero.storage.dir"
 
 def build_session(app_name: str = "tendero", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    Shuffle partitions are sized by bytes (about 128 MB each after adaptive
+    coalescing) rather than by core count, so the same settings suit a laptop
+    and a large cluster; skewed join partitions are split at run time.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

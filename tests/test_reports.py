@@ -138,3 +138,19 @@ def test_customer_rfm_measures_and_scores(spark, root):
     assert {r["m_score"] for r in rows.values()} == {1, 2, 3, 4, 5}
     by_recency = sorted(rows.values(), key=lambda r: r["recency_days"])
     assert all(a["r_score"] >= b["r_score"] for a, b in zip(by_recency, by_recency[1:]))
+
+
+def test_tables_and_business_views_answer_sql(spark, root):
+    from tendero.operators.calendar import session_calendar
+    from tendero.plans.consolidated import register_business_views
+    from tendero.sources.tables import register_views
+
+    names = register_views(spark, root, ["ticket_facts", "product_versions", "store_versions"])
+    assert spark.sql("SELECT count(*) FROM ticket_facts").first()[0] > 0
+    register_business_views(spark.table("ticket_facts"), session_calendar(spark),
+                            spark.table("product_versions"), spark.table("store_versions"))
+    monthly = spark.sql("SELECT year, month, sum(sales) AS s FROM main_kpis GROUP BY 1, 2")
+    by_month = {(r["year"], r["month"]): r["s"] for r in monthly.collect()}
+    daily = spark.sql("SELECT year, month, sum(sales) AS s FROM daily_consolidated GROUP BY 1, 2")
+    assert by_month == {(r["year"], r["month"]): r["s"] for r in daily.collect()}
+    assert "ticket_facts" in names
