@@ -268,6 +268,36 @@ def merge_stores(dim: DataFrame, feed: DataFrame, as_of: datetime) -> MergeResul
     return scd2_merge(dim, store_winners(feed, _day(as_of)), STORE_SPEC, as_of)
 
 
+# ---------------------------------------------------------------- employees
+
+EMPLOYEE_TRACKED = ("full_name", "job_title", "department", "store_id", "status")
+EMPLOYEE_ATTRIBUTES = ("employee_number", "full_name", "job_title", "department", "store_id",
+                       "hired_on", "terminated_on", "status")
+
+EMPLOYEE_SPEC = ScdSpec(
+    surrogate_key="employee_key",
+    business_key="employee_id",
+    dim_business_key=lambda: F.col("employee_id"),
+    tracked=EMPLOYEE_TRACKED,
+    new_row=lambda: {c: F.col(c) for c in ("employee_id", *EMPLOYEE_ATTRIBUTES)},
+    overwrite=EMPLOYEE_ATTRIBUTES,
+)
+
+
+def employee_winners(feed: DataFrame, effective: date) -> DataFrame:
+    """Pending HR records with an id, the one with the greatest staging id per id."""
+    rows = pending(feed).where(F.col("employee_id").isNotNull())
+    winners = latest_per_key(rows.select("employee_id", "staging_id", *EMPLOYEE_ATTRIBUTES),
+                             "employee_id", ["staging_id"])
+    return winners.withColumn("effective", F.lit(effective).cast("date"))
+
+
+def merge_employees(dim: DataFrame, feed: DataFrame, as_of: datetime) -> MergeResult:
+    """Type-2 merge of staged HR records (``tendero.schemas.EMPLOYEE_FEED``), effective on
+    the load date; a job, department, store or status change opens a new version."""
+    return scd2_merge(dim, employee_winners(feed, _day(as_of)), EMPLOYEE_SPEC, as_of)
+
+
 def _day(moment: datetime | date) -> date:
     return moment.date() if isinstance(moment, datetime) else moment
 

@@ -11,27 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
+from tendero.functions.versions import versions
 from tendero.operators.calendar import calendar_lines
 
 
 def _current_lines(facts: DataFrame, calendar: DataFrame, products: DataFrame,
                    stores: DataFrame, calendar_cols: list[str], product_cols: list[str],
-                   store_cols: list[str]) -> DataFrame:
+                   store_cols: list[str], current_only: bool) -> DataFrame:
     lines = calendar_lines(facts, calendar, *calendar_cols)
-    lines = lines.join(products.where(F.col("is_current"))
+    lines = lines.join(versions(products, current_only)
                        .select("product_key", *product_cols), "product_key")
-    return lines.join(stores.where(F.col("is_current")).select("store_key", *store_cols),
+    return lines.join(versions(stores, current_only).select("store_key", *store_cols),
                       "store_key")
 
 
 def daily_consolidated(facts: DataFrame, calendar: DataFrame, products: DataFrame,
-                       stores: DataFrame) -> DataFrame:
+                       stores: DataFrame, current_only: bool = True) -> DataFrame:
     """Daily sales per current category, brand, region, city and store name."""
     keys = ["year", "month", "day", "date", "category", "brand", "region", "city",
             "store_name"]
     lines = _current_lines(facts, calendar, products, stores,
                            ["year", "month", "day", "date"], ["category", "brand"],
-                           ["region", "city", "store_name"])
+                           ["region", "city", "store_name"], current_only)
     return (lines.groupBy(*keys)
             .agg(M.tickets(), M.total("quantity", "units"), M.total("total", "sales"),
                  M.total("discount", "discounts"), M.total("tax", "taxes"),
@@ -39,10 +40,11 @@ def daily_consolidated(facts: DataFrame, calendar: DataFrame, products: DataFram
 
 
 def main_kpis(facts: DataFrame, calendar: DataFrame, products: DataFrame,
-              stores: DataFrame) -> DataFrame:
+              stores: DataFrame, current_only: bool = True) -> DataFrame:
     """Monthly KPIs per current region and category."""
     lines = _current_lines(facts, calendar, products, stores,
-                           ["year", "month", "quarter"], ["category"], ["region"])
+                           ["year", "month", "quarter"], ["category"], ["region"],
+                           current_only)
     return (lines.groupBy("year", "month", "quarter", "region", "category")
             .agg(M.total("total", "sales"), M.total("quantity", "units"), M.tickets(),
                  M.customers(), M.total("margin", "margin"))

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
+from tendero.functions.versions import versions
 from tendero.operators.calendar import calendar_lines
 
 
-def customer_segments(facts: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_segments(facts: DataFrame, customers: DataFrame,
+                      current_only: bool = True) -> DataFrame:
     """Buying customers, tickets, sales, mean line and sales per customer by segment."""
-    current = customers.where(F.col("is_current")).select("customer_key", "segment")
+    current = versions(customers, current_only).select("customer_key", "segment")
     return (facts.where(F.col("customer_key").isNotNull())
             .join(current, "customer_key")
             .groupBy("segment")
@@ -31,10 +33,10 @@ def customer_segments(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def top_customers(facts: DataFrame, customers: DataFrame, calendar: DataFrame,
-                  n: int = 20) -> DataFrame:
+                  n: int = 20, current_only: bool = True) -> DataFrame:
     """The ``n`` current customers with the highest sales, with first and last purchase."""
     keys = ["customer_id", "full_name", "segment", "city"]
-    current = customers.where(F.col("is_current")).select("customer_key", *keys)
+    current = versions(customers, current_only).select("customer_key", *keys)
     lines = calendar_lines(facts.where(F.col("customer_key").isNotNull()), calendar, "date")
     return (lines.join(current, "customer_key")
             .groupBy(*keys)

@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
 from tendero.functions.dates import key_of, month_start
+from tendero.functions.versions import versions
 
 
-def current(versions: DataFrame) -> DataFrame:
-    return versions.where(F.col("is_current"))
-
-
-def sales_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_category(facts: DataFrame, products: DataFrame,
+                      current_only: bool = True) -> DataFrame:
     """Products sold, units, sales, margin, margin % and mean line per current category."""
-    lines = facts.join(current(products).select("product_key", "category", "subcategory"),
+    lines = facts.join(versions(products, current_only)
+                       .select("product_key", "category", "subcategory"),
                        "product_key")
     return (lines.groupBy("category", "subcategory")
             .agg(F.count_distinct("product_key").alias("products"),
@@ -57,10 +56,12 @@ def sales_by_sku_all_versions(facts: DataFrame, products: DataFrame) -> DataFram
             .orderBy(F.col("sales").desc(), "sku"))
 
 
-def top_products(facts: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
+def top_products(facts: DataFrame, products: DataFrame, n: int = 20,
+                 current_only: bool = True) -> DataFrame:
     """The ``n`` current products with the most units, ties broken by the group key."""
     keys = ["sku", "name", "category", "brand"]
-    lines = facts.join(current(products).select("product_key", *keys), "product_key")
+    lines = facts.join(versions(products, current_only).select("product_key", *keys),
+                       "product_key")
     return (lines.groupBy(*keys)
             .agg(M.total("quantity", "units"), M.total("total", "sales"),
                  M.total("margin", "margin"), F.count_distinct("store_key").alias("stores"))
@@ -68,9 +69,11 @@ def top_products(facts: DataFrame, products: DataFrame, n: int = 20) -> DataFram
             .limit(n))
 
 
-def discount_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
+def discount_by_category(facts: DataFrame, products: DataFrame,
+                         current_only: bool = True) -> DataFrame:
     """Discounted lines, discount amount and discount share of gross sales per category."""
-    lines = facts.join(current(products).select("product_key", "category"), "product_key")
+    lines = facts.join(versions(products, current_only).select("product_key", "category"),
+                       "product_key")
     return (lines.groupBy("category")
             .agg(F.count("*").alias("lines"),
                  F.count(F.when(F.col("discount") > 0, True)).alias("discounted_lines"),
@@ -81,7 +84,8 @@ def discount_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def bcg_matrix(facts: DataFrame, products: DataFrame, as_of: datetime,
-               share_cut: float = 10, growth_cut: float = 10) -> DataFrame:
+               share_cut: float = 10, growth_cut: float = 10,
+               current_only: bool = True) -> DataFrame:
     """Classify current products as star, cash cow, question mark or dog.
 
     Share is the product's all-time sales over the sales of all current
@@ -94,8 +98,8 @@ def bcg_matrix(facts: DataFrame, products: DataFrame, as_of: datetime,
     recent_from = key_of(month_start(as_of, -3))
     previous_from = key_of(month_start(as_of, -6))
     date_key = F.col("date_key")
-    lines = facts.join(current(products).select("product_key", "sku", "name", "category"),
-                       "product_key")
+    lines = facts.join(versions(products, current_only)
+                       .select("product_key", "sku", "name", "category"), "product_key")
     per_product = (lines.groupBy("product_key", "sku", "name", "category")
                    .agg(F.sum("total").alias("sales"),
                         F.sum(F.when(date_key >= recent_from, F.col("total"))

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
+from tendero.functions.versions import versions
 
 
-def sales_by_region(facts: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_by_region(facts: DataFrame, stores: DataFrame,
+                    current_only: bool = True) -> DataFrame:
     """Selling stores, tickets, units, sales, margin and mean line per current region."""
-    current = stores.where(F.col("is_current")).select("store_key", "region")
+    current = versions(stores, current_only).select("store_key", "region")
     return (facts.join(current, "store_key")
             .groupBy("region")
             .agg(F.count_distinct("store_key").alias("stores"), M.tickets(),
@@ -25,10 +27,11 @@ def sales_by_region(facts: DataFrame, stores: DataFrame) -> DataFrame:
             .orderBy(F.col("sales").desc()))
 
 
-def top_stores(facts: DataFrame, stores: DataFrame, n: int = 20) -> DataFrame:
+def top_stores(facts: DataFrame, stores: DataFrame, n: int = 20,
+               current_only: bool = True) -> DataFrame:
     """The ``n`` current stores with the highest sales, ties broken by the group key."""
     keys = ["store_code", "store_name", "city", "region", "store_type"]
-    current = stores.where(F.col("is_current")).select("store_key", *keys)
+    current = versions(stores, current_only).select("store_key", *keys)
     return (facts.join(current, "store_key")
             .groupBy(*keys)
             .agg(M.tickets(), M.total("quantity", "units"), M.total("total", "sales"),

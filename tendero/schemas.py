@@ -127,3 +127,11 @@ TABLES: dict[str, str] = {
     "budget_plans": BUDGET_PLANS,
     "run_events": RUN_EVENTS,
 }
+
+# Staged HR records for the employee merge; not part of the shipped table set.
+EMPLOYEE_FEED = (
+    "staging_id BIGINT, employee_id BIGINT, employee_number STRING, full_name STRING, "
+    "job_title STRING, department STRING, store_id BIGINT, hired_on DATE, "
+    "terminated_on DATE, status STRING, loaded_at TIMESTAMP_NTZ, processed BOOLEAN, "
+    "batch_id STRING"
+)

@@ -172,3 +172,33 @@ def test_replay_of_one_batch_equals_a_merge(spark, small_root):
     got = [tuple(r) for r in scd.replay_product_batches(dim, feed).select(*cols).collect()]
     want = [tuple(r) for r in scd.merge_products(dim, feed).dim.select(*cols).collect()]
     assert diff_rows(got, want) == []
+
+
+def test_employee_merge_versions_a_job_change(spark, small_root):
+    from tendero.schemas import EMPLOYEE_FEED
+
+    dim = read_table(spark, small_root, "employee_versions")
+    current = dim.where(F.col("is_current") & (F.col("employee_id") > 0)).orderBy(
+        "employee_id").first()
+    top_id = dim.agg(F.max("employee_id")).first()[0]
+    # Staged HR records made up for the test: one promotion, one resend, one new hire.
+    feed = spark.createDataFrame([
+        (1, current["employee_id"], current["employee_number"], current["full_name"],
+         "Jefe de tienda", current["department"], current["store_id"], current["hired_on"],
+         None, current["status"], None, False, "HR1"),
+        (2, current["employee_id"], current["employee_number"], current["full_name"],
+         "Jefe de tienda", current["department"], current["store_id"], current["hired_on"],
+         None, current["status"], None, False, "HR1"),
+        (3, top_id + 1, "E-NEW", "Ana Pérez", "Cajera", "Ventas", current["store_id"],
+         date(2025, 1, 10), None, "Activo", None, False, "HR1"),
+    ], EMPLOYEE_FEED)
+    merged = scd.merge_employees(dim, feed, datetime(2025, 1, 15, 12)).dim
+    history = merged.where(F.col("employee_id") == current["employee_id"]).orderBy(
+        "valid_from").collect()
+    assert [r["is_current"] for r in history][-2:] == [False, True]
+    assert history[-2]["valid_to"] == date(2025, 1, 14)
+    assert history[-1]["job_title"] == "Jefe de tienda"
+    assert history[-1]["version"] == history[-2]["version"] + 1
+    hired = merged.where(F.col("employee_id") == top_id + 1).collect()
+    assert len(hired) == 1 and hired[0]["version"] == 1
+    assert merged.count() == dim.count() + 2

@@ -13,7 +13,7 @@ from tendero.plans.sales import executive_summary
 from tendero.schemas import TICKET_FACTS
 from tendero.sources.tables import read_table
 
-from .duck import duck_rows
+from .duck import diff_rows, duck_rows
 
 
 def _facts(spark, rows):
@@ -154,3 +154,14 @@ def test_tables_and_business_views_answer_sql(spark, root):
     daily = spark.sql("SELECT year, month, sum(sales) AS s FROM daily_consolidated GROUP BY 1, 2")
     assert by_month == {(r["year"], r["month"]): r["s"] for r in daily.collect()}
     assert "ticket_facts" in names
+
+
+def test_all_versions_switch_keeps_every_line(spark, root):
+    from tendero.plans.products import sales_by_category
+
+    facts = read_table(spark, root, "ticket_facts")
+    products = read_table(spark, root, "product_versions")
+    every = sales_by_category(facts, products, current_only=False).drop("avg_line")
+    recorded = reports.sales_by_category_all_versions(spark, root)
+    assert diff_rows([tuple(r) for r in every.collect()],
+                     [tuple(r) for r in recorded.collect()]) == []
