@@ -302,11 +302,13 @@ def full_warehouse_load(spark: SparkSession, root: str, warehouse: str | None =
     """Products, customers, stores, then sales, each logged; stop at the first failure.
 
     A batch id the run log shows as completed is refused, because its
-    partitions would otherwise be overwritten by a second, different load.
+    partitions would otherwise be overwritten by a second, different load. A
+    failed load may be retried with its batch id: finished steps find nothing
+    pending and the sales step reuses its pinned lines.
     """
     wh = _warehouse(spark, warehouse, "full_warehouse_load")
     batch = batch_id or full_batch_id(as_of)
-    if wh.completed_batch(batch):
+    if wh.completed_batch(batch, PROCESS["full"]):
         raise ValueError(f"batch {batch} already completed; use a new batch id")
     steps: list[StepCounts] = []
 

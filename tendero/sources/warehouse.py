@@ -142,11 +142,12 @@ class Warehouse:
             return self.spark.createDataFrame([], RUN_EVENTS)
         return self.spark.read.schema(RUN_EVENTS).parquet(self.path(RUN_LOG))
 
-    def completed_batch(self, batch_id: str) -> bool:
-        """Whether the run log shows a successful run for ``batch_id``."""
-        events = self.run_events()
-        return not events.where((F.col("batch_id") == batch_id)
-                                & (F.col("status") == SUCCEEDED)).isEmpty()
+    def completed_batch(self, batch_id: str, process: str | None = None) -> bool:
+        """Whether the run log shows a successful run for ``batch_id`` (of ``process``)."""
+        done = (F.col("batch_id") == batch_id) & (F.col("status") == SUCCEEDED)
+        if process is not None:
+            done = done & (F.col("process") == process)
+        return not self.run_events().where(done).isEmpty()
 
     def log(self, event: dict) -> None:
         event_rows(self.spark, [event]).write.mode("append").parquet(self.path(RUN_LOG))

@@ -202,3 +202,20 @@ def test_employee_merge_versions_a_job_change(spark, small_root):
     hired = merged.where(F.col("employee_id") == top_id + 1).collect()
     assert len(hired) == 1 and hired[0]["version"] == 1
     assert merged.count() == dim.count() + 2
+
+
+def test_failed_full_load_can_be_retried_with_its_batch(spark, small_root, scratch_dir,
+                                                        monkeypatch):
+    real = loads.load_sales
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("till feed unreadable")
+
+    monkeypatch.setattr(loads, "load_sales", broken)
+    with pytest.raises(RuntimeError):
+        loads.full_warehouse_load(spark, small_root, warehouse=scratch_dir)
+    monkeypatch.setattr(loads, "load_sales", real)
+    steps = {r["step"]: r for r in
+             loads.full_warehouse_load(spark, small_root, warehouse=scratch_dir).collect()}
+    assert steps["products"]["rows_processed"] == 0
+    assert steps["sales"]["rows_processed"] == _pending_count(spark, small_root)
