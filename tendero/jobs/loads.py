@@ -274,10 +274,10 @@ def load_sales(wh: Warehouse, staged: DataFrame, dims: list[DataFrame], batch_id
             return StepCounts("sales", 0, 0, 0)
         facts, rejected = build_fact_rows(pinned, *dims, batch_id, as_of)
         wh.write_batch(rejected.drop("batch_id"), QUARANTINE, batch_id)
-        wh.append_facts(facts)
+        loaded = wh.append_facts(facts)
         wh.write_snapshot(mark_processed(staged, pinned), "pos_feed")
-        loaded = wh.read_facts(TICKET_FACTS, batch_id=batch_id).count()
-        rejects = wh.read_batch(QUARANTINE, batch_id).count()
+        quarantined = wh.read_batch(QUARANTINE, batch_id)
+        rejects = quarantined.count() if quarantined is not None else 0
         return StepCounts("sales", loaded + rejects, loaded, rejects)
 
     return _run_logged(wh, PROCESS["sales"], batch_id, body)

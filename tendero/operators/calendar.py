@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.functions.dates import date_key
+from tendero.sources.tables import lookup_table
 
 # Fixed public holidays flagged in the calendar: (month, day, name).
 FIXED_HOLIDAYS: tuple[tuple[int, int, str], ...] = (
@@ -31,9 +32,7 @@ LAST_YEAR = 2030
 def holiday_table(spark: SparkSession,
                   holidays: Sequence[tuple[int, int, str]] = FIXED_HOLIDAYS) -> DataFrame:
     """Holidays as a small lookup table keyed by (month, day), built JVM-side."""
-    rows = [F.struct(F.lit(m).cast("int").alias("month"), F.lit(d).cast("int").alias("day"),
-                     F.lit(name).alias("holiday_name")) for m, d, name in holidays]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    return lookup_table(spark, holidays, "month INT, day INT, holiday_name STRING")
 
 
 def flag_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
 from tendero.functions.dates import key_of
+from tendero.functions.versions import versions
 from tendero.operators.calendar import calendar_lines
 
 PAIR = ["product_key", "store_key"]
@@ -37,18 +38,30 @@ def _on_latest_date(stock: DataFrame, calendar: DataFrame) -> DataFrame:
     return stock.join(F.broadcast(latest), "date_key")
 
 
-def inventory_turnover(stock: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` current products with the highest turnover, on truncated integer means."""
+def inventory_turnover(stock: DataFrame, products: DataFrame, n: int = 20,
+                       exact: bool = False, current_only: bool = True) -> DataFrame:
+    """The ``n`` current products with the highest turnover.
+
+    Mean stock and turnover are truncated integers, as stock is counted in
+    whole units; ``exact`` gives them as fractions instead.
+    """
     keys = ["sku", "name", "category"]
-    rows = stock.join(products.where(F.col("is_current")).select("product_key", *keys),
+    rows = stock.join(versions(products, current_only).select("product_key", *keys),
                       "product_key")
     grouped = rows.groupBy(*keys).agg(
         F.sum("sold").alias("units_sold"), F.sum("closing_stock").alias("stock_sum"),
         F.count("*").alias("snapshots"), F.sum("shrinkage").alias("shrinkage"))
-    mean_stock = F.expr("stock_sum div snapshots")
-    turnover = F.when(F.col("mean_stock") > 0, F.expr("units_sold div mean_stock")).otherwise(0)
+    if exact:
+        mean_stock = F.try_divide(F.col("stock_sum").cast("double"),
+                                  F.col("snapshots").cast("double"))
+        turnover = F.when(F.col("mean_stock") > 0, F.try_divide(
+            F.col("units_sold").cast("double"), F.col("mean_stock"))).otherwise(0.0)
+    else:
+        mean_stock = F.expr("stock_sum div snapshots")
+        turnover = F.when(F.col("mean_stock") > 0,
+                          F.expr("units_sold div mean_stock")).otherwise(0).cast("bigint")
     return (grouped.withColumn("mean_stock", mean_stock)
-            .withColumn("turnover", turnover.cast("bigint"))
+            .withColumn("turnover", turnover)
             .select("sku", "name", "category", "units_sold", "mean_stock", "turnover",
                     "shrinkage")
             .orderBy(F.col("turnover").desc(), *[F.col(k).asc_nulls_first() for k in keys])

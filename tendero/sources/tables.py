@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendero.schemas import TABLES
 
@@ -35,3 +36,18 @@ def register_views(spark: SparkSession, root: str,
         read_table(spark, root, name).createOrReplaceTempView(name)
         registered.append(name)
     return registered
+
+
+def lookup_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small literal table (code lists, mappings) built JVM-side from ``rows``.
+
+    ``schema`` is DDL text such as ``"month INT, day INT, name STRING"``. The
+    rows become literals in the plan, so no Python worker is started; keep it
+    for lists of at most a few thousand entries and broadcast it when joining.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    structs = [F.struct(*[F.lit(v).cast(kind).alias(name) for (name, kind), v in
+                          zip(fields, row)]) for row in rows]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -21,7 +21,7 @@ import time
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -95,8 +95,12 @@ class Warehouse:
 
     # ------------------------------------------------------------ facts
 
-    def append_facts(self, facts: DataFrame, table: str = FACT_TABLE) -> str:
-        """Append fact rows by month and batch; a rerun of a batch replaces its files.
+    def append_facts(self, facts: DataFrame, table: str = FACT_TABLE) -> int:
+        """Append fact rows by month and batch; returns the number of rows written.
+
+        A rerun of a batch replaces its files. The count is observed above the
+        range exchange (whose sampling pass would otherwise count rows too)
+        while writing, so it costs no second pass over the rows.
 
         Rows are range-partitioned on (date_key, store_key, sales_key) so each
         task writes a few contiguous months and even one very busy store-day can
@@ -104,12 +108,14 @@ class Warehouse:
         by date and store.
         """
         path = self.path(table)
+        written = Observation(f"{table}_rows")
         (facts.withColumn("month_key", F.floor(F.col("date_key") / 100).cast("int"))
          .repartitionByRange("date_key", "store_key", "sales_key")
          .sortWithinPartitions("date_key", "store_key")
+         .observe(written, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_key", "batch_id").parquet(path))
-        return path
+        return int(written.get.get("rows", 0))
 
     def read_facts(self, schema: str, table: str = FACT_TABLE,
                    batch_id: str | None = None) -> DataFrame:

@@ -165,3 +165,24 @@ def test_all_versions_switch_keeps_every_line(spark, root):
     recorded = reports.sales_by_category_all_versions(spark, root)
     assert diff_rows([tuple(r) for r in every.collect()],
                      [tuple(r) for r in recorded.collect()]) == []
+
+
+def test_exact_turnover_keeps_fractions(spark, root):
+    from tendero.plans.inventory import inventory_turnover
+
+    stock = read_table(spark, root, "stock_snapshots")
+    products = read_table(spark, root, "product_versions")
+    whole = {r["sku"]: r for r in inventory_turnover(stock, products).collect()}
+    exact = {r["sku"]: r for r in inventory_turnover(stock, products, exact=True).collect()}
+    for sku, row in whole.items():
+        assert int(exact[sku]["mean_stock"]) == row["mean_stock"]
+        if row["mean_stock"] > 0:
+            assert exact[sku]["turnover"] == row["units_sold"] / exact[sku]["mean_stock"]
+
+
+def test_lookup_table_builds_literal_rows(spark):
+    from tendero.sources.tables import lookup_table
+
+    table = lookup_table(spark, [(1, "Costa"), (2, None)], "code INT, region STRING")
+    assert [tuple(r) for r in table.orderBy("code").collect()] == [(1, "Costa"), (2, None)]
+    assert table.schema.simpleString() == "struct<code:int,region:string>"
