@@ -34,17 +34,16 @@ def assign_surrogate_keys(df: DataFrame, key_col: str, order_by: Sequence[str],
     """
     spark = df.sparkSession
     if isinstance(start, DataFrame):
-        base = start.select(F.col(start.columns[0]).cast("bigint").alias("_start"))
+        base = start.select(F.col(start.columns[0]).cast("bigint")).scalar()
     else:
-        base = spark.range(1).select(F.lit(int(start)).cast("bigint").alias("_start"))
+        base = F.lit(int(start)).cast("bigint")
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     if partitions is None:
         rows = df.count()
         if rows <= rows_per_range:
             numbered = df.withColumn("_local", F.row_number().over(Window.orderBy(*ordering)))
-            keyed = numbered.crossJoin(F.broadcast(base)).withColumn(
-                key_col, (F.col("_start") + F.col("_local")).cast("bigint"))
-            return keyed.drop("_local", "_start")
+            keyed = numbered.withColumn(key_col, (base + F.col("_local")).cast("bigint"))
+            return keyed.drop("_local")
         partitions = -(-rows // rows_per_range)
     checkpoint_dir(spark)
     ranged = df.repartitionByRange(partitions, *ordering)
@@ -56,7 +55,5 @@ def assign_surrogate_keys(df: DataFrame, key_col: str, order_by: Sequence[str],
         "_range",
         (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_before"))
     keyed = (local.join(F.broadcast(offsets), "_range")
-             .crossJoin(F.broadcast(base))
-             .withColumn(key_col, (F.col("_start") + F.col("_before") + F.col("_local"))
-                         .cast("bigint")))
-    return keyed.drop("_range", "_local", "_before", "_start")
+             .withColumn(key_col, (base + F.col("_before") + F.col("_local")).cast("bigint")))
+    return keyed.drop("_range", "_local", "_before")

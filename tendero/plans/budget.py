@@ -97,8 +97,7 @@ def budget_forecast(facts: DataFrame, budgets: DataFrame, stores: DataFrame,
                .groupBy("store_key", "year", "month")
                .agg(F.sum("total").alias("sales"), F.sum("quantity").alias("units"),
                     F.sum("margin").alias("margin")))
-    target = (F.lit(year) if year is not None
-              else F.max("year").over(Window.partitionBy()) + 1)
+    target = F.lit(year) if year is not None else monthly.agg(F.max("year")).scalar() + 1
     monthly = monthly.withColumn("target_year", target)
     yearly = monthly.groupBy("store_key", "year").agg(F.sum("sales").alias("year_sales"))
     last = yearly.withColumnRenamed("year_sales", "last_sales")
@@ -122,10 +121,9 @@ def budget_forecast(facts: DataFrame, budgets: DataFrame, stores: DataFrame,
         existing = budgets.select("store_key", _month_key().alias("month_key")).distinct()
         proposal = (proposal.withColumn("month_key", _month_key())
                     .join(existing, ["store_key", "month_key"], "left_anti").drop("month_key"))
-    first_key = budgets.agg(F.coalesce(F.max("budget_key"), F.lit(0)).alias("base_key"))
-    numbered = proposal.crossJoin(F.broadcast(first_key)).withColumn(
-        "budget_key", F.col("base_key") + F.row_number().over(
-            Window.orderBy("store_key", "date_key")))
+    first_key = budgets.agg(F.coalesce(F.max("budget_key"), F.lit(0))).scalar()
+    numbered = proposal.withColumn(
+        "budget_key", first_key + F.row_number().over(Window.orderBy("store_key", "date_key")))
     stamp = F.lit(created_at).cast("timestamp_ntz") if created_at else F.lit(None).cast(
         "timestamp_ntz")
     return numbered.select(

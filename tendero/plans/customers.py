@@ -98,7 +98,7 @@ def customer_rfm(facts: DataFrame, customers: DataFrame, calendar: DataFrame,
     Recency is the days from the last purchase to ``as_of`` (fewer is better),
     frequency the distinct tickets and monetary the sales. Score cut points are
     the approximate 20/40/60/80 % quantiles over all customers, taken from one
-    mergeable sketch and broadcast as a single row, so scoring needs no global
+    mergeable sketch and read as a scalar subquery, so scoring needs no global
     sort of the customer base.
     """
     ids = customers.select("customer_key", "customer_id")
@@ -112,11 +112,12 @@ def customer_rfm(facts: DataFrame, customers: DataFrame, calendar: DataFrame,
                                 F.datediff(F.lit(as_of), F.col("last_purchase")))
                     .withColumn("_monetary", F.col("monetary").cast("double")))
     levels = [0.2, 0.4, 0.6, 0.8]
-    cuts = per_customer.agg(
-        F.percentile_approx("recency_days", levels, accuracy).alias("_r"),
-        F.percentile_approx("frequency", levels, accuracy).alias("_f"),
-        F.percentile_approx("_monetary", levels, accuracy).alias("_m"))
-    scored = per_customer.crossJoin(F.broadcast(cuts)).select(
+    cuts = per_customer.agg(F.struct(
+        F.percentile_approx("recency_days", levels, accuracy).alias("r"),
+        F.percentile_approx("frequency", levels, accuracy).alias("f"),
+        F.percentile_approx("_monetary", levels, accuracy).alias("m"))).scalar()
+    scored = per_customer.withColumns(
+        {"_r": cuts["r"], "_f": cuts["f"], "_m": cuts["m"]}).select(
         "customer_id", "last_purchase", "recency_days", "frequency", "monetary",
         _score("recency_days", "_r", higher_is_better=False).alias("r_score"),
         _score("frequency", "_f").alias("f_score"),

@@ -93,7 +93,7 @@ def bcg_matrix(facts: DataFrame, products: DataFrame, as_of: datetime,
     months before ``as_of`` (open-ended) with the three whole months before it.
     Both are computed in exact decimals; the class uses the unrounded values,
     and a product with no previous sales is a dog. The grand total is a
-    one-row aggregate broadcast back to the product rows.
+    scalar subquery over the per-product sums.
     """
     recent_from = key_of(month_start(as_of, -3))
     previous_from = key_of(month_start(as_of, -6))
@@ -106,11 +106,10 @@ def bcg_matrix(facts: DataFrame, products: DataFrame, as_of: datetime,
                               .otherwise(0)).alias("recent"),
                         F.sum(F.when((date_key >= previous_from) & (date_key < recent_from),
                                      F.col("total")).otherwise(0)).alias("previous")))
-    grand = per_product.agg(F.sum("sales").alias("grand"))
-    share = F.try_divide(F.col("sales") * F.lit(100), F.col("grand"))
+    grand = per_product.agg(F.sum("sales")).scalar()
+    share = F.try_divide(F.col("sales") * F.lit(100), grand)
     growth = F.try_divide((F.col("recent") - F.col("previous")) * F.lit(100), F.col("previous"))
-    classified = (per_product.crossJoin(F.broadcast(grand))
-                  .withColumn("share", share).withColumn("growth", growth))
+    classified = per_product.withColumn("share", share).withColumn("growth", growth)
     big, fast = F.col("share") >= share_cut, F.col("growth") >= growth_cut
     bcg_class = (F.when(F.col("previous") <= 0, "PERRO")
                  .when(big & fast, "ESTRELLA").when(big, "VACA")

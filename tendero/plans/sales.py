@@ -97,16 +97,15 @@ def weekday_kpis(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales by day of week with each weekday's share of all distinct tickets.
 
     The share's denominator counts tickets over the whole fact, lines outside
-    the calendar included; it is a one-row aggregate broadcast to the seven rows.
+    the calendar included; it is a scalar subquery, computed once.
     """
     lines = calendar_lines(facts, calendar, "weekday", "day_name")
-    all_tickets = facts.agg(F.count_distinct("ticket_id").alias("all_tickets"))
+    all_tickets = facts.agg(F.count_distinct("ticket_id")).scalar()
     return (lines.groupBy("weekday", "day_name")
             .agg(M.tickets(), M.total("total", "sales"), M.mean("total").alias("avg_line"))
-            .crossJoin(F.broadcast(all_tickets))
             .select("weekday", "day_name", "tickets", "sales", "avg_line",
                     M.ratio("sales", "tickets").alias("avg_ticket"),
-                    M.times_100_over("tickets", "all_tickets").alias("ticket_share"))
+                    M.times_100_over("tickets", all_tickets).alias("ticket_share"))
             .orderBy("weekday"))
 
 
