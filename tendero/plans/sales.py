@@ -143,13 +143,19 @@ def year_over_year(facts: DataFrame, calendar: DataFrame) -> DataFrame:
             .orderBy(F.col("year").desc()))
 
 
-def purchase_frequency(facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Tickets per distinct buying customer per month; anonymous lines add tickets only."""
-    lines = calendar_lines(facts, calendar, "year", "month")
-    return (lines.groupBy("year", "month")
+def purchase_frequency(facts: DataFrame, calendar: DataFrame,
+                       by: tuple[str, ...] = ("year", "month")) -> DataFrame:
+    """Tickets per distinct buying customer; anonymous lines add tickets only.
+
+    ``by`` names the grouping: calendar columns (year, quarter, month, iso_week,
+    ...) and fact columns such as store_key can be mixed.
+    """
+    from_calendar = [c for c in by if c in calendar.columns and c not in facts.columns]
+    lines = calendar_lines(facts, calendar, *from_calendar)
+    return (lines.groupBy(*by)
             .agg(M.tickets(), M.customers())
             .withColumn("frequency", M.ratio("tickets", "customers"))
-            .orderBy("year", "month"))
+            .orderBy(*by))
 
 
 def _format_half_up(value, decimals: int):

@@ -186,3 +186,18 @@ def test_lookup_table_builds_literal_rows(spark):
     table = lookup_table(spark, [(1, "Costa"), (2, None)], "code INT, region STRING")
     assert [tuple(r) for r in table.orderBy("code").collect()] == [(1, "Costa"), (2, None)]
     assert table.schema.simpleString() == "struct<code:int,region:string>"
+
+
+def test_purchase_frequency_by_store_and_year(spark, root):
+    from tendero.operators.calendar import session_calendar
+    from tendero.plans.sales import purchase_frequency
+
+    facts = read_table(spark, root, "ticket_facts")
+    rows = purchase_frequency(facts, session_calendar(spark), by=("store_key", "year")).collect()
+    _, exact = duck_rows(root, """
+        SELECT store_key, CAST(date_key // 10000 AS INT), count(DISTINCT ticket_id),
+               count(DISTINCT customer_key)
+        FROM ticket_facts WHERE date_key BETWEEN 20200101 AND 20301231
+          AND try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL GROUP BY 1, 2""")
+    got = {(r["store_key"], r["year"]): (r["tickets"], r["customers"]) for r in rows}
+    assert got == {(s, y): (t, c) for s, y, t, c in exact}
