@@ -235,11 +235,18 @@ def line_margin_pct(spark: SparkSession, root: str) -> DataFrame:
 def stage_raw_sales(spark: SparkSession, root: str, warehouse: str | None = None,
                     as_of: datetime = LOAD_AS_OF,
                     batch_id: str | None = None) -> DataFrame:
-    """Land raw till lines in the staging table with defaults for omitted values."""
+    """Land raw till lines in the staging table with defaults for omitted values.
+
+    Each landing is appended as its own ``landing`` partition (named by the
+    default batch id) with dynamic overwrite, so a retried landing replaces
+    its rows instead of adding them twice, while other landings stay.
+    """
     wh = _warehouse(spark, warehouse, "stage_raw_sales")
     batch = batch_id or f"STG_{as_of:%Y%m%d_%H}"
     staged = intake.stage_raw_sales(read_table(spark, root, "pos_feed"), as_of, batch)
-    staged.write.mode("append").parquet(wh.path("pos_staging"))
+    (staged.withColumn("landing", F.lit(batch))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing").parquet(wh.path("pos_staging")))
     return staged
 
 

@@ -219,3 +219,13 @@ def test_failed_full_load_can_be_retried_with_its_batch(spark, small_root, scrat
              loads.full_warehouse_load(spark, small_root, warehouse=scratch_dir).collect()}
     assert steps["products"]["rows_processed"] == 0
     assert steps["sales"]["rows_processed"] == _pending_count(spark, small_root)
+
+
+def test_staging_a_landing_twice_keeps_one_copy(spark, small_root, scratch_dir):
+    first = loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir)
+    loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir)
+    loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir,
+                          as_of=datetime(2025, 1, 16, 9))
+    landed = spark.read.parquet(f"{scratch_dir}/pos_staging")
+    counts = {r["landing"]: r["count"] for r in landed.groupBy("landing").count().collect()}
+    assert counts == {"STG_20250115_12": first.count(), "STG_20250116_09": first.count()}
