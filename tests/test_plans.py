@@ -24,3 +24,33 @@ def test_daily_kpis_filter_reaches_the_scan(spark, root):
     df = reports.daily_kpis(spark, root)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "GreaterThanOrEqual(date_key,20241216)" in plan.replace(" ", "")
+
+
+def _single_partition_inputs(plan: str) -> list[list[str]]:
+    """The subtree text under each single-partition exchange in a plan string."""
+    lines = plan.splitlines()
+
+    def depth(line: str) -> int:
+        return next((i for i, ch in enumerate(line) if ch.isalnum()), len(line))
+
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            d, sub = depth(line), []
+            for later in lines[i + 1:]:
+                if depth(later) <= d:
+                    break
+                sub.append(later)
+            found.append(sub)
+    return found
+
+
+def test_no_report_gathers_unaggregated_rows_in_one_partition(spark, root):
+    from tendero.jobs.registry import JOBS
+
+    for name, job in JOBS.items():
+        if job.__module__ != reports.__name__:
+            continue
+        plan = _plan(job(spark, root))
+        for subtree in _single_partition_inputs(plan):
+            assert any("Aggregate" in line for line in subtree), name
