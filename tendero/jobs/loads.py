@@ -59,13 +59,9 @@ def _source(spark: SparkSession, root: str, wh: Warehouse, name: str) -> DataFra
     return wh.current(name, TABLES[name], read_table(spark, root, name))
 
 
-def mark_processed(feed: DataFrame, consumed: DataFrame) -> DataFrame:
-    """The feed with exactly the consumed staging ids flagged processed."""
-    done = consumed.select("staging_id").distinct().withColumn("_done", F.lit(True))
-    return (feed.join(done, "staging_id", "left")
-            .withColumn("processed", F.when(F.col("_done"), F.lit(True))
-                        .otherwise(F.col("processed")))
-            .select(*feed.columns))
+def _feed(spark: SparkSession, root: str, wh: Warehouse, name: str) -> DataFrame:
+    """A staging feed under ``root`` with the rows this warehouse consumed flagged."""
+    return wh.feed_state(name, read_table(spark, root, name))
 
 
 @dataclass
@@ -90,15 +86,15 @@ def _run_logged(wh: Warehouse, process: str, batch_id: str, body) -> StepCounts:
     return counts
 
 
-def _merge_dimension(wh: Warehouse, dim: DataFrame, feed: DataFrame, consumed: DataFrame,
-                     result: scd.MergeResult, table: str, feed_table: str,
-                     step: str) -> StepCounts:
+def _merge_dimension(wh: Warehouse, consumed: DataFrame, result: scd.MergeResult,
+                     table: str, feed_table: str, step: str, batch_id: str) -> StepCounts:
+    """Write the merged dimension, then record the staging rows it consumed."""
     processed = consumed.count()
     actions = {r["action"]: r["count"] for r in result.changes.groupBy("action").count().collect()}
     inserted = actions.get("insert", 0) + actions.get("close", 0)
     updated = actions.get("close", 0) + actions.get("overwrite", 0)
     wh.write_snapshot(result.dim, table)
-    wh.write_snapshot(mark_processed(feed, consumed), feed_table)
+    wh.mark_consumed(feed_table, consumed, batch_id)
     return StepCounts(step, processed, inserted, updated)
 
 
@@ -107,24 +103,24 @@ def load_products(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
     consumed = intake.pending(feed).where(F.col("sku").isNotNull()
                                           & F.col("updated_at").isNotNull())
     return _run_logged(wh, PROCESS["products"], batch_id, lambda: _merge_dimension(
-        wh, dim, feed, consumed, scd.merge_products(dim, feed, loaded_at),
-        "product_versions", "product_feed", "products"))
+        wh, consumed, scd.merge_products(dim, feed, loaded_at),
+        "product_versions", "product_feed", "products", batch_id))
 
 
 def load_customers(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                    as_of: datetime) -> StepCounts:
     consumed = intake.pending(feed).where(F.col("customer_id").isNotNull())
     return _run_logged(wh, PROCESS["customers"], batch_id, lambda: _merge_dimension(
-        wh, dim, feed, consumed, scd.merge_customers(dim, feed, as_of),
-        "customer_versions", "customer_feed", "customers"))
+        wh, consumed, scd.merge_customers(dim, feed, as_of),
+        "customer_versions", "customer_feed", "customers", batch_id))
 
 
 def load_stores(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                 as_of: datetime) -> StepCounts:
     consumed = intake.pending(feed).where(F.col("store_code").isNotNull())
     return _run_logged(wh, PROCESS["stores"], batch_id, lambda: _merge_dimension(
-        wh, dim, feed, consumed, scd.merge_stores(dim, feed, as_of),
-        "store_versions", "store_feed", "stores"))
+        wh, consumed, scd.merge_stores(dim, feed, as_of),
+        "store_versions", "store_feed", "stores", batch_id))
 
 
 def product_scd2_load(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -132,7 +128,7 @@ def product_scd2_load(spark: SparkSession, root: str, warehouse: str | None = No
     """Merge pending ERP product records into the product dimension (type 2)."""
     wh = _warehouse(spark, warehouse, "product_scd2_load")
     dim = _source(spark, root, wh, "product_versions")
-    load_products(wh, dim, _source(spark, root, wh, "product_feed"), sales_batch_id(as_of),
+    load_products(wh, dim, _feed(spark, root, wh, "product_feed"), sales_batch_id(as_of),
                   as_of)
     return wh.current("product_versions").select(*PRODUCT_COLUMNS)
 
@@ -142,7 +138,7 @@ def customer_scd2_load(spark: SparkSession, root: str, warehouse: str | None = N
     """Merge pending CRM customer records, effective on the load date (type 2)."""
     wh = _warehouse(spark, warehouse, "customer_scd2_load")
     dim = _source(spark, root, wh, "customer_versions")
-    load_customers(wh, dim, _source(spark, root, wh, "customer_feed"), sales_batch_id(as_of),
+    load_customers(wh, dim, _feed(spark, root, wh, "customer_feed"), sales_batch_id(as_of),
                    as_of)
     return wh.current("customer_versions").select(*CUSTOMER_COLUMNS)
 
@@ -152,7 +148,7 @@ def store_scd2_load(spark: SparkSession, root: str, warehouse: str | None = None
     """Merge pending store register records, effective on the load date (type 2)."""
     wh = _warehouse(spark, warehouse, "store_scd2_load")
     dim = _source(spark, root, wh, "store_versions")
-    load_stores(wh, dim, _source(spark, root, wh, "store_feed"), sales_batch_id(as_of), as_of)
+    load_stores(wh, dim, _feed(spark, root, wh, "store_feed"), sales_batch_id(as_of), as_of)
     return wh.current("store_versions").select(*STORE_COLUMNS)
 
 
@@ -282,7 +278,7 @@ def load_sales(wh: Warehouse, staged: DataFrame, dims: list[DataFrame], batch_id
         facts, rejected = build_fact_rows(pinned, *dims, batch_id, as_of)
         wh.write_batch(rejected.drop("batch_id"), QUARANTINE, batch_id)
         loaded = wh.append_facts(facts)
-        wh.write_snapshot(mark_processed(staged, pinned), "pos_feed")
+        wh.mark_consumed("pos_feed", pinned, batch_id)
         quarantined = wh.read_batch(QUARANTINE, batch_id)
         rejects = quarantined.count() if quarantined is not None else 0
         return StepCounts("sales", loaded + rejects, loaded, rejects)
@@ -296,7 +292,7 @@ def incremental_sales_load(spark: SparkSession, root: str, warehouse: str | None
     """Load all pending till lines into the sales fact; returns the appended rows."""
     wh = _warehouse(spark, warehouse, "incremental_sales_load")
     batch = batch_id or sales_batch_id(as_of)
-    staged = _source(spark, root, wh, "pos_feed")
+    staged = _feed(spark, root, wh, "pos_feed")
     counts = load_sales(wh, staged, _dimensions(spark, root, wh), batch, as_of)
     if counts.rows_inserted == 0 and counts.rows_processed == 0:
         return spark.createDataFrame([], TICKET_FACTS)
@@ -321,12 +317,12 @@ def full_warehouse_load(spark: SparkSession, root: str, warehouse: str | None =
 
     def body() -> StepCounts:
         steps.append(load_products(wh, _source(spark, root, wh, "product_versions"),
-                                   _source(spark, root, wh, "product_feed"), batch, as_of))
+                                   _feed(spark, root, wh, "product_feed"), batch, as_of))
         steps.append(load_customers(wh, _source(spark, root, wh, "customer_versions"),
-                                    _source(spark, root, wh, "customer_feed"), batch, as_of))
+                                    _feed(spark, root, wh, "customer_feed"), batch, as_of))
         steps.append(load_stores(wh, _source(spark, root, wh, "store_versions"),
-                                 _source(spark, root, wh, "store_feed"), batch, as_of))
-        steps.append(load_sales(wh, _source(spark, root, wh, "pos_feed"),
+                                 _feed(spark, root, wh, "store_feed"), batch, as_of))
+        steps.append(load_sales(wh, _feed(spark, root, wh, "pos_feed"),
                                 _dimensions(spark, root, wh), batch, as_of))
         return StepCounts("full", sum(s.rows_processed for s in steps),
                           sum(s.rows_inserted for s in steps),

@@ -3,13 +3,16 @@
 No transactional table format is assumed, so updates are expressed as new
 files:
 
-* dimensions and staging feeds are written as **snapshots**, each in a new
+* dimensions are written as **snapshots**, each in a new
   folder that no reader is using; a small ``_snapshots`` table records which
   folder is current (a handle reads it once and then tracks its own writes,
   so one writer per warehouse is assumed);
 * the sales fact is appended in ``month_key`` / ``batch_id`` partitions with
   dynamic partition overwrite, so a retry of a batch replaces exactly its own
   output and never duplicates it;
+* staging feeds are never rewritten: the staging ids each batch consumed are
+  appended to a ``<feed>_consumed`` log, and a feed's state is the source feed
+  with those ids flagged processed;
 * the run log is an append-only table of events.
 
 Every write goes to a folder under ``root``; nothing is ever deleted.
@@ -141,6 +144,33 @@ class Warehouse:
         return self.spark.read.parquet(self.path(folder)).withColumn(
             "batch_id", F.lit(batch_id))
 
+    # ------------------------------------------------------------ staging feeds
+
+    def mark_consumed(self, feed: str, consumed: DataFrame, batch_id: str) -> None:
+        """Record the staging ids a batch consumed from ``feed``; a retry replaces them.
+
+        Only ids are written, one partition per batch, so flagging rows costs
+        the size of the batch, never a rewrite of the whole feed.
+        """
+        self.write_batch(consumed.select("staging_id").distinct(), f"{feed}_consumed", batch_id)
+
+    def feed_state(self, feed: str, base: DataFrame) -> DataFrame:
+        """``base`` with every staging id some batch consumed flagged processed.
+
+        Rows the source already marks processed (or leaves NULL) pass through;
+        only its pending rows meet the id log, by a left join on staging id.
+        """
+        if not self._exists(f"{feed}_consumed"):
+            return base
+        done = (self.spark.read.parquet(self.path(f"{feed}_consumed")).select("staging_id")
+                .distinct().withColumn("_done", F.lit(True)))
+        waiting = F.col("processed") == F.lit(False)
+        settled = base.where(~waiting | F.col("processed").isNull())
+        flagged = (base.where(waiting).join(done, "staging_id", "left")
+                   .withColumn("processed", F.coalesce(F.col("_done"), F.lit(False)))
+                   .select(*base.columns))
+        return settled.unionByName(flagged)
+
     # ------------------------------------------------------------ run log
 
     def run_events(self) -> DataFrame:

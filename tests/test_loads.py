@@ -26,7 +26,8 @@ def test_incremental_load_accounts_for_every_pending_line(spark, small_root, scr
     rejected = wh.read_batch(QUARANTINE, "ETL_20250115_120000")
     assert facts.count() + rejected.count() == _pending_count(spark, small_root)
     assert rejected.where(F.col("reason").isNull()).count() == 0
-    staged = wh.current("pos_feed", TABLES["pos_feed"])
+    staged = wh.feed_state("pos_feed", read_table(spark, small_root, "pos_feed"))
+    assert staged.count() == read_table(spark, small_root, "pos_feed").count()
     pinned = facts.select(F.col("sales_key").alias("staging_id")).union(
         rejected.select("staging_id"))
     assert staged.join(pinned, "staging_id").where(~F.col("processed")).count() == 0
