@@ -43,22 +43,28 @@ def store_month_budget(budgets: DataFrame) -> DataFrame:
 
 
 def sales_vs_budget(facts: DataFrame, budgets: DataFrame, stores: DataFrame,
-                    calendar: DataFrame) -> DataFrame:
-    """Actual sales against budget per month and current region, with variance."""
+                    calendar: DataFrame, by_region: bool = True) -> DataFrame:
+    """Actual sales against budget per month and current region, with variance.
+
+    With ``by_region=False`` the comparison is per month for the whole chain
+    (still over current stores), without the region column.
+    """
     current = stores.where(F.col("is_current")).select("store_key", "region")
-    keys = ["year", "month", "region"]
+    region = ["region"] if by_region else []
+    keys = ["year", "month", *region]
     actual = (calendar_lines(facts, calendar, "year", "month", "month_name")
               .join(current, "store_key")
-              .groupBy("year", "month", "month_name", "region")
+              .groupBy("year", "month", "month_name", *region)
               .agg(F.sum("total").alias("actual")))
     budget = (store_month_budget(budgets).join(current, "store_key")
               .groupBy(F.floor(F.col("month_key") / 100).cast("int").alias("year"),
-                       (F.col("month_key") % 100).cast("int").alias("month"), "region")
+                       (F.col("month_key") % 100).cast("int").alias("month"), *region)
               .agg(F.sum("budget").cast("decimal(28,2)").alias("budget")))
     variance = (F.col("actual") - F.col("budget")).cast("decimal(28,2)")
     return (actual.join(budget, keys, "left")
+            .withColumn("actual", F.col("actual").cast("decimal(28,2)"))
             .withColumn("variance", variance)
-            .select("year", "month", "month_name", "region", "actual", "budget", "variance",
+            .select("year", "month", "month_name", *region, "actual", "budget", "variance",
                     M.times_100_over("variance", "budget").alias("variance_pct"))
             .orderBy(*keys))
 

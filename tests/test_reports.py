@@ -201,3 +201,21 @@ def test_purchase_frequency_by_store_and_year(spark, root):
           AND try_strptime(CAST(date_key AS VARCHAR), '%Y%m%d') IS NOT NULL GROUP BY 1, 2""")
     got = {(r["store_key"], r["year"]): (r["tickets"], r["customers"]) for r in rows}
     assert got == {(s, y): (t, c) for s, y, t, c in exact}
+
+
+def test_chain_budget_variance_adds_up_the_regions(spark, root):
+    from tendero.operators.calendar import session_calendar
+    from tendero.plans.budget import sales_vs_budget
+
+    args = [read_table(spark, root, n) for n in ("ticket_facts", "budget_plans",
+                                                 "store_versions")]
+    regional = sales_vs_budget(*args, session_calendar(spark)).collect()
+    chain = {(r["year"], r["month"]): r for r in
+             sales_vs_budget(*args, session_calendar(spark), by_region=False).collect()}
+    totals = {}
+    for r in regional:
+        totals[(r["year"], r["month"])] = totals.get((r["year"], r["month"]), 0) + r["actual"]
+    assert set(totals) == set(chain)
+    for key, actual in totals.items():
+        assert chain[key]["actual"] == actual
+        assert "region" not in chain[key].asDict()
