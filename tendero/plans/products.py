@@ -57,9 +57,14 @@ def sales_by_sku_all_versions(facts: DataFrame, products: DataFrame) -> DataFram
 
 
 def top_products(facts: DataFrame, products: DataFrame, n: int = 20,
-                 current_only: bool = True) -> DataFrame:
-    """The ``n`` current products with the most units, ties broken by the group key."""
-    keys = ["sku", "name", "category", "brand"]
+                 current_only: bool = True,
+                 keys: tuple[str, ...] = ("sku", "name", "category", "brand")) -> DataFrame:
+    """The ``n`` current products with the most units, ties broken by the group key.
+
+    ``keys`` sets the grouping, for example ``("name", "category")`` to rank
+    product names across SKUs.
+    """
+    keys = list(keys)
     lines = facts.join(versions(products, current_only).select("product_key", *keys),
                        "product_key")
     return (lines.groupBy(*keys)

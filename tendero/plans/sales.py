@@ -93,19 +93,24 @@ def daily_kpis(facts: DataFrame, calendar: DataFrame, as_of: datetime) -> DataFr
             .orderBy("date"))
 
 
-def weekday_kpis(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+def weekday_kpis(facts: DataFrame, calendar: DataFrame,
+                 share_decimals: int | None = None) -> DataFrame:
     """Sales by day of week with each weekday's share of all distinct tickets.
 
     The share's denominator counts tickets over the whole fact, lines outside
     the calendar included; it is a scalar subquery, computed once.
+    ``share_decimals`` rounds the share for display.
     """
     lines = calendar_lines(facts, calendar, "weekday", "day_name")
     all_tickets = facts.agg(F.count_distinct("ticket_id")).scalar()
+    share = M.times_100_over("tickets", all_tickets)
+    if share_decimals is not None:
+        share = F.round(share, share_decimals)
     return (lines.groupBy("weekday", "day_name")
             .agg(M.tickets(), M.total("total", "sales"), M.mean("total").alias("avg_line"))
             .select("weekday", "day_name", "tickets", "sales", "avg_line",
                     M.ratio("sales", "tickets").alias("avg_ticket"),
-                    M.times_100_over("tickets", all_tickets).alias("ticket_share"))
+                    share.alias("ticket_share"))
             .orderBy("weekday"))
 
 

@@ -219,3 +219,19 @@ def test_chain_budget_variance_adds_up_the_regions(spark, root):
     for key, actual in totals.items():
         assert chain[key]["actual"] == actual
         assert "region" not in chain[key].asDict()
+
+
+def test_report_variants_round_and_regroup(spark, root):
+    from tendero.operators.calendar import session_calendar
+    from tendero.plans.products import top_products
+    from tendero.plans.sales import weekday_kpis
+
+    facts = read_table(spark, root, "ticket_facts")
+    shares = [r["ticket_share"] for r in
+              weekday_kpis(facts, session_calendar(spark), share_decimals=2).collect()]
+    assert all(round(v, 2) == v for v in shares)
+    ranked = top_products(facts, read_table(spark, root, "product_versions"), n=10,
+                          keys=("name", "category"))
+    assert ranked.columns[:2] == ["name", "category"] and ranked.count() == 10
+    units = [r["units"] for r in ranked.collect()]
+    assert units == sorted(units, reverse=True)
