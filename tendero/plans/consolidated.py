@@ -8,7 +8,6 @@ temporary views with :func:`register_business_views` for ad hoc SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
 from tendero.functions.versions import versions
