@@ -54,6 +54,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rejected_sales_summary": reports.rejected_sales_summary,
     "pending_backlog": reports.pending_backlog,
     "sale_arrival_delays": reports.sale_arrival_delays,
+    "sales_by_hour": reports.sales_by_hour,
     "staged_product_conflicts": reports.staged_product_conflicts,
     "check_dimension_constraints": reports.check_dimension_constraints,
     "scd_history_check": reports.scd_history_check,

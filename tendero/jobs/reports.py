@@ -255,6 +255,10 @@ def sale_arrival_delays(spark: SparkSession, root: str) -> DataFrame:
     return staging.sale_arrival_delays(_pos_feed(spark, root))
 
 
+def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return staging.sales_by_hour(_pos_feed(spark, root))
+
+
 def staged_product_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return staging.staged_product_conflicts(read_table(spark, root, "product_feed"))
 

@@ -1,11 +1,11 @@
-"""Reports on the staging feeds: rejects, backlog, arrival delays and conflicts."""
+"""Reports on the staging feeds: rejects, backlog, arrival delays, conflicts and hours."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendero.operators.sales import pending, split_valid, validate_sales
+from tendero.operators.sales import pending, rejection_reason, split_valid, validate_sales
 from tendero.operators.scd import normalized_code
 
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -56,3 +56,18 @@ def staged_product_conflicts(feed: DataFrame) -> DataFrame:
     return (grouped.where(F.col("variants") > 1)
             .select(F.col("key").alias("sku"), "staged_rows", "variants", "winner_staging_id")
             .orderBy("sku"))
+
+
+def sales_by_hour(staged: DataFrame) -> DataFrame:
+    """Lines, tickets and sales per store and hour of the day, for staffing.
+
+    The sales fact keeps only the day, so the hour comes from the till's sale
+    time in staging. Every till line that passes the load's validation rules
+    counts, whether already loaded or still pending; resent copies count again,
+    as in the fact.
+    """
+    valid = staged.where(rejection_reason().isNull())
+    return (valid.groupBy("store_id", F.hour("sold_at").alias("hour"))
+            .agg(F.count("*").alias("lines"), F.count_distinct("ticket_id").alias("tickets"),
+                 F.sum("total").cast("decimal(28,2)").alias("sales"))
+            .orderBy("store_id", "hour"))
