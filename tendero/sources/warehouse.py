@@ -120,6 +120,14 @@ class Warehouse:
          .partitionBy("month_key", "batch_id").parquet(path))
         return int(written.get.get("rows", 0))
 
+    def facts(self, schema: str, table: str = FACT_TABLE) -> DataFrame:
+        """The appended fact with its ``month_key`` partition column, for reports.
+
+        Filters on ``month_key`` prune whole month folders before any file is
+        opened; ``daily_kpis`` adds one automatically.
+        """
+        return self.spark.read.schema(f"{schema}, month_key INT").parquet(self.path(table))
+
     def read_facts(self, schema: str, table: str = FACT_TABLE,
                    batch_id: str | None = None) -> DataFrame:
         """The appended fact, optionally one batch (pruned by partition)."""

@@ -54,3 +54,20 @@ def test_no_report_gathers_unaggregated_rows_in_one_partition(spark, root):
         plan = _plan(job(spark, root))
         for subtree in _single_partition_inputs(plan):
             assert any("Aggregate" in line for line in subtree), name
+
+
+def test_daily_kpis_prune_month_partitions_of_a_loaded_fact(spark, small_root, scratch_dir):
+    from datetime import datetime
+
+    from tendero.jobs import loads
+    from tendero.operators.calendar import session_calendar
+    from tendero.plans.sales import daily_kpis
+    from tendero.schemas import TICKET_FACTS
+    from tendero.sources.warehouse import Warehouse
+
+    loads.incremental_sales_load(spark, small_root, warehouse=scratch_dir)
+    facts = Warehouse(spark, scratch_dir).facts(TICKET_FACTS)
+    report = daily_kpis(facts, session_calendar(spark), datetime(2025, 1, 15, 12))
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_key" in plan and "202412" in plan
+    assert report.count() > 0
