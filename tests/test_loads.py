@@ -230,3 +230,29 @@ def test_staging_a_landing_twice_keeps_one_copy(spark, small_root, scratch_dir):
     landed = spark.read.parquet(f"{scratch_dir}/pos_staging")
     counts = {r["landing"]: r["count"] for r in landed.groupBy("landing").count().collect()}
     assert counts == {"STG_20250115_12": first.count(), "STG_20250116_09": first.count()}
+
+
+def test_product_merge_edge_cases(spark):
+    at = datetime
+    dim = _dim_rows(spark)
+    feed = _feed_rows(spark, [
+        (1, " hog-1", "Olla", 10.0, at(2024, 1, 1, 15), "B1"),
+        (2, "HOG-2", "Sartén vieja", 20.0, at(2023, 12, 1, 9), "B1"),
+        (3, "HOG-9", "Jarra", 4.0, at(2024, 12, 4, 11), "B1"),
+    ]).withColumn("brand", F.when(F.col("staging_id") == 1, F.lit("Otra")).otherwise(
+        F.col("brand")))
+    rows = {r["product_key"]: r for r in scd.merge_products(dim, feed).dim.collect()}
+    assert rows[1]["brand"] == "Marca" and rows[1]["is_current"]
+    assert rows[2]["name"] == "Sartén" and rows[2]["valid_to"] is None
+    assert rows[3]["sku"] == "HOG-9" and rows[3]["version"] == 1
+    assert rows[3]["valid_from"] == date(2024, 12, 4) and len(rows) == 3
+
+    same_day = _feed_rows(spark, [(4, "HOG-1", "Olla roja", 11.0, at(2024, 1, 1, 18), "B2")])
+    rows = {r["product_key"]: r for r in scd.merge_products(dim, same_day).dim.collect()}
+    assert len(rows) == 2 and rows[1]["name"] == "Olla roja" and rows[1]["version"] == 1
+
+    to_null = _feed_rows(spark, [(5, "HOG-2", "Sartén", 20.0, at(2024, 3, 1, 8), "B3")]
+                         ).withColumn("status", F.lit(None).cast("string"))
+    rows = {r["product_key"]: r for r in scd.merge_products(dim, to_null).dim.collect()}
+    assert rows[2]["valid_to"] == date(2024, 2, 29) and not rows[2]["is_current"]
+    assert rows[3]["status"] is None and rows[3]["version"] == 2 and rows[3]["is_current"]
