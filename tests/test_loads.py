@@ -256,3 +256,31 @@ def test_product_merge_edge_cases(spark):
     rows = {r["product_key"]: r for r in scd.merge_products(dim, to_null).dim.collect()}
     assert rows[2]["valid_to"] == date(2024, 2, 29) and not rows[2]["is_current"]
     assert rows[3]["status"] is None and rows[3]["version"] == 2 and rows[3]["is_current"]
+
+
+def test_validation_names_the_first_failing_rule(spark):
+    from tendero.operators.sales import validate_sales
+    from tendero.schemas import POS_FEED
+
+    at = datetime(2025, 1, 10, 10)
+    one, zero, minus = Decimal("1.0000"), Decimal("0.0000"), Decimal("-1.00")
+    price, total = Decimal("2.00"), Decimal("2.00")
+    template = spark.createDataFrame([], POS_FEED)
+
+    def line(sid, sold, qty, unit, tot, processed=False):
+        """A till line made up for the test."""
+        values = {c: None for c in template.columns}
+        values.update(staging_id=sid, sold_at=sold, quantity=qty, unit_price=unit, total=tot,
+                      processed=processed, ticket_id=f"T{sid}")
+        return tuple(values[c] for c in template.columns)
+
+    staged = spark.createDataFrame([
+        line(1, None, zero, None, None), line(2, at, None, price, total),
+        line(3, at, one, minus, total), line(4, at, one, price, None),
+        line(5, at, one, price, total), line(6, at, one, price, total, None),
+        line(7, at, one, price, total, True),
+    ], template.schema)
+    got = {r["staging_id"]: (r["status"], r["reason"]) for r in validate_sales(staged).collect()}
+    assert got == {1: ("rejected", "missing_date"), 2: ("rejected", "bad_quantity"),
+                   3: ("rejected", "bad_price"), 4: ("rejected", "missing_total"),
+                   5: ("valid", None)}
