@@ -73,3 +73,28 @@ def test_constraint_rules_each_catch_their_fault(spark):
              .where(F.col("table_name") == "store_versions").collect()}
     assert found == {("duplicate_key", "1", 2), ("null_required", "3", 1),
                      ("too_long", "4", 1), ("several_current", "TDA-5", 2)}
+
+
+def test_run_log_fold_dedupes_and_keeps_the_latest_close(spark):
+    from datetime import datetime
+
+    from tendero.operators.runlog import etl_run_durations, event_rows, make_event, run_log_fold
+
+    t = datetime
+    # Load-process events made up for the test.
+    events = event_rows(spark, [
+        make_event(1, 10, "carga_ventas", "INICIO", t(2025, 1, 1, 8), "B1", "etl"),
+        make_event(2, 10, "carga_ventas", "INICIO", t(2025, 1, 1, 8), "B1", "etl"),
+        make_event(3, 10, "carga_ventas", "ERROR", t(2025, 1, 1, 8, 0, 30), "B1", "etl",
+                   error="timeout"),
+        make_event(4, 10, "carga_ventas", "EXITOSO", t(2025, 1, 1, 8, 1, 5, 900000), "B1",
+                   "etl", processed=5, inserted=4, updated=1),
+        make_event(5, 11, "carga_ventas", "INICIO", t(2025, 1, 2, 8), "B2", "etl"),
+    ]).withColumn("host_name", F.lit("etl-node"))
+    runs = {r["run_id"]: r for r in run_log_fold(events).collect()}
+    assert runs[10]["status"] == "EXITOSO" and runs[10]["duration_seconds"] == 65
+    assert runs[10]["rows_inserted"] == 4 and runs[10]["error_message"] is None
+    assert runs[11]["status"] == "INICIO" and runs[11]["ended_at"] is None
+    summary = etl_run_durations(run_log_fold(events)).first()
+    assert (summary["runs"], summary["succeeded"], summary["open_runs"]) == (2, 1, 1)
+    assert summary["max_seconds"] == 65
