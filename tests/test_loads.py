@@ -284,3 +284,32 @@ def test_validation_names_the_first_failing_rule(spark):
     assert got == {1: ("rejected", "missing_date"), 2: ("rejected", "bad_quantity"),
                    3: ("rejected", "bad_price"), 4: ("rejected", "missing_total"),
                    5: ("valid", None)}
+
+
+def test_key_lookup_prefers_the_greatest_current_key(spark):
+    from tendero.operators.sales import resolve_sales_keys
+
+    # Tiny dimensions and till lines made up for the test.
+    products = spark.createDataFrame([(1, 10, True), (1, 11, True), (2, 20, False)],
+                                     "product_id BIGINT, product_key BIGINT, is_current BOOLEAN")
+    stores = spark.createDataFrame([(5, 50, True)],
+                                   "store_id BIGINT, store_key BIGINT, is_current BOOLEAN")
+    customers = spark.createDataFrame([(7, 70, True), (8, 80, False)],
+                                      "customer_id BIGINT, customer_key BIGINT, is_current BOOLEAN")
+    employees = spark.createDataFrame([(3, 30, True)],
+                                      "employee_id BIGINT, employee_key BIGINT, is_current BOOLEAN")
+    lines = spark.createDataFrame([
+        (1, datetime(2025, 1, 3, 9), 1, 5, 7, 3),
+        (2, datetime(2025, 1, 4, 9), 2, 9, 8, None),
+        (3, datetime(2025, 1, 5, 9), None, None, None, None),
+    ], "staging_id BIGINT, sold_at TIMESTAMP_NTZ, product_id BIGINT, store_id BIGINT, "
+       "customer_id BIGINT, employee_id BIGINT")
+    cols = ["date_key", "product_key", "store_key", "customer_key", "employee_key"]
+
+    def keys(fallback):
+        resolved = resolve_sales_keys(lines, products, stores, customers, employees, fallback)
+        return {r["staging_id"]: tuple(r[c] for c in cols) for r in resolved.collect()}
+
+    assert keys(-1) == {1: (20250103, 11, 50, 70, 30), 2: (20250104, -1, -1, None, None),
+                        3: (20250105, -1, -1, None, None)}
+    assert keys(1)[3] == (20250105, 1, 1, None, None)
