@@ -313,3 +313,17 @@ def test_key_lookup_prefers_the_greatest_current_key(spark):
     assert keys(-1) == {1: (20250103, 11, 50, 70, 30), 2: (20250104, -1, -1, None, None),
                         3: (20250105, -1, -1, None, None)}
     assert keys(1)[3] == (20250105, 1, 1, None, None)
+
+
+def test_measures_round_exact_halves_away_from_zero(spark):
+    from tendero.operators.sales import derive_sales_measures
+
+    # Till prices and quantities made up for the test.
+    rows = spark.createDataFrame(
+        [(1, Decimal("1.25"), Decimal("1.0000")), (2, Decimal("0.05"), Decimal("0.1000")),
+         (3, Decimal("3.33"), Decimal("2.5000"))],
+        "staging_id BIGINT, unit_price DECIMAL(18,2), quantity DECIMAL(18,4)")
+    got = {r["staging_id"]: (r["cost"], r["margin"]) for r in derive_sales_measures(rows).collect()}
+    assert got[1] == (Decimal("0.88"), Decimal("0.38"))
+    assert got[2] == (Decimal("0.00"), Decimal("0.00"))
+    assert got[3] == (Decimal("5.83"), Decimal("2.50"))
