@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendero.llm import byte_bpe, decontamination, quality
+from tendero.llm import byte_bpe, decontamination, personal_data, quality, simhash, url_filter
+
+PAGE_RULES = [
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +33,18 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level BPE ids of every document, and their decoding, as digests."""
     return byte_bpe.encoding_report(_table(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(_table(spark, root, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page by ``PAGE_RULES`` and its aliases."""
+    return url_filter.judge_pages(_table(spark, root, "pages"), PAGE_RULES)
