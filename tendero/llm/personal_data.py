@@ -210,8 +210,9 @@ def with_spans(documents: DataFrame, weights: Weights, text: str = "text", colum
 
 def learned_weights(documents: DataFrame, rows: int = SAMPLE_ROWS) -> Weights:
     """Weights from at most ``rows`` documents, drawn by a hash of their ids."""
-    sample = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return learn([r.text for r in sample.collect()])
+    sample = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(rows)
+    found = documents.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id")
+    return learn([r.text for r in found.orderBy(F.xxhash64("doc_id"), "text").limit(rows).collect()])
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:
