@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendero.llm import byte_bpe, decontamination, personal_data, quality, simhash, url_filter
+from tendero.llm import (byte_bpe, decontamination, passage_dedup, personal_data, quality, simhash,
+                         suffix_dedup, url_filter)
 
 PAGE_RULES = [
     url_filter.Rule("allow", "org", "/"),
@@ -48,3 +49,13 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on every page by ``PAGE_RULES`` and its aliases."""
     return url_filter.judge_pages(_table(spark, root, "pages"), PAGE_RULES)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without word passages that stand earlier."""
+    return passage_dedup.passage_report(_table(spark, root, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without byte strings of documents before it."""
+    return suffix_dedup.string_report(_table(spark, root, "documents"))
