@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendero.llm import (byte_bpe, decontamination, passage_dedup, personal_data, quality, simhash,
-                         suffix_dedup, url_filter)
+from tendero.llm import (byte_bpe, decontamination, metric_search, passage_dedup, personal_data, quality,
+                         simhash, suffix_dedup, url_filter)
 
 PAGE_RULES = [
     url_filter.Rule("allow", "org", "/"),
@@ -59,3 +59,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without byte strings of documents before it."""
     return suffix_dedup.string_report(_table(spark, root, "documents"))
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding."""
+    return metric_search.nearest_embeddings(_table(spark, root, "embeddings"))

@@ -40,7 +40,9 @@ SORTED_AT_ONCE = 1 << 19
 #: A stretch of ``count`` windows of one document. ``tag`` tells rows with the same id apart.
 PLACE = [("doc", "<i8"), ("tag", "<u4"), ("start", "<u4"), ("count", "u1")]
 ANCHOR = np.dtype([("key", "<u8"), ("cover", "<u8"), *PLACE])
+SENT_ANCHOR = np.dtype([("key", "<u4"), ("cover", "<u8"), *PLACE])  # the task stands for the other half
 PLACE = np.dtype(PLACE)
+SORTED = ("doc", "start")
 
 
 class Layout(Protocol):
@@ -95,23 +97,36 @@ def window_owners(ranks: np.ndarray, span: int, firsts: np.ndarray, window: int,
     return low, high, chosen[low]
 
 
-def pack(rows: np.ndarray) -> bytes:
-    """A structured array, column by column."""
-    return b"".join(rows[name].tobytes() for name in rows.dtype.names)
+def squeeze(*parts: np.ndarray) -> bytes:
+    """The arrays' bytes, compressed, behind their length."""
+    raw = b"".join(part.tobytes() for part in parts)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
-def unpack(page: bytes, kind: np.dtype) -> np.ndarray:
-    rows, at = np.empty(len(page) // kind.itemsize, kind), 0
+def expand(page: bytes) -> bytes:
+    return pa.decompress(page[8:], int.from_bytes(page[:8], "little"), "zstd", asbytes=True)
+
+
+def pack(rows: np.ndarray, *more: np.ndarray) -> bytes:
+    """A structured array column by column, sorted columns as steps, and further arrays after it."""
+    return squeeze(*(np.diff(rows[name], prepend=rows.dtype[name].type(0)) if name in SORTED else rows[name]
+                     for name in rows.dtype.names), *more)
+
+
+def unpack(page: bytes, kind: np.dtype, count: int | None = None) -> tuple[np.ndarray, bytes]:
+    """The ``count`` rows of a packed page (all of it by default), and what follows them."""
+    raw = expand(page)
+    rows, at = np.empty(len(raw) // kind.itemsize if count is None else count, kind), 0
     for name in kind.names:
-        column = np.frombuffer(page, kind[name], len(rows), at)
-        rows[name] = column
+        column = np.frombuffer(raw, kind[name], len(rows), at)
+        rows[name] = np.cumsum(column, dtype=column.dtype) if name in SORTED else column
         at += column.nbytes
-    return rows
+    return rows, raw[at:]
 
 
 def _pages(rows: np.ndarray, targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The rows of each target, in their order."""
-    order = np.argsort(targets, kind="stable")
+    """The rows of each target, by document and start."""
+    order = np.lexsort((rows["start"], rows["doc"], targets))
     rows, targets = rows[order], targets[order]
     cuts = np.flatnonzero(np.diff(targets, prepend=-1, append=-1)) if len(rows) else []
     for first, last in zip(cuts[:-1], cuts[1:]):
@@ -191,7 +206,9 @@ def _send_anchors(layout: Layout, tasks: int, homes: int) -> Callable:
                 columns["target"].append(home % tasks)
                 columns["home"].append(home)
                 columns["page"].append(pack(page))
-            for target, page in _pages(sent, (sent["key"] % np.uint64(tasks)).astype(np.int64)):
+            targets = ((sent["key"] & np.uint64(0xFFFFFFFF)) % np.uint64(tasks)).astype(np.int64)
+            sent["key"] >>= np.uint64(32)
+            for target, page in _pages(sent.astype(SENT_ANCHOR), targets):
                 columns["target"].append(target)
                 columns["home"].append(None)
                 columns["page"].append(pack(page))
@@ -202,13 +219,13 @@ def _send_anchors(layout: Layout, tasks: int, homes: int) -> Callable:
 def _compare_covers(layout: Layout, homes: int) -> Callable:
     """Settles anchors whose whole cover occurs earlier; leaves open those whose key has others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.zeros(0, ANCHOR)]
+        parts = [np.zeros(0, SENT_ANCHOR)]
         for batch in batches:
             home = batch.column("home")
             passed = batch.filter(home.is_valid())
             yield pa.record_batch([passed.column("home"), pa.array([True] * len(passed), pa.bool_()),
                                    passed.column("page")], names=list(FOUND))
-            parts += [unpack(page, ANCHOR) for page in batch.filter(home.is_null()).column("page").to_pylist()]
+            parts += [unpack(page, SENT_ANCHOR)[0] for page in batch.filter(home.is_null()).column("page").to_pylist()]
         rows, group = _sort_anchors(np.concatenate(parts))
         if not len(rows):
             return
@@ -226,15 +243,20 @@ def _compare_covers(layout: Layout, homes: int) -> Callable:
     return run
 
 
-def _rows_of(ids: np.ndarray, tags: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The first row with each place's document."""
-    known = np.empty(len(ids), [("doc", "<i8"), ("tag", "<u4")])
-    known["doc"], known["tag"] = ids, tags
-    order = np.argsort(known, order=("doc", "tag"), kind="stable")
-    wanted = np.empty(len(places), known.dtype)
-    wanted["doc"], wanted["tag"] = places["doc"], places["tag"]
-    distinct, inverse = np.unique(wanted, return_inverse=True)
-    return order[np.searchsorted(known[order], distinct)][inverse]
+def _row_finder(ids: np.ndarray, tags: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds the row of each place's document; of equal rows always the same one."""
+    order = np.lexsort((tags, ids))
+    ids, tags = ids[order], tags[order]
+    new = np.append(True, (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1]))
+    order, known = order[new], ids[new].astype("<i8")
+    wide = np.stack([known.view(np.uint64) ^ np.uint64(1 << 63), tags[new]], axis=1).astype(">u8")
+    keys = np.ascontiguousarray(wide).view("V16").ravel()
+
+    def find(places: np.ndarray) -> np.ndarray:
+        wanted = np.stack([places["doc"].astype("<i8").view(np.uint64) ^ np.uint64(1 << 63), places["tag"]],
+                          axis=1).astype(">u8")
+        return order[np.searchsorted(keys, np.ascontiguousarray(wanted).view("V16").ravel())]
+    return find
 
 
 def _fetch_units(layout: Layout, tasks: int) -> Callable:
@@ -242,17 +264,17 @@ def _fetch_units(layout: Layout, tasks: int) -> Callable:
     def run(documents: pa.Table, found: pa.Table) -> pa.Table:
         columns = {"target": [], "home": [], "page": []}
         if found.num_rows:
-            rows = np.concatenate([unpack(page, ANCHOR) for page in found.column("page").to_pylist()])
-            owner, texts = _rows_of(*_identities(documents), rows), _one_array(documents.column("text"))
-            taken, place = np.unique(owner, return_inverse=True)
+            rows = np.concatenate([unpack(page, SENT_ANCHOR)[0] for page in found.column("page").to_pylist()])
+            texts = _one_array(documents.column("text"))
+            find = _row_finder(*_identities(documents))
+            taken = np.unique(find(rows))
             units, firsts = layout.units(texts.take(pa.array(taken)))
-            starts = firsts[place] + rows["start"]
-            order = np.argsort(rows["key"] % np.uint64(tasks), kind="stable")
-            for target, chosen in _pages(order, (rows["key"][order] % np.uint64(tasks)).astype(np.int64)):
-                covered = units[_ranges(starts[chosen], _covered(rows[chosen], layout.window))]
+            for target, chosen in _pages(rows, rows["key"].astype(np.int64) % tasks):
+                starts = firsts[np.searchsorted(taken, find(chosen))] + chosen["start"]
+                covered = units[_ranges(starts, _covered(chosen, layout.window))]
                 columns["target"].append(target)
                 columns["home"].append(len(chosen))
-                columns["page"].append(pack(rows[chosen]) + covered.tobytes())
+                columns["page"].append(pack(chosen, covered))
         return pa.Table.from_batches([_batch(columns, SENT)])
     return run
 
@@ -282,12 +304,12 @@ def _compare_windows(layout: Layout, homes: int, kind: np.dtype) -> Callable:
         return places[_later(places, text[order], layout.same_document)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, units = [np.zeros(0, ANCHOR)], [np.zeros(0, kind)]
+        rows, units = [np.zeros(0, SENT_ANCHOR)], [np.zeros(0, kind)]
         for batch in batches:
             for count, page in zip(batch.column("home").to_pylist(), batch.column("page").to_pylist()):
-                head = count * ANCHOR.itemsize
-                rows.append(unpack(page[:head], ANCHOR))
-                units.append(np.frombuffer(page, kind, offset=head))
+                anchors, covered = unpack(page, SENT_ANCHOR, count)
+                rows.append(anchors)
+                units.append(np.frombuffer(covered, kind))
         rows, units = np.concatenate(rows), np.concatenate(units)
         sizes = _covered(rows, layout.window)
         starts = np.cumsum(sizes) - sizes
@@ -322,7 +344,7 @@ def _remove(layout: Layout) -> Callable:
         ids, tags = _identities(documents)
         texts = _one_array(documents.column("text"))
         places = np.concatenate([np.zeros(0, PLACE), *(
-            unpack(page, PLACE) for page in found.column("page").to_pylist())])
+            unpack(page, PLACE)[0] for page in found.column("page").to_pylist())])
         places = places[np.lexsort((places["start"], places["tag"], places["doc"]))]
         sides = [np.searchsorted(places["doc"], ids, side) for side in ("left", "right")]
         columns = {name: [] for name in KEPT}
