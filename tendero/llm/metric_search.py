@@ -106,6 +106,7 @@ def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> list[
     point = np.append(query.astype(np.float64), 0.0)
     own = (point ** 2).sum()
     slack = MARGIN * (1 + np.sqrt(own + tree.length))
+    exact = own * tree.length < 2.0 ** 104  # products and their sums are then whole in doubles
     best: list[tuple[int, int]] = []
     reach = np.inf
     root = tree.root
@@ -118,9 +119,12 @@ def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> list[
         open_ = np.flatnonzero(np.abs(to_parent - node.parent) - node.radii <= reach)
         rows = node.rows[open_]
         if node.children is None:
-            scores = tree.vectors[rows] @ query
-            best += [(-int(s), int(i)) for s, i in zip(scores, tree.ids[rows]) if i != query_id]
-            best = heapq.nsmallest(k, best)
+            scores = tree.points[rows] @ point if exact else tree.vectors[rows] @ query
+            if len(best) == k:
+                rows, scores = rows[scores >= -best[-1][0]], scores[scores >= -best[-1][0]]
+            top = np.lexsort((tree.ids[rows], -scores))[:k + 1]
+            best = heapq.nsmallest(k, best + [(-int(scores[t]), int(tree.ids[rows[t]])) for t in top
+                                              if tree.ids[rows[t]] != query_id])
             if len(best) == k:
                 reach = np.sqrt(max(0.0, own + tree.length + 2 * best[-1][0])) + slack
             continue
