@@ -31,7 +31,7 @@ from tendero.llm.texts import byte_view, runs
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_MATCHES = 500_000
+CACHED_MATCHES = 150_000
 _UNKNOWN = "⁇"
 _LATIN_END = 0x250
 

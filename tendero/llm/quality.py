@@ -5,7 +5,7 @@ first to its last; each filter keeps its strongest response (max pooling) and a
 logistic layer turns those into one probability. Beside its value, each byte
 carries whether the four bytes from it also stood a few bytes earlier, so that
 filters can tell stuttering text. Training takes a bounded sample of labelled
-rows; scoring reads every whole text, in runs of about a megabyte.
+rows; scoring reads every whole text, in runs of about half a megabyte.
 """
 
 from __future__ import annotations
