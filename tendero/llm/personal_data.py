@@ -36,6 +36,7 @@ _LOOKALIKE = re.compile(r"[0-9](?:[ ().,/-]{0,2}[0-9]){8,}"
                         r"|[A-Za-z0-9._%+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LONGEST_LOCAL = 1 << 10
 _SIGNS = re.compile(r"[^0-9]")
+_MOST_DIGITS = 19  # longer strings are several numbers
 _TAIL = 9  # last digits that make two numbers the same mention
 _STATES = len(KINDS) + 1  # the last one: no personal data
 _ROUNDS = 20
@@ -101,7 +102,7 @@ def _mentions(text: str, spans: list[Span]) -> tuple[list[Span], list[str]]:
         while ahead and ahead.start < match.end():
             reached = max(reached, ahead.end)
             ahead = next(taken, None)
-        if match.start() >= reached:
+        if match.start() >= reached and len(_SIGNS.sub("", match[0])) <= _MOST_DIGITS:
             free.append(Span(match.start(), len(KINDS), match.end()))
     found = sorted([*spans, *free])
     signatures = []
