@@ -48,3 +48,14 @@ def times_100_over(numerator: str | Column, denominator: str | Column) -> Column
     """numerator x 100 / denominator, in that order."""
     return F.try_divide(col(numerator).cast("double") * F.lit(100.0),
                         col(denominator).cast("double"))
+
+
+def half_up(part: str, whole: str, times: int = 1) -> Column:
+    """part x times / whole to two decimals, half away from zero, from the exact fraction.
+
+    ``part`` and ``whole`` name exact columns; NULL when the divisor is NULL or 0. A quotient
+    rounded to its type's scale first could tip over a half.
+    """
+    size = f"((abs({part}) * {200 * times} + abs({whole})) div (2 * abs({whole})))"
+    return F.expr(f"CASE WHEN {whole} <> 0 THEN CAST(sign({part}) * sign({whole}) AS INT) * "
+                  f"CAST({size} AS DECIMAL(24,0)) * 0.01BD END")

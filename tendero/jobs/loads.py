@@ -8,6 +8,7 @@ what was stored and the plan's lineage stops at the files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -203,7 +204,7 @@ def _valid_lines(spark: SparkSession, root: str) -> DataFrame:
     return valid
 
 
-def _dimensions(spark: SparkSession, root: str, wh: Warehouse | None = None):
+def current_dimensions(spark: SparkSession, root: str, wh: Warehouse | None = None):
     names = ("product_versions", "store_versions", "customer_versions", "employee_versions")
     if wh is None:
         return [read_table(spark, root, n) for n in names]
@@ -212,7 +213,7 @@ def _dimensions(spark: SparkSession, root: str, wh: Warehouse | None = None):
 
 def resolve_sales_keys(spark: SparkSession, root: str) -> DataFrame:
     """Date key and current surrogate keys of each valid pending till line."""
-    resolved = intake.resolve_sales_keys(_valid_lines(spark, root), *_dimensions(spark, root))
+    resolved = intake.resolve_sales_keys(_valid_lines(spark, root), *current_dimensions(spark, root))
     return resolved.select("staging_id", "date_key", "product_key", "store_key",
                            "customer_key", "employee_key")
 
@@ -229,18 +230,17 @@ def line_margin_pct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_raw_sales(spark: SparkSession, root: str, warehouse: str | None = None,
-                    as_of: datetime = LOAD_AS_OF,
-                    batch_id: str | None = None) -> DataFrame:
+                    as_of: datetime = LOAD_AS_OF, batch_id: str | None = None,
+                    landing: str | None = None) -> DataFrame:
     """Land raw till lines in the staging table with defaults for omitted values.
 
-    Each landing is appended as its own ``landing`` partition (named by the
-    default batch id) with dynamic overwrite, so a retried landing replaces
-    its rows instead of adding them twice, while other landings stay.
+    Each landing is appended as a ``landing`` partition with a name of its own.
+    To retry a landing, pass the name it had: only then are its rows replaced.
     """
     wh = _warehouse(spark, warehouse, "stage_raw_sales")
     batch = batch_id or f"STG_{as_of:%Y%m%d_%H}"
     staged = intake.stage_raw_sales(read_table(spark, root, "pos_feed"), as_of, batch)
-    (staged.withColumn("landing", F.lit(batch))
+    (staged.withColumn("landing", F.lit(landing or f"{batch}_{uuid.uuid4().hex[:12]}"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing").parquet(wh.path("pos_staging")))
     return staged
@@ -263,10 +263,14 @@ def load_sales(wh: Warehouse, staged: DataFrame, dims: list[DataFrame], batch_id
 
     The pinned set is written under the batch id first; a retry of the batch
     reuses it, rewrites its own fact and quarantine partitions and so never
-    loads a line twice.
+    loads a line twice. A batch that already loaded is refused while other lines
+    wait, as it would leave them out.
     """
     def body() -> StepCounts:
         pinned = wh.read_batch("pos_pins", batch_id)
+        if (pinned is not None and wh.completed_batch(batch_id, PROCESS["sales"])
+                and not intake.pending(staged).join(pinned, "staging_id", "left_anti").isEmpty()):
+            raise ValueError(f"batch {batch_id} already loaded; use a new batch id for the new lines")
         if pinned is None:
             waiting = intake.pending(staged)
             if waiting.isEmpty():
@@ -293,7 +297,7 @@ def incremental_sales_load(spark: SparkSession, root: str, warehouse: str | None
     wh = _warehouse(spark, warehouse, "incremental_sales_load")
     batch = batch_id or sales_batch_id(as_of)
     staged = _feed(spark, root, wh, "pos_feed")
-    counts = load_sales(wh, staged, _dimensions(spark, root, wh), batch, as_of)
+    counts = load_sales(wh, staged, current_dimensions(spark, root, wh), batch, as_of)
     if counts.rows_inserted == 0 and counts.rows_processed == 0:
         return spark.createDataFrame([], TICKET_FACTS)
     return wh.read_facts(TICKET_FACTS, batch_id=batch)
@@ -323,7 +327,7 @@ def full_warehouse_load(spark: SparkSession, root: str, warehouse: str | None =
         steps.append(load_stores(wh, _source(spark, root, wh, "store_versions"),
                                  _feed(spark, root, wh, "store_feed"), batch, as_of))
         steps.append(load_sales(wh, _feed(spark, root, wh, "pos_feed"),
-                                _dimensions(spark, root, wh), batch, as_of))
+                                current_dimensions(spark, root, wh), batch, as_of))
         return StepCounts("full", sum(s.rows_processed for s in steps),
                           sum(s.rows_inserted for s in steps),
                           sum(s.rows_updated for s in steps))

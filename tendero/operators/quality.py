@@ -157,32 +157,29 @@ def unmatched_fact_keys(facts: DataFrame, calendar: DataFrame, products: DataFra
 
     The calendar is broadcast; products and stores join by broadcast while
     their measured size allows (they are small, fixed tables). For customers only
-    the keys of closed versions are needed, and lines without a customer are
-    filtered out before that join.
+    the keys of closed versions are needed. The fact is read once.
     """
     days = calendar.select("date_key", F.lit(True).alias("_in_calendar"))
-    product_state = products.select("product_key", F.col("is_current").alias("_product_cur"))
-    store_state = stores.select("store_key", F.col("is_current").alias("_store_cur"))
-    lines = (facts.select("sales_key", "date_key", "product_key", "store_key")
+    product_state = products.select("product_key", F.col("is_current").alias("_product_cur"), F.lit(True).alias("_product"))
+    store_state = stores.select("store_key", F.col("is_current").alias("_store_cur"), F.lit(True).alias("_store"))
+    closed_customers = customers.where(~F.col("is_current")).select(
+        "customer_key", F.lit(True).alias("_customer_closed")).distinct()
+    lines = (facts.select("sales_key", "date_key", "product_key", "store_key", "customer_key")
              .join(F.broadcast(days), "date_key", "left")
              .join(product_state, "product_key", "left")
-             .join(store_state, "store_key", "left"))
+             .join(store_state, "store_key", "left")
+             .join(closed_customers, "customer_key", "left"))
     reasons = F.array(
         F.when(F.col("_in_calendar").isNull(), F.lit("date_outside_calendar")),
-        F.when((F.col("product_key") == -1) | F.col("_product_cur").isNull(),
+        F.when((F.col("product_key") == -1) | F.col("_product").isNull(),
                F.lit("unknown_product")),
-        F.when((F.col("store_key") == -1) | F.col("_store_cur").isNull(),
+        F.when((F.col("store_key") == -1) | F.col("_store").isNull(),
                F.lit("unknown_store")),
         F.when(F.col("_product_cur") == F.lit(False), F.lit("closed_product")),
-        F.when(F.col("_store_cur") == F.lit(False), F.lit("closed_store")))
-    flagged = lines.select("sales_key", F.explode(F.filter(reasons, lambda r: r.isNotNull()))
-                           .alias("reason"))
-    closed_customers = customers.where(~F.col("is_current")).select("customer_key").distinct()
-    customer_lines = (facts.where(F.col("customer_key").isNotNull())
-                      .select("sales_key", "customer_key")
-                      .join(closed_customers, "customer_key", "left_semi")
-                      .select("sales_key", F.lit("closed_customer").alias("reason")))
-    return flagged.unionByName(customer_lines).orderBy("sales_key", "reason")
+        F.when(F.col("_store_cur") == F.lit(False), F.lit("closed_store")),
+        F.when(F.col("_customer_closed"), F.lit("closed_customer")))
+    return lines.select("sales_key", F.explode(F.filter(reasons, lambda r: r.isNotNull()))
+                        .alias("reason"))
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

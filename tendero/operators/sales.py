@@ -75,16 +75,16 @@ def current_key_by_id(versions: DataFrame, id_col: str, key_col: str) -> DataFra
 
 
 def _lookup(rows: DataFrame, keys: DataFrame, id_col: str, key_col: str,
-            spread_by: str = "staging_id", spread: int = 256) -> DataFrame:
+            spread_by: str = "staging_id") -> DataFrame:
     """Left lookup of ``key_col`` by ``id_col`` that NULL ids cannot skew.
 
     The probe key is (id is NULL, id); a NULL id gets a salt from
     ``spread_by`` instead, so those rows never match and, in a sort-merge join,
-    spread over ``spread`` partitions rather than all hashing to one. The input
-    is scanned once.
+    spread over all partitions rather than hashing to one. The input is scanned
+    once.
     """
     is_null = F.col(id_col).isNull()
-    salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread))
+    salt = F.xxhash64(F.col(spread_by))
     probe = rows.withColumn("_probe", F.struct(
         is_null.alias("n"), F.when(is_null, salt).otherwise(F.col(id_col)).alias("v")))
     build = keys.select(F.struct(F.lit(False).alias("n"), F.col(id_col).alias("v"))
@@ -104,13 +104,10 @@ def resolve_sales_keys(valid: DataFrame, products: DataFrame, stores: DataFrame,
     it, and adaptive execution splits skewed partitions.
     """
     rows = valid.withColumn("date_key", date_key(F.col("sold_at")))
-    rows = rows.join(current_key_by_id(products, "product_id", "product_key"),
-                     "product_id", "left")
-    rows = rows.join(current_key_by_id(stores, "store_id", "store_key"), "store_id", "left")
-    rows = _lookup(rows, current_key_by_id(customers, "customer_id", "customer_key"),
-                   "customer_id", "customer_key")
-    rows = rows.join(current_key_by_id(employees, "employee_id", "employee_key"),
-                     "employee_id", "left")
+    for name, versions in (("product", products), ("store", stores), ("customer", customers),
+                           ("employee", employees)):
+        keys = current_key_by_id(versions, f"{name}_id", f"{name}_key")
+        rows = _lookup(rows, keys, f"{name}_id", f"{name}_key")
     return (rows.withColumn("product_key", F.coalesce("product_key", F.lit(fallback_key)))
             .withColumn("store_key", F.coalesce("store_key", F.lit(fallback_key))))
 
@@ -118,16 +115,14 @@ def resolve_sales_keys(valid: DataFrame, products: DataFrame, stores: DataFrame,
 def derive_sales_measures(rows: DataFrame, cost_ratio: float = COST_RATIO) -> DataFrame:
     """Line cost and margin from price, quantity and a fixed cost ratio.
 
-    cost = price x qty x ratio and margin = (price - price x ratio) x qty, each
-    computed in exact decimals (operands are narrowed so no intermediate scale
-    is lost) and rounded once to cents, half away from zero.
+    cost = price x qty x ratio and margin = price x qty x (1 - ratio), each
+    computed in exact decimals and rounded once to cents, half away from zero.
+    Where a result does not fit its column, it stays NULL and the line loads.
     """
     ratio = F.lit(cost_ratio).cast("decimal(4,3)")
-    gross = (F.col("unit_price") * F.col("quantity")).cast("decimal(31,6)")
-    cost = F.round(gross * ratio, 2).cast("decimal(18,2)")
-    unit_margin = (F.col("unit_price") - F.col("unit_price") * ratio).cast("decimal(15,5)")
-    margin = F.round(unit_margin * F.col("quantity").cast("decimal(22,4)"), 2).cast(
-        "decimal(18,2)")
+    gross = (F.col("unit_price") * F.col("quantity")).try_cast("decimal(31,6)")
+    cost = F.round(gross * ratio, 2).try_cast("decimal(18,2)")
+    margin = F.round(gross * (F.lit(1) - ratio).cast("decimal(4,3)"), 2).try_cast("decimal(18,2)")
     return rows.withColumn("cost", cost).withColumn("margin", margin)
 
 

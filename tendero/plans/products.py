@@ -112,18 +112,20 @@ def bcg_matrix(facts: DataFrame, products: DataFrame, as_of: datetime,
                         F.sum(F.when((date_key >= previous_from) & (date_key < recent_from),
                                      F.col("total")).otherwise(0)).alias("previous")))
     grand = per_product.agg(F.sum("sales")).scalar()
-    share = F.try_divide(F.col("sales") * F.lit(100), grand)
-    growth = F.try_divide((F.col("recent") - F.col("previous")) * F.lit(100), F.col("previous"))
-    classified = per_product.withColumn("share", share).withColumn("growth", growth)
-    big, fast = F.col("share") >= share_cut, F.col("growth") >= growth_cut
+    classified = per_product.withColumn("grand", grand).withColumn(
+        "change", F.col("recent") - F.col("previous"))
+    # Products, not quotients: a quotient's last digit could lift it over a cut.
+    at_least = lambda part, whole, cut: (F.col(part) * F.lit(100)
+                                         >= F.lit(str(cut)).cast("decimal(9,4)") * F.col(whole))
+    big, fast = at_least("sales", "grand", share_cut), at_least("change", "previous", growth_cut)
     bcg_class = (F.when(F.col("previous") <= 0, "PERRO")
                  .when(big & fast, "ESTRELLA").when(big, "VACA")
                  .when(fast, "INTERROGANTE").otherwise("PERRO"))
     return (classified.select(
         "product_key", "sku", "name", "category",
         F.col("sales").cast("decimal(28,2)").alias("sales"),
-        F.round(F.col("share"), 2).cast("decimal(10,2)").alias("share_pct"),
-        F.when(F.col("previous") > 0, F.round(F.col("growth"), 2))
+        M.half_up("sales", "grand", 100).cast("decimal(10,2)").alias("share_pct"),
+        F.when(F.col("previous") > 0, M.half_up("change", "previous", 100))
         .otherwise(0).cast("decimal(10,2)").alias("growth_pct"),
         bcg_class.alias("bcg_class"))
         .orderBy(F.col("sales").desc(), "product_key"))

@@ -180,8 +180,8 @@ def executive_summary(facts: DataFrame) -> DataFrame:
         F.count_distinct("ticket_id").alias("tickets"), F.sum("quantity").alias("units"),
         F.count_distinct("customer_key").alias("customers"),
         F.count("total").alias("lines"))
-    avg_line = F.try_divide(F.col("sales"), F.col("lines"))
-    margin_pct = F.try_divide(F.col("margin") * F.lit(100), F.col("sales"))
+    avg_line = M.half_up("sales", "lines")
+    margin_pct = M.half_up("margin", "sales", 100)
     text = totals.select(
         _format_half_up(F.col("sales"), 2).alias("sales"),
         _format_half_up(F.col("margin"), 2).alias("margin"),

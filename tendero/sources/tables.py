@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendero.schemas import TABLES
 
@@ -45,8 +46,8 @@ def lookup_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     rows become literals in the plan, so no Python worker is started; keep it
     for lists of at most a few thousand entries and broadcast it when joining.
     """
-    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
-    structs = [F.struct(*[F.lit(v).cast(kind).alias(name) for (name, kind), v in
+    fields = StructType.fromDDL(schema).fields
+    structs = [F.struct(*[F.lit(v).cast(field.dataType).alias(field.name) for field, v in
                           zip(fields, row)]) for row in rows]
     if not structs:
         return spark.createDataFrame([], schema)

@@ -224,4 +224,4 @@ class Run:
         self.event(SUCCEEDED, at, processed=processed, inserted=inserted, updated=updated)
 
     def fail(self, at: datetime, error: BaseException) -> None:
-        self.event(FAILED, at, error=f"{type(error).__name__}: {error}"[:4000])
+        self.event(FAILED, at, error=f"{type(error).__name__}: {error}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tendero.jobs import loads
 from tendero.operators import scd
 from tendero.operators.quality import scd_history_check
+from tendero.operators.sales import derive_sales_measures
 from tendero.schemas import PRODUCT_FEED, TABLES, TICKET_FACTS
 from tendero.sources.tables import read_table
 from tendero.sources.warehouse import QUARANTINE, Warehouse
@@ -39,7 +40,7 @@ def test_incremental_load_retry_replaces_its_own_output(spark, small_root, scrat
     wh = Warehouse(spark, scratch_dir)
     pinned = wh.read_batch("pos_pins", "ETL_20250115_120000").drop("batch_id")
     loads.load_sales(wh, read_table(spark, small_root, "pos_feed"),
-                     loads._dimensions(spark, small_root), "ETL_20250115_120000",
+                     loads.current_dimensions(spark, small_root), "ETL_20250115_120000",
                      loads.LOAD_AS_OF)
     again = wh.read_facts(TICKET_FACTS)
     assert sorted(tuple(r) for r in again.collect()) == expected
@@ -223,13 +224,44 @@ def test_failed_full_load_can_be_retried_with_its_batch(spark, small_root, scrat
 
 
 def test_staging_a_landing_twice_keeps_one_copy(spark, small_root, scratch_dir):
-    first = loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir)
-    loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir)
-    loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir,
+    first = loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir, landing="monday")
+    loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir, landing="monday")
+    loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir, landing="tuesday",
                           as_of=datetime(2025, 1, 16, 9))
     landed = spark.read.parquet(f"{scratch_dir}/pos_staging")
     counts = {r["landing"]: r["count"] for r in landed.groupBy("landing").count().collect()}
-    assert counts == {"STG_20250115_12": first.count(), "STG_20250116_09": first.count()}
+    assert counts == {"monday": first.count(), "tuesday": first.count()}
+
+
+def test_landings_of_one_hour_all_stay(spark, small_root, scratch_dir):
+    first = loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir)
+    loads.stage_raw_sales(spark, small_root, warehouse=scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/pos_staging").count() == 2 * first.count()
+
+
+def test_new_lines_are_not_lost_under_a_used_batch(spark, small_root, scratch_dir):
+    warehouse, later = f"{scratch_dir}/wh", f"{scratch_dir}/later"
+    first = loads.incremental_sales_load(spark, small_root, warehouse=warehouse).count()
+    again = loads.incremental_sales_load(spark, small_root, warehouse=warehouse)
+    assert again.count() == first
+    for name in ("product_versions", "store_versions", "customer_versions", "employee_versions"):
+        read_table(spark, small_root, name).write.parquet(f"{later}/{name}.parquet")
+    lines = read_table(spark, small_root, "pos_feed")
+    lines.withColumn("staging_id", F.col("staging_id") + 10**9).write.parquet(f"{later}/pos_feed.parquet")
+    with pytest.raises(ValueError):
+        loads.incremental_sales_load(spark, later, warehouse=warehouse)
+    more = loads.incremental_sales_load(spark, later, warehouse=warehouse, batch_id="NEXT")
+    assert more.count() == first
+
+
+def test_one_very_high_price_does_not_stop_a_load(spark):
+    # Made-up lines: a barcode typed as a price, and an ordinary one.
+    lines = spark.sql("""SELECT CAST(9999999999999999.99 AS DECIMAL(18,2)) AS unit_price,
+                                CAST(3 AS DECIMAL(18,4)) AS quantity
+                         UNION ALL SELECT 50000000000.00BD, 1BD UNION ALL SELECT 10.00BD, 2BD""")
+    rows = {r.unit_price: (r.cost, r.margin) for r in derive_sales_measures(lines).collect()}
+    assert [tuple(map(str, rows[p])) for p in sorted(rows)[:2]] == [
+        ("14.00", "6.00"), ("35000000000.00", "15000000000.00")]
 
 
 def test_product_merge_edge_cases(spark):
