@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tendero.operators import scd
 from tendero.operators import sales as intake
+from tendero.operators.calendar import session_calendar
 from tendero.operators.runlog import etl_run_durations as fold_durations
 from tendero.operators.runlog import run_log_fold as fold_runs
+from tendero.plans.sales import sales_with_additions
 from tendero.schemas import TABLES, TICKET_FACTS
 from tendero.session import new_run_dir
 from tendero.sources.tables import read_table
@@ -282,7 +284,7 @@ def load_sales(wh: Warehouse, staged: DataFrame, dims: list[DataFrame], batch_id
         facts, rejected = build_fact_rows(pinned, *dims, batch_id, as_of)
         wh.write_batch(rejected.drop("batch_id"), QUARANTINE, batch_id)
         loaded = wh.append_facts(facts)
-        wh.mark_consumed("pos_feed", pinned, batch_id)
+        wh.mark_consumed("pos_feed", pinned, batch_id, as_of)
         quarantined = wh.read_batch(QUARANTINE, batch_id)
         rejects = quarantined.count() if quarantined is not None else 0
         return StepCounts("sales", loaded + rejects, loaded, rejects)
@@ -303,6 +305,28 @@ def incremental_sales_load(spark: SparkSession, root: str, warehouse: str | None
     return wh.read_facts(TICKET_FACTS, batch_id=batch)
 
 
+def consume_staging(spark: SparkSession, root: str, warehouse: str | None = None,
+                    as_of: datetime = LOAD_AS_OF, batch_id: str | None = None) -> DataFrame:
+    """The till staging table as a sales load leaves it: taken lines are processed, with a new load time."""
+    wh = _warehouse(spark, warehouse, "consume_staging")
+    load_sales(wh, _feed(spark, root, wh, "pos_feed"), current_dimensions(spark, root, wh),
+               batch_id or sales_batch_id(as_of), as_of)
+    return _feed(spark, root, wh, "pos_feed").select("staging_id", "loaded_at", "processed")
+
+
+def nightly_load_report(spark: SparkSession, root: str, warehouse: str | None = None,
+                        as_of: datetime = LOAD_AS_OF, batch_id: str | None = None) -> DataFrame:
+    """Run the full load, then report monthly sales with what this load added to each month.
+
+    The report covers the given sales and every line that the warehouse has loaded.
+    """
+    wh = _warehouse(spark, warehouse, "nightly_load_report")
+    batch = batch_id or full_batch_id(as_of)
+    full_warehouse_load(spark, root, wh.root, as_of, batch)
+    return sales_with_additions(read_table(spark, root, "ticket_facts"), wh.loaded_facts(TICKET_FACTS),
+                                batch, session_calendar(spark))
+
+
 def full_warehouse_load(spark: SparkSession, root: str, warehouse: str | None = None,
                         as_of: datetime = LOAD_AS_OF,
                         batch_id: str | None = None) -> DataFrame:

@@ -75,6 +75,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "line_margin_pct": loads.line_margin_pct,
     "stage_raw_sales": loads.stage_raw_sales,
     "incremental_sales_load": loads.incremental_sales_load,
+    "consume_staging": loads.consume_staging,
+    "nightly_load_report": loads.nightly_load_report,
     "full_warehouse_load": loads.full_warehouse_load,
     "run_log_fold": loads.run_log_fold,
     "etl_run_durations": loads.etl_run_durations,

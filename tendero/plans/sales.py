@@ -242,3 +242,18 @@ def approx_customers_by_month(facts: DataFrame, calendar: DataFrame, stores: Dat
                  F.approx_count_distinct("customer_key", relative_error)
                  .cast("double").alias("customers_approx"))
             .orderBy("year", "month", "region"))
+
+
+def sales_with_additions(facts: DataFrame, loaded: DataFrame, batch_id: str, calendar: DataFrame) -> DataFrame:
+    """Monthly sales over given and loaded lines, with the lines and sales that one batch added."""
+    lines = facts.withColumn("_added", F.lit(False)).unionByName(
+        loaded.withColumn("_added", F.col("batch_id").eqNullSafe(F.lit(batch_id))))
+    added = F.col("_added")
+    return (calendar_lines(lines, calendar, "year", "month").groupBy("year", "month")
+            .agg(F.count_distinct("ticket_id").alias("tickets"),
+                 F.sum("quantity").cast("decimal(28,4)").alias("units"),
+                 *(F.sum(column).cast("decimal(28,2)").alias(name) for column, name in
+                   (("total", "sales"), ("discount", "discounts"), ("margin", "margin"))),
+                 F.count_if(added).alias("added_lines"),
+                 F.sum(F.when(added, F.col("total")).otherwise(0)).cast("decimal(28,2)").alias("added_sales"))
+            .orderBy("year", "month"))

@@ -128,6 +128,10 @@ class Warehouse:
         """
         return self.spark.read.schema(f"{schema}, month_key INT").parquet(self.path(table))
 
+    def loaded_facts(self, schema: str, table: str = FACT_TABLE) -> DataFrame:
+        """The appended fact; no rows if nothing was ever loaded."""
+        return self.read_facts(schema, table) if self._exists(table) else self.spark.createDataFrame([], schema)
+
     def read_facts(self, schema: str, table: str = FACT_TABLE,
                    batch_id: str | None = None) -> DataFrame:
         """The appended fact, optionally one batch (pruned by partition)."""
@@ -154,28 +158,33 @@ class Warehouse:
 
     # ------------------------------------------------------------ staging feeds
 
-    def mark_consumed(self, feed: str, consumed: DataFrame, batch_id: str) -> None:
-        """Record the staging ids a batch consumed from ``feed``; a retry replaces them.
+    def mark_consumed(self, feed: str, consumed: DataFrame, batch_id: str,
+                      at: datetime | None = None) -> None:
+        """Record the staging ids a batch consumed from ``feed``, and when; a retry replaces them.
 
         Only ids are written, one partition per batch, so flagging rows costs
         the size of the batch, never a rewrite of the whole feed.
         """
-        self.write_batch(consumed.select("staging_id").distinct(), f"{feed}_consumed", batch_id)
+        ids = consumed.select("staging_id").distinct()
+        self.write_batch(ids.withColumn("consumed_at", F.lit(at).cast("timestamp_ntz")),
+                         f"{feed}_consumed", batch_id)
 
     def feed_state(self, feed: str, base: DataFrame) -> DataFrame:
         """``base`` with every staging id some batch consumed flagged processed.
 
+        Where the batch recorded its time, that becomes the rows' load time.
         Rows the source already marks processed (or leaves NULL) pass through;
         only its pending rows meet the id log, by a left join on staging id.
         """
         if not self._exists(f"{feed}_consumed"):
             return base
-        done = (self.spark.read.parquet(self.path(f"{feed}_consumed")).select("staging_id")
-                .distinct().withColumn("_done", F.lit(True)))
+        done = (self.spark.read.parquet(self.path(f"{feed}_consumed")).groupBy("staging_id")
+                .agg(F.max("consumed_at").alias("_at")).withColumn("_done", F.lit(True)))
         waiting = F.col("processed") == F.lit(False)
         settled = base.where(~waiting | F.col("processed").isNull())
         flagged = (base.where(waiting).join(done, "staging_id", "left")
                    .withColumn("processed", F.coalesce(F.col("_done"), F.lit(False)))
+                   .withColumn("loaded_at", F.coalesce("_at", "loaded_at"))
                    .select(*base.columns))
         return settled.unionByName(flagged)
 

@@ -254,6 +254,28 @@ def test_new_lines_are_not_lost_under_a_used_batch(spark, small_root, scratch_di
     assert more.count() == first
 
 
+def test_nightly_report_counts_what_each_load_adds(spark, small_root, scratch_dir):
+    first = loads.nightly_load_report(spark, small_root, warehouse=scratch_dir).collect()
+    loaded = Warehouse(spark, scratch_dir).read_facts(TICKET_FACTS)
+    dated = loaded.where(F.col("date_key").between(20200101, 20301231)).count()
+    assert sum(r.added_lines for r in first) == dated > 0
+    again = loads.nightly_load_report(spark, small_root, warehouse=scratch_dir, batch_id="N2").collect()
+    assert [tuple(r)[:7] for r in again] == [tuple(r)[:7] for r in first]
+    assert all(r.added_lines == 0 and r.added_sales == 0 for r in again)
+
+
+def test_consumed_lines_get_the_load_time(spark, small_root, scratch_dir):
+    before = {r.staging_id: r for r in read_table(spark, small_root, "pos_feed").collect()}
+    for _ in range(2):
+        after = loads.consume_staging(spark, small_root, warehouse=scratch_dir).collect()
+        assert len(after) == len(before)
+        for row in after:
+            old = before[row.staging_id]
+            taken = old.processed is False
+            assert row.processed is (True if taken else old.processed)
+            assert row.loaded_at == (loads.LOAD_AS_OF if taken else old.loaded_at)
+
+
 def test_one_very_high_price_does_not_stop_a_load(spark):
     # Made-up lines: a barcode typed as a price, and an ordinary one.
     lines = spark.sql("""SELECT CAST(9999999999999999.99 AS DECIMAL(18,2)) AS unit_price,
