@@ -3,6 +3,7 @@
     python -m tendero sales_by_month /data/warehouse
     python -m tendero sales_by_month /data/warehouse --out /data/reports/monthly
     python -m tendero nightly_load_report /data/retail --warehouse /shared/warehouse --batch-id N1
+    python -m tendero sales_by_month /data/retail --warehouse /shared/warehouse
     python -m tendero --list
 """
 
@@ -14,13 +15,14 @@ from datetime import datetime
 
 from tendero.jobs.registry import JOBS
 from tendero.session import build_session
+from tendero.sources.warehouse import LoadedTables
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tendero", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("--warehouse", help="lasting warehouse folder of a load job")
+    parser.add_argument("--warehouse", help="lasting warehouse folder: loads write to it, reports include what was loaded")
     parser.add_argument("--batch-id", help="batch id of a load job")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="reference time, such as 2025-01-15T12:00")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing")
@@ -34,11 +36,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("root is required")
     options = {name: value for name in ("warehouse", "batch_id", "as_of")
                if (value := getattr(args, name)) is not None}
-    unknown = options.keys() - inspect.signature(JOBS[args.job]).parameters.keys()
+    known = inspect.signature(JOBS[args.job]).parameters.keys()
+    unknown = options.keys() - known - {"warehouse"}
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session(app_name=f"tendero-{args.job}")
-    result = JOBS[args.job](spark, args.root, **options)
+    root = args.root
+    if "warehouse" in options.keys() - known:
+        root = LoadedTables(spark, root, options.pop("warehouse"))
+    result = JOBS[args.job](spark, root, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -12,12 +12,13 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tendero.operators import scd
+from tendero.operators import repair, scd
 from tendero.operators import sales as intake
 from tendero.operators.calendar import session_calendar
+from tendero.operators.runlog import FAILED, STARTED, SUCCEEDED
 from tendero.operators.runlog import etl_run_durations as fold_durations
 from tendero.operators.runlog import run_log_fold as fold_runs
 from tendero.plans.sales import sales_with_additions
@@ -30,6 +31,7 @@ from tendero.sources.warehouse import QUARANTINE, Run, Warehouse
 # last day of pending till lines.
 LOAD_AS_OF = datetime(2025, 1, 15, 12, 0, 0)
 FIRST_LOAD_DAY = date(2021, 6, 1)
+REPAIRED = "ticket_facts_repaired"
 
 PRODUCT_COLUMNS = ("product_key", "product_id", "sku", "name", "category", "subcategory",
                    "brand", "sale_price", "cost_price", "list_margin_pct", "status",
@@ -40,9 +42,14 @@ STORE_COLUMNS = ("store_key", "store_id", "store_code", "store_name", "store_typ
                  "province", "region", "country", "status", "valid_from", "valid_to",
                  "is_current", "version")
 
+EMPLOYEE_COLUMNS = ("employee_key", "employee_id", "employee_number", "full_name", "job_title",
+                    "department", "store_id", "hired_on", "terminated_on", "status",
+                    "valid_from", "valid_to", "is_current", "version")
+
 # Process names used in the run log.
 PROCESS = {"products": "carga_productos", "customers": "carga_clientes",
-           "stores": "carga_tiendas", "sales": "carga_ventas", "full": "carga_completa"}
+           "stores": "carga_tiendas", "employees": "carga_empleados",
+           "sales": "carga_ventas", "full": "carga_completa"}
 
 
 def sales_batch_id(as_of: datetime) -> str:
@@ -89,43 +96,50 @@ def _run_logged(wh: Warehouse, process: str, batch_id: str, body) -> StepCounts:
     return counts
 
 
-def _merge_dimension(wh: Warehouse, consumed: DataFrame, result: scd.MergeResult,
+def _merge_dimension(wh: Warehouse, feed: DataFrame, result: scd.MergeResult,
                      table: str, feed_table: str, step: str, batch_id: str) -> StepCounts:
-    """Write the merged dimension, then record the staging rows it consumed."""
-    processed = consumed.count()
+    """Write the merged dimension, quarantine records that lack a required value, then
+    record all pending staging rows as consumed."""
+    waiting = intake.pending(feed)
+    rejected = waiting.withColumn("reason", scd.missing_value(feed_table)).where("reason IS NOT NULL")
+    wh.write_batch(rejected.drop("batch_id"), f"{feed_table}_quarantine", batch_id)
+    processed = waiting.count()
     actions = {r["action"]: r["count"] for r in result.changes.groupBy("action").count().collect()}
     inserted = actions.get("insert", 0) + actions.get("close", 0)
     updated = actions.get("close", 0) + actions.get("overwrite", 0)
     wh.write_snapshot(result.dim, table)
-    wh.mark_consumed(feed_table, consumed, batch_id)
+    wh.mark_consumed(feed_table, waiting, batch_id)
     return StepCounts(step, processed, inserted, updated)
 
 
 def load_products(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                   loaded_at: datetime | None = None) -> StepCounts:
-    consumed = intake.pending(feed).where(F.col("sku").isNotNull()
-                                          & F.col("updated_at").isNotNull())
     return _run_logged(wh, PROCESS["products"], batch_id, lambda: _merge_dimension(
-        wh, consumed, scd.merge_products(dim, feed, loaded_at),
+        wh, feed, scd.merge_products(dim, feed, loaded_at),
         "product_versions", "product_feed", "products", batch_id))
 
 
 def load_customers(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                    as_of: datetime) -> StepCounts:
-    consumed = intake.pending(feed).where(F.col("customer_id").isNotNull())
     return _run_logged(wh, PROCESS["customers"], batch_id, lambda: _merge_dimension(
-        wh, consumed, scd.merge_customers(dim, feed, as_of),
+        wh, feed, scd.merge_customers(dim, feed, as_of),
         "customer_versions", "customer_feed", "customers", batch_id))
 
 
 def load_stores(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                 as_of: datetime) -> StepCounts:
-    consumed = intake.pending(feed).where(F.col("store_code").isNotNull())
     return _run_logged(wh, PROCESS["stores"], batch_id, lambda: _merge_dimension(
-        wh, consumed, scd.merge_stores(dim, feed, as_of),
+        wh, feed, scd.merge_stores(dim, feed, as_of),
         "store_versions", "store_feed", "stores", batch_id))
 
 
+def load_employees(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
+                   loaded_at: datetime | None = None) -> StepCounts:
+    return _run_logged(wh, PROCESS["employees"], batch_id, lambda: _merge_dimension(
+        wh, feed, scd.merge_employees(dim, feed, loaded_at),
+        "employee_versions", "employee_feed", "employees", batch_id))
+
+
 def product_scd2_load(spark: SparkSession, root: str, warehouse: str | None = None,
                       as_of: datetime = LOAD_AS_OF) -> DataFrame:
     """Merge pending ERP product records into the product dimension (type 2)."""
@@ -155,6 +169,15 @@ def store_scd2_load(spark: SparkSession, root: str, warehouse: str | None = None
     return wh.current("store_versions").select(*STORE_COLUMNS)
 
 
+def employee_scd2_load(spark: SparkSession, root: str, warehouse: str | None = None,
+                       as_of: datetime = LOAD_AS_OF) -> DataFrame:
+    """Merge pending HR records, effective on the day of each change (type 2)."""
+    wh = _warehouse(spark, warehouse, "employee_scd2_load")
+    dim = _source(spark, root, wh, "employee_versions")
+    load_employees(wh, dim, _feed(spark, root, wh, "employee_feed"), sales_batch_id(as_of), as_of)
+    return wh.current("employee_versions").select(*EMPLOYEE_COLUMNS)
+
+
 def detect_product_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each pending staged SKU labelled new, changed or unchanged."""
     return scd.detect_product_changes(read_table(spark, root, "product_versions"),
@@ -249,8 +272,8 @@ def stage_raw_sales(spark: SparkSession, root: str, warehouse: str | None = None
 
 
 def build_fact_rows(pinned: DataFrame, products: DataFrame, stores: DataFrame,
-                    customers: DataFrame, employees: DataFrame, batch_id: str | None,
-                    as_of: datetime | None) -> tuple[DataFrame, DataFrame]:
+                    customers: DataFrame, employees: DataFrame,
+                    batch_id: str | Column | None, as_of: datetime | None) -> tuple[DataFrame, DataFrame]:
     """(fact rows, rejected rows with reason) for a pinned set of staged lines."""
     checked = intake.validate_sales(pinned)
     valid, rejected = intake.split_valid(checked)
@@ -314,6 +337,68 @@ def consume_staging(spark: SparkSession, root: str, warehouse: str | None = None
     return _feed(spark, root, wh, "pos_feed").select("staging_id", "loaded_at", "processed")
 
 
+def catch_up_sales_loads(spark: SparkSession, root: str, warehouse: str | None = None,
+                         as_of: datetime = LOAD_AS_OF) -> DataFrame:
+    """Load till lines that landed over several days, each landing day as a batch of its own.
+
+    Every landing is kept in staging. All waiting ones go through one pass, stamped with
+    their day's batch id, into one lasting fact, which starts from the given sales. A run
+    that stops before its lines are marked consumed is repeated under the same batch ids
+    and replaces its own rows. Returns, per landing day, its lines and the whole fact as
+    that day's load left it.
+    """
+    wh = _warehouse(spark, warehouse, "catch_up_sales_loads")
+    staged = (intake.stage_raw_sales(read_table(spark, root, "pos_feed"), as_of, sales_batch_id(as_of))
+              .withColumn("landing_date", F.to_date("loaded_at")))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing_date").parquet(wh.path("pos_landings")))
+    staged = spark.read.schema(staged.schema).parquet(wh.path("pos_landings"))
+    day = F.date_format("landing_date", "yyyyMMdd")
+    landed = staged.groupBy("landing_date").agg(F.count("*").alias("landed"), F.first(day).alias("day"))
+
+    earlier = wh.batches("pos_feed_consumed").where(F.col("batch_id").startswith("LANDING_"))
+    number = (earlier.agg(F.max(F.split_part("batch_id", F.lit("_"), F.lit(2)).cast("int"))).first()[0] or 0) + 1
+    batch = F.concat(F.lit(f"LANDING_{number}_"), day)
+    waiting = intake.pending(wh.feed_state("pos_feed", staged)).withColumn("landing_batch", batch)
+    batches = [r[0] for r in waiting.select("landing_batch").distinct().sort("landing_batch").collect()]
+    runs = {batch_id: wh.next_run() for batch_id in batches}  # one per day
+    wh.log_runs(PROCESS["sales"], STARTED, runs)
+    try:
+        facts, rejected = build_fact_rows(waiting, *current_dimensions(spark, root, wh),
+                                          F.col("landing_batch"), as_of)
+        wh.write_batch(rejected.drop("batch_id"), QUARANTINE, F.col("landing_batch"))
+        wh.append_facts(facts)
+        wh.mark_consumed("pos_feed", waiting, F.col("landing_batch"), as_of)
+    except Exception as error:
+        wh.log_runs(PROCESS["sales"], FAILED, runs, error=f"{type(error).__name__}: {error}")
+        raise
+    wh.log_runs(PROCESS["sales"], SUCCEEDED, runs)
+
+    by_day = F.split_part("batch_id", F.lit("_"), F.lit(3)).alias("day")
+    is_landing = F.col("batch_id").startswith("LANDING_")
+    loaded = wh.loaded_facts(TICKET_FACTS).where(is_landing).groupBy(by_day).agg(
+        F.count("*").alias("loaded"), F.sum("total").alias("sales"))
+    rejected = wh.batches(QUARANTINE).where(is_landing).groupBy(by_day).agg(F.count("*").alias("rejected"))
+    before = read_table(spark, root, "ticket_facts").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("total"), F.lit(0)).alias("sales"))
+    so_far = Window.orderBy("landing_date")  # one row per landing day
+    return (landed.join(loaded, "day", "left").join(rejected, "day", "left")
+            .fillna(0, ["loaded", "rejected"])
+            .select("landing_date", "landed", "loaded", "rejected",
+                    (before.select("lines").scalar() + F.sum("loaded").over(so_far)).alias("fact_lines"),
+                    (before.select("sales").scalar()
+                     + F.sum(F.coalesce("sales", F.lit(0))).over(so_far))
+                    .cast("decimal(28,2)").alias("fact_sales")))
+
+
+def repair_sales_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The sales fact with keys valid on the sale date and without resent copies, as a new snapshot."""
+    wh = _warehouse(spark, warehouse, "repair_sales_fact")
+    facts = read_table(spark, root, "ticket_facts")
+    wh.write_snapshot(repair.repaired_facts(facts, *current_dimensions(spark, root)), REPAIRED)
+    return wh.current(REPAIRED, TICKET_FACTS)
+
+
 def nightly_load_report(spark: SparkSession, root: str, warehouse: str | None = None,
                         as_of: datetime = LOAD_AS_OF, batch_id: str | None = None) -> DataFrame:
     """Run the full load, then report monthly sales with what this load added to each month.

@@ -1,86 +1,27 @@
-"""Every runnable job by name, for the command line and for tests."""
+"""Every runnable job by name, for the command line and for tests.
+
+A job is a public function of the job modules that takes ``(spark, root)`` first
+and returns a DataFrame.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.jobs import loads, reports
-from tendero.streaming import loaders as streams
+from tendero.streaming import loaders
+
+
+def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {name: f for name, f in inspect.getmembers(module, inspect.isfunction)
+            if f.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(f).parameters)[:2] == ["spark", "root"]
+            and f.__annotations__.get("return") == "DataFrame"}
+
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "sales_by_month": reports.sales_by_month,
-    "sales_by_quarter": reports.sales_by_quarter,
-    "sales_by_iso_week": reports.sales_by_iso_week,
-    "holiday_sales": reports.holiday_sales,
-    "daily_kpis": reports.daily_kpis,
-    "weekday_kpis": reports.weekday_kpis,
-    "month_over_month": reports.month_over_month,
-    "year_over_year": reports.year_over_year,
-    "purchase_frequency": reports.purchase_frequency,
-    "executive_summary": reports.executive_summary,
-    "ticket_size_distribution": reports.ticket_size_distribution,
-    "ticket_value_quantiles": reports.ticket_value_quantiles,
-    "approx_customers_by_month": reports.approx_customers_by_month,
-    "sales_by_category": reports.sales_by_category,
-    "sales_by_category_all_versions": reports.sales_by_category_all_versions,
-    "sales_by_sku_all_versions": reports.sales_by_sku_all_versions,
-    "top_products": reports.top_products,
-    "discount_by_category": reports.discount_by_category,
-    "bcg_matrix": reports.bcg_matrix,
-    "product_price_history": reports.product_price_history,
-    "sales_by_region": reports.sales_by_region,
-    "top_stores": reports.top_stores,
-    "employee_sales": reports.employee_sales,
-    "customer_segments": reports.customer_segments,
-    "top_customers": reports.top_customers,
-    "customer_cohorts": reports.customer_cohorts,
-    "customer_segment_migration": reports.customer_segment_migration,
-    "customer_rfm": reports.customer_rfm,
-    "daily_consolidated": reports.daily_consolidated,
-    "main_kpis": reports.main_kpis,
-    "inventory_turnover": reports.inventory_turnover,
-    "stock_by_store": reports.stock_by_store,
-    "inventory_value_by_category": reports.inventory_value_by_category,
-    "stockout_days": reports.stockout_days,
-    "stock_below_safety": reports.stock_below_safety,
-    "days_of_inventory": reports.days_of_inventory,
-    "shrinkage_pct": reports.shrinkage_pct,
-    "stock_balance_check": reports.stock_balance_check,
-    "sales_vs_budget": reports.sales_vs_budget,
-    "budget_without_sales": reports.budget_without_sales,
-    "budget_forecast": reports.budget_forecast,
-    "rejected_sales_summary": reports.rejected_sales_summary,
-    "pending_backlog": reports.pending_backlog,
-    "sale_arrival_delays": reports.sale_arrival_delays,
-    "sales_by_hour": reports.sales_by_hour,
-    "staged_product_conflicts": reports.staged_product_conflicts,
-    "check_dimension_constraints": reports.check_dimension_constraints,
-    "scd_history_check": reports.scd_history_check,
-    "duplicate_ticket_lines": reports.duplicate_ticket_lines,
-    "unmatched_fact_keys": reports.unmatched_fact_keys,
-    "table_row_counts": reports.table_row_counts,
-    "product_scd2_load": loads.product_scd2_load,
-    "customer_scd2_load": loads.customer_scd2_load,
-    "store_scd2_load": loads.store_scd2_load,
-    "detect_product_changes": loads.detect_product_changes,
-    "scd1_untracked_overwrite": loads.scd1_untracked_overwrite,
-    "product_history_replay": loads.product_history_replay,
-    "initial_product_load": loads.initial_product_load,
-    "initial_store_load": loads.initial_store_load,
-    "validate_sales": loads.validate_sales,
-    "resolve_sales_keys": loads.resolve_sales_keys,
-    "derive_sales_measures": loads.derive_sales_measures,
-    "line_margin_pct": loads.line_margin_pct,
-    "stage_raw_sales": loads.stage_raw_sales,
-    "incremental_sales_load": loads.incremental_sales_load,
-    "consume_staging": loads.consume_staging,
-    "nightly_load_report": loads.nightly_load_report,
-    "full_warehouse_load": loads.full_warehouse_load,
-    "run_log_fold": loads.run_log_fold,
-    "etl_run_durations": loads.etl_run_durations,
-    "sales_stream_load": streams.sales_stream_load,
-    "live_store_daily_sales": streams.live_store_daily_sales,
-    "customer_feed_stream_merge": streams.customer_feed_stream_merge,
-}
+    **_jobs(reports), **_jobs(loads), **_jobs(loaders)}

@@ -106,6 +106,10 @@ def bcg_matrix(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF,
                                share_cut, growth_cut)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products.products_bought_together(_facts(spark, root), _products(spark, root))
+
+
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return products.product_price_history(_products(spark, root))
 
@@ -171,6 +175,11 @@ def main_kpis(spark: SparkSession, root: str) -> DataFrame:
                                   _products(spark, root), _stores(spark, root))
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    return consolidated.sales_cube(_facts(spark, root), session_calendar(spark),
+                                   _products(spark, root), _stores(spark, root))
+
+
 # ---------------------------------------------------------------- stock
 
 # Last day of the shipped stock snapshots.
@@ -231,10 +240,11 @@ def budget_without_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def budget_forecast(spark: SparkSession, root: str, year: int | None = None,
-                    created_at: datetime = REPORT_AS_OF) -> DataFrame:
+                    as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The budget that the last complete year before ``as_of`` suggests for the next, or for ``year``."""
     return budget.budget_forecast(_facts(spark, root), _budgets(spark, root),
-                                  _stores(spark, root), session_calendar(spark), year,
-                                  created_at)
+                                  _stores(spark, root), session_calendar(spark),
+                                  year or as_of.year, as_of)
 
 
 # ---------------------------------------------------------------- staging feeds

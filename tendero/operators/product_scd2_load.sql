@@ -31,7 +31,8 @@ acted AS (
   FROM labelled
 ),
 kept AS (
-  SELECT d.product_key, d.product_id, d.sku,
+  SELECT d.product_key, CASE WHEN a.action = 'overwrite' THEN a.product_id ELSE d.product_id END AS product_id,
+         d.sku,
          CASE WHEN a.action = 'overwrite' THEN a.name ELSE d.name END AS name,
          CASE WHEN a.action = 'overwrite' THEN a.category ELSE d.category END AS category,
          CASE WHEN a.action = 'overwrite' THEN a.subcategory ELSE d.subcategory END AS subcategory,

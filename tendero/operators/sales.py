@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero.functions.dates import date_key
@@ -74,8 +74,8 @@ def current_key_by_id(versions: DataFrame, id_col: str, key_col: str) -> DataFra
             .groupBy(id_col).agg(F.max(key_col).alias(key_col)))
 
 
-def _lookup(rows: DataFrame, keys: DataFrame, id_col: str, key_col: str,
-            spread_by: str = "staging_id") -> DataFrame:
+def left_lookup(rows: DataFrame, keys: DataFrame, id_col: str, key_col: str,
+                spread_by: str = "staging_id") -> DataFrame:
     """Left lookup of ``key_col`` by ``id_col`` that NULL ids cannot skew.
 
     The probe key is (id is NULL, id); a NULL id gets a salt from
@@ -107,7 +107,7 @@ def resolve_sales_keys(valid: DataFrame, products: DataFrame, stores: DataFrame,
     for name, versions in (("product", products), ("store", stores), ("customer", customers),
                            ("employee", employees)):
         keys = current_key_by_id(versions, f"{name}_id", f"{name}_key")
-        rows = _lookup(rows, keys, f"{name}_id", f"{name}_key")
+        rows = left_lookup(rows, keys, f"{name}_id", f"{name}_key")
     return (rows.withColumn("product_key", F.coalesce("product_key", F.lit(fallback_key)))
             .withColumn("store_key", F.coalesce("store_key", F.lit(fallback_key))))
 
@@ -141,7 +141,7 @@ FACT_COLUMNS = (
 )
 
 
-def to_fact_rows(measured: DataFrame, batch_id: str | None,
+def to_fact_rows(measured: DataFrame, batch_id: str | Column | None,
                  processed_at: datetime | None) -> DataFrame:
     """Shape resolved, measured lines as sales fact rows stamped with their batch.
 

@@ -31,6 +31,24 @@ from tendero.operators.sales import pending
 
 COUNTRY = "Ecuador"
 
+#: What a staged record needs to be merged.
+REQUIRED = {
+    "product_feed": ("sku", "updated_at"),
+    "customer_feed": ("customer_id",),
+    "store_feed": ("store_code",),
+    "employee_feed": ("employee_id", "employee_number", "full_name", "updated_at"),
+}
+
+
+def missing_value(feed_table: str) -> Column:
+    """The first required value a staged record lacks, as ``missing_<column>``; else NULL."""
+    return F.coalesce(*[F.when(F.col(c).isNull(), f"missing_{c}") for c in REQUIRED[feed_table]])
+
+
+def mergeable(feed: DataFrame, feed_table: str) -> DataFrame:
+    """Pending records with every required value."""
+    return pending(feed).where(missing_value(feed_table).isNull())
+
 
 def normalized_code(c: str | Column) -> Column:
     """A business code compared without case or surrounding spaces."""
@@ -183,15 +201,13 @@ PRODUCT_SPEC = ScdSpec(
     dim_business_key=lambda: normalized_code("sku"),
     tracked=PRODUCT_TRACKED,
     new_row=lambda: {c: F.col(c) for c in (*PRODUCT_ATTRIBUTES, "sku", "list_margin_pct")},
-    overwrite=tuple(c for c in PRODUCT_ATTRIBUTES if c != "product_id") + ("list_margin_pct",),
+    overwrite=(*PRODUCT_ATTRIBUTES, "list_margin_pct"),
 )
 
 
 def product_winners(feed: DataFrame) -> DataFrame:
     """Pending ERP records with a SKU and change time, the latest per normalized SKU."""
-    rows = (pending(feed)
-            .where(F.col("sku").isNotNull() & F.col("updated_at").isNotNull())
-            .withColumn("sku", normalized_code("sku")))
+    rows = mergeable(feed, "product_feed").withColumn("sku", normalized_code("sku"))
     winners = latest_per_key(rows.select("sku", "staging_id", "updated_at",
                                          *PRODUCT_ATTRIBUTES), "sku",
                              ["updated_at", "staging_id"])
@@ -228,7 +244,7 @@ CUSTOMER_SPEC = ScdSpec(
 
 def customer_winners(feed: DataFrame, effective: date) -> DataFrame:
     """Pending CRM records with an id, the one with the greatest staging id per id."""
-    rows = pending(feed).where(F.col("customer_id").isNotNull())
+    rows = mergeable(feed, "customer_feed")
     winners = latest_per_key(rows.select("customer_id", "staging_id", *CUSTOMER_ATTRIBUTES),
                              "customer_id", ["staging_id"])
     return winners.withColumn("effective", F.lit(effective).cast("date"))
@@ -251,14 +267,13 @@ STORE_SPEC = ScdSpec(
     tracked=STORE_TRACKED,
     new_row=lambda: {**{c: F.col(c) for c in (*STORE_ATTRIBUTES, "store_code")},
                      "country": F.lit(COUNTRY)},
-    overwrite=tuple(c for c in STORE_ATTRIBUTES if c != "store_id"),
+    overwrite=STORE_ATTRIBUTES,
 )
 
 
 def store_winners(feed: DataFrame, effective: date) -> DataFrame:
     """Pending store records with a code, the greatest staging id per normalized code."""
-    rows = (pending(feed).where(F.col("store_code").isNotNull())
-            .withColumn("store_code", normalized_code("store_code")))
+    rows = mergeable(feed, "store_feed").withColumn("store_code", normalized_code("store_code"))
     winners = latest_per_key(rows.select("store_code", "staging_id", *STORE_ATTRIBUTES),
                              "store_code", ["staging_id"])
     return winners.withColumn("effective", F.lit(effective).cast("date"))
@@ -284,18 +299,20 @@ EMPLOYEE_SPEC = ScdSpec(
 )
 
 
-def employee_winners(feed: DataFrame, effective: date) -> DataFrame:
-    """Pending HR records with an id, the one with the greatest staging id per id."""
-    rows = pending(feed).where(F.col("employee_id").isNotNull())
-    winners = latest_per_key(rows.select("employee_id", "staging_id", *EMPLOYEE_ATTRIBUTES),
-                             "employee_id", ["staging_id"])
-    return winners.withColumn("effective", F.lit(effective).cast("date"))
+def employee_winners(feed: DataFrame) -> DataFrame:
+    """Pending HR records with id, number, name and change time, the latest per id."""
+    rows = mergeable(feed, "employee_feed")
+    winners = latest_per_key(rows.select("employee_id", "staging_id", "updated_at",
+                                         *EMPLOYEE_ATTRIBUTES), "employee_id",
+                             ["updated_at", "staging_id"])
+    return winners.withColumn("effective", F.to_date("updated_at"))
 
 
-def merge_employees(dim: DataFrame, feed: DataFrame, as_of: datetime) -> MergeResult:
-    """Type-2 merge of staged HR records (``tendero.schemas.EMPLOYEE_FEED``), effective on
-    the load date; a job, department, store or status change opens a new version."""
-    return scd2_merge(dim, employee_winners(feed, _day(as_of)), EMPLOYEE_SPEC, as_of)
+def merge_employees(dim: DataFrame, feed: DataFrame,
+                    loaded_at: datetime | None = None) -> MergeResult:
+    """Type-2 merge of staged HR records, effective on the day of the change; a new name,
+    job, department, store or status opens a new version."""
+    return scd2_merge(dim, employee_winners(feed), EMPLOYEE_SPEC, loaded_at)
 
 
 def _day(moment: datetime | date) -> date:
@@ -449,9 +466,7 @@ def replay_product_batches(dim: DataFrame, feed: DataFrame,
     merges would assign them. Only a SKU's own winners meet in one row, one per
     batch that staged it.
     """
-    rows = (pending(feed)
-            .where(F.col("sku").isNotNull() & F.col("updated_at").isNotNull())
-            .withColumn("sku", normalized_code("sku")))
+    rows = mergeable(feed, "product_feed").withColumn("sku", normalized_code("sku"))
     order = Window.orderBy(F.col("batch_id").asc_nulls_last())
     ranks = (rows.select("batch_id").distinct()
              .withColumn("rank", F.row_number().over(order).cast("int")))
@@ -479,7 +494,7 @@ def replay_product_batches(dim: DataFrame, feed: DataFrame,
     folded = folded.checkpoint(eager=True)
 
     attrs = winners.select(F.col("staging_id").alias("_sid"), "sku",
-                           *[c for c in PRODUCT_SPEC.overwrite], "product_id")
+                           *PRODUCT_SPEC.overwrite)
     created = folded.select("sku", F.explode("s.rows").alias("r")).select(
         "sku", "r.*")
     base_key = dim.agg(F.coalesce(F.max("product_key"), F.lit(0)).alias("_max"))

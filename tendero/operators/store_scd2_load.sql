@@ -20,7 +20,7 @@ acted AS (
   FROM winners w LEFT JOIN current c USING (w_key)
 ),
 kept AS (
-  SELECT d.store_key, d.store_id, d.store_code, CASE WHEN a.action = 'overwrite' THEN a.store_name ELSE d.store_name END AS store_name, CASE WHEN a.action = 'overwrite' THEN a.store_type ELSE d.store_type END AS store_type, CASE WHEN a.action = 'overwrite' THEN a.city ELSE d.city END AS city, CASE WHEN a.action = 'overwrite' THEN a.province ELSE d.province END AS province, CASE WHEN a.action = 'overwrite' THEN a.region ELSE d.region END AS region, d.country, CASE WHEN a.action = 'overwrite' THEN a.status ELSE d.status END AS status, d.valid_from, CASE WHEN a.action = 'close' THEN DATE '2025-01-14' ELSE d.valid_to END AS valid_to, CASE WHEN a.action = 'close' THEN false ELSE d.is_current END AS is_current, d.version
+  SELECT d.store_key, CASE WHEN a.action = 'overwrite' THEN a.store_id ELSE d.store_id END AS store_id, d.store_code, CASE WHEN a.action = 'overwrite' THEN a.store_name ELSE d.store_name END AS store_name, CASE WHEN a.action = 'overwrite' THEN a.store_type ELSE d.store_type END AS store_type, CASE WHEN a.action = 'overwrite' THEN a.city ELSE d.city END AS city, CASE WHEN a.action = 'overwrite' THEN a.province ELSE d.province END AS province, CASE WHEN a.action = 'overwrite' THEN a.region ELSE d.region END AS region, d.country, CASE WHEN a.action = 'overwrite' THEN a.status ELSE d.status END AS status, d.valid_from, CASE WHEN a.action = 'close' THEN DATE '2025-01-14' ELSE d.valid_to END AS valid_to, CASE WHEN a.action = 'close' THEN false ELSE d.is_current END AS is_current, d.version
   FROM store_versions d
   LEFT JOIN (SELECT * FROM acted WHERE action IN ('close', 'overwrite')) a
     ON a.current_key = d.store_key

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
+from tendero.functions.keys import assign_surrogate_keys
 from tendero.operators.calendar import calendar_lines
 
 
@@ -84,54 +85,42 @@ def budget_without_sales(budgets: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def budget_forecast(facts: DataFrame, budgets: DataFrame, stores: DataFrame,
-                    calendar: DataFrame, year: int | None = None,
-                    created_at: datetime | None = None, owner: str = "forecast",
-                    only_missing: bool = False) -> DataFrame:
+                    calendar: DataFrame, year: int, created_at: datetime | None = None,
+                    owner: str = "forecast", only_missing: bool = False) -> DataFrame:
     """Propose a monthly all-products budget per current store for ``year``.
 
-    Each month's proposal is the store's sales in the same month of the
-    previous year, scaled by the store's growth over that year (previous
-    year's sales over the year before's; no growth when either is missing).
-    Quantity and margin budgets scale the same way. ``year`` defaults to the
-    year after the last year with sales. Rows take the budget fact's columns
+    Each month's proposal is the store's sales in the same month of the year
+    before, scaled by the store's growth over that year (no growth when the year
+    before that had no sales). Quantity and margin budgets scale the same way.
+    Sales of ``year`` itself play no part. Rows take the budget fact's columns
     and new budget keys above its maximum, in (store, month) order; with
     ``only_missing`` they are limited to store-months that have no budget yet.
     """
     current = stores.where(F.col("is_current")).select("store_key")
+    last = F.col("year") == year - 1
     monthly = (calendar_lines(facts, calendar, "year", "month")
-               .join(current, "store_key")
-               .groupBy("store_key", "year", "month")
-               .agg(F.sum("total").alias("sales"), F.sum("quantity").alias("units"),
-                    F.sum("margin").alias("margin")))
-    target = F.lit(year) if year is not None else monthly.agg(F.max("year")).scalar() + 1
-    monthly = monthly.withColumn("target_year", target)
-    yearly = monthly.groupBy("store_key", "year").agg(F.sum("sales").alias("year_sales"))
-    last = yearly.withColumnRenamed("year_sales", "last_sales")
-    before = (yearly.withColumn("year", F.col("year") + 1)
-              .withColumnRenamed("year_sales", "before_sales"))
-    growth = (last.join(before, ["store_key", "year"], "left")
-              .select("store_key", (F.col("year") + 1).alias("target_year"),
-                      F.coalesce(F.try_divide(F.col("last_sales"), F.col("before_sales")),
-                                 F.lit(1)).alias("factor")))
-    base = monthly.where(F.col("year") == F.col("target_year") - 1)
-    proposal = base.join(growth, ["store_key", "target_year"], "left").select(
-        "store_key",
-        (F.col("target_year") * 10000 + F.col("month") * 100 + 1).cast("int").alias("date_key"),
-        F.round(F.col("sales") * F.coalesce("factor", F.lit(1)), 2)
-        .cast("decimal(18,2)").alias("budget_sales"),
-        F.round(F.col("units") * F.coalesce("factor", F.lit(1)), 4)
-        .cast("decimal(18,4)").alias("budget_quantity"),
-        F.round(F.col("margin") * F.coalesce("factor", F.lit(1)), 2)
-        .cast("decimal(18,2)").alias("budget_margin"))
+               .where(F.col("year").isin(year - 1, year - 2)).join(current, "store_key")
+               .groupBy("store_key", "month")
+               .agg(F.count(F.when(last, 1)).alias("lines"),
+                    F.sum(F.when(last, F.col("total"))).alias("sales"),
+                    F.sum(F.when(last, F.col("quantity"))).alias("units"),
+                    F.sum(F.when(last, F.col("margin"))).alias("margin"),
+                    F.sum(F.when(~last, F.col("total"))).alias("before")))
+    store = Window.partitionBy("store_key")  # at most 12 rows
+    growth = M.ratio(F.sum("sales").over(store), F.sum("before").over(store))
+    scaled = lambda c, places: F.round(F.col(c).cast("double") * F.col("factor"), places).cast(
+        f"decimal(18,{places})")
+    proposal = (monthly.withColumn("factor", F.coalesce(growth, F.lit(1.0))).where("lines > 0").select(
+        "store_key", (year * 10000 + F.col("month") * 100 + 1).cast("int").alias("date_key"),
+        scaled("sales", 2).alias("budget_sales"), scaled("units", 4).alias("budget_quantity"),
+        scaled("margin", 2).alias("budget_margin")))
     if only_missing:
         existing = budgets.select("store_key", _month_key().alias("month_key")).distinct()
         proposal = (proposal.withColumn("month_key", _month_key())
                     .join(existing, ["store_key", "month_key"], "left_anti").drop("month_key"))
-    first_key = budgets.agg(F.coalesce(F.max("budget_key"), F.lit(0))).scalar()
-    numbered = proposal.withColumn(
-        "budget_key", first_key + F.row_number().over(Window.orderBy("store_key", "date_key")))
-    stamp = F.lit(created_at).cast("timestamp_ntz") if created_at else F.lit(None).cast(
-        "timestamp_ntz")
+    numbered = assign_surrogate_keys(proposal, "budget_key", ["store_key", "date_key"],
+                                     start=budgets.agg(F.coalesce(F.max("budget_key"), F.lit(0))))
+    stamp = F.lit(created_at).cast("timestamp_ntz")
     return numbered.select(
         "budget_key", "date_key", F.lit(None).cast("bigint").alias("product_key"),
         F.lit(None).cast("int").alias("category_key"), "store_key", "budget_sales",

@@ -7,11 +7,15 @@ temporary views with :func:`register_business_views` for ad hoc SQL.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
 from tendero.functions.versions import versions
 from tendero.operators.calendar import calendar_lines
+from tendero.session import checkpoint_dir
 
 
 def _current_lines(facts: DataFrame, calendar: DataFrame, products: DataFrame,
@@ -54,6 +58,55 @@ def main_kpis(facts: DataFrame, calendar: DataFrame, products: DataFrame,
                     M.percent("margin", "sales").alias("margin_pct"), "margin"))
 
 
+#: The hierarchies of the sales cube, from the coarser level to the finer.
+CUBE = {"time": ("year", "month"), "place": ("region", "city"), "product": ("category", "subcategory")}
+CUBE_COLUMNS = [c for levels in CUBE.values() for c in levels]
+CUBE_KEYS = [*(f"{side}_level" for side in CUBE), *CUBE_COLUMNS]
+
+
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """Each row once for every combination of levels, with the columns below a level NULL."""
+    depths = [F.struct(*[F.lit(d).alias(side) for side, d in zip(CUBE, combination)])
+              for combination in product(range(3), repeat=len(CUBE))]
+    rows = rows.withColumn("_depth", F.explode(F.array(*depths)))
+    for side, levels in CUBE.items():
+        depth = F.col("_depth")[side]
+        names = F.array(F.lit("all"), *map(F.lit, levels))
+        rows = rows.withColumn(f"{side}_level", F.element_at(names, depth + 1))
+        rows = rows.withColumns({c: F.when(depth >= n, F.col(c)) for n, c in enumerate(levels, 1)})
+    return rows.drop("_depth")
+
+
+def _distinct_at_every_level(groups: DataFrame, column: str, name: str) -> DataFrame:
+    """Distinct non-NULL values per group, counted where all rows of a value already are."""
+    found = groups.where(F.col(column).isNotNull()).select(*CUBE_COLUMNS, column).distinct()
+    return (_at_every_level(found.repartition(column)).dropDuplicates([*CUBE_KEYS, column])
+            .groupBy(*CUBE_KEYS).agg(F.count("*").alias(name)))
+
+
+def sales_cube(facts: DataFrame, calendar: DataFrame, products: DataFrame,
+               stores: DataFrame) -> DataFrame:
+    """Sales of current products and stores at all 27 levels of time, place and product.
+
+    Sums are taken once at the finest level and added up from there. Distinct
+    tickets and customers cannot be added; each is dealt out by its id once and
+    counted at every level without another exchange of ids.
+    """
+    lines = _current_lines(facts, calendar, products, stores, list(CUBE["time"]),
+                           list(CUBE["product"]), list(CUBE["place"]), True)
+    checkpoint_dir(facts.sparkSession)
+    groups = lines.groupBy(*CUBE_COLUMNS, "ticket_id", "customer_key").agg(
+        M.total("quantity", "units"), M.total("total", "sales"), M.total("margin", "margin")).checkpoint()
+    sums = {"units": "decimal(28,4)", "sales": "decimal(28,2)", "margin": "decimal(28,2)"}
+    finest = groups.groupBy(*CUBE_COLUMNS).agg(*[M.total(c, c) for c in sums])
+    parts = (_at_every_level(finest)
+             .unionByName(_distinct_at_every_level(groups, "ticket_id", "tickets"), allowMissingColumns=True)
+             .unionByName(_distinct_at_every_level(groups, "customer_key", "customers"), allowMissingColumns=True))
+    return parts.groupBy(*CUBE_KEYS).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tickets", "customers")],
+        *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()])
+
+
 def register_business_views(facts: DataFrame, calendar: DataFrame, products: DataFrame,
                             stores: DataFrame) -> list[str]:
     """Expose both views to ``spark.sql`` as ``daily_consolidated`` and ``main_kpis``."""

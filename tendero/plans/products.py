@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tendero.functions import measures as M
 from tendero.functions.dates import key_of, month_start
 from tendero.functions.versions import versions
+from tendero.session import checkpoint_dir
 
 
 def sales_by_category(facts: DataFrame, products: DataFrame,
@@ -142,3 +143,33 @@ def product_price_history(products: DataFrame) -> DataFrame:
                         M.times_100_over(F.col("sale_price") - F.col("previous_price"),
                                          "previous_price"))
             .orderBy("sku", "valid_from", "product_key"))
+
+
+def products_bought_together(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """How often each pair of products shares a ticket, with confidence and lift.
+
+    A product counts once per ticket, under its product id whatever its version.
+    Tickets with the same products are counted before any pair is formed, so pairs
+    grow with the different baskets and never with the copies of a popular one.
+    """
+    members = (products.where((F.col("product_key") != -1) & F.col("product_id").isNotNull())
+               .select("product_key", "product_id").distinct())
+    checkpoint_dir(facts.sparkSession)
+    baskets = (facts.where(F.col("ticket_id").isNotNull()).select("ticket_id", "product_key")
+               .join(members, "product_key")
+               .groupBy("ticket_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
+               .groupBy("basket").agg(F.count("*").alias("tickets")).checkpoint())
+    singles = (baskets.select(F.explode("basket").alias("product"), "tickets")
+               .groupBy("product").agg(F.sum("tickets").alias("n")))
+    rest = F.expr("slice(basket, place + 2, size(basket))")
+    pairs = (baskets.select("basket", "tickets", F.posexplode("basket").alias("place", "product_a"))
+             .select("product_a", F.explode(rest).alias("product_b"), "tickets")
+             .groupBy("product_a", "product_b").agg(F.sum("tickets").alias("together")))
+    everything = baskets.agg(F.sum("tickets")).scalar()
+    chance = F.col("tickets_a").cast("double") * F.col("tickets_b")
+    return (pairs.join(singles.toDF("product_a", "tickets_a"), "product_a")
+            .join(singles.toDF("product_b", "tickets_b"), "product_b")
+            .select("product_a", "product_b", "together", "tickets_a", "tickets_b",
+                    M.ratio("together", "tickets_a").alias("confidence_ab"),
+                    M.ratio("together", "tickets_b").alias("confidence_ba"),
+                    M.ratio(F.col("together").cast("double") * everything, chance).alias("lift")))

@@ -91,6 +91,13 @@ EMPLOYEE_VERSIONS = (
     "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 )
 
+EMPLOYEE_FEED = (
+    "staging_id BIGINT, employee_id BIGINT, employee_number STRING, full_name STRING, "
+    "job_title STRING, department STRING, store_id BIGINT, hired_on DATE, "
+    "terminated_on DATE, status STRING, updated_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ, "
+    "processed BOOLEAN, batch_id STRING"
+)
+
 STOCK_SNAPSHOTS = (
     "inventory_key BIGINT, date_key INT, product_key BIGINT, store_key BIGINT, "
     "opening_stock INT, receipts INT, issues INT, sold INT, returns INT, "
@@ -123,15 +130,8 @@ TABLES: dict[str, str] = {
     "store_versions": STORE_VERSIONS,
     "store_feed": STORE_FEED,
     "employee_versions": EMPLOYEE_VERSIONS,
+    "employee_feed": EMPLOYEE_FEED,
     "stock_snapshots": STOCK_SNAPSHOTS,
     "budget_plans": BUDGET_PLANS,
     "run_events": RUN_EVENTS,
 }
-
-# Staged HR records for the employee merge; not part of the shipped table set.
-EMPLOYEE_FEED = (
-    "staging_id BIGINT, employee_id BIGINT, employee_number STRING, full_name STRING, "
-    "job_title STRING, department STRING, store_id BIGINT, hired_on DATE, "
-    "terminated_on DATE, status STRING, loaded_at TIMESTAMP_NTZ, processed BOOLEAN, "
-    "batch_id STRING"
-)

@@ -8,6 +8,7 @@ pushdown apply and nothing is inferred.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,21 @@ from pyspark.sql.types import StructType
 from tendero.schemas import TABLES
 
 
+@runtime_checkable
+class TableSource(Protocol):
+    """Something that serves tables by name, in place of a folder."""
+
+    def table(self, name: str) -> DataFrame: ...
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str | TableSource, name: str) -> DataFrame:
     """Scan one warehouse table with its fixed schema."""
+    if isinstance(root, TableSource):
+        return root.table(name)
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 

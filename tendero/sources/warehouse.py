@@ -24,12 +24,13 @@ import time
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tendero.operators.runlog import FAILED, STARTED, SUCCEEDED, event_rows, make_event
-from tendero.schemas import RUN_EVENTS
+from tendero.schemas import RUN_EVENTS, TABLES
+from tendero.sources.tables import read_table
 
 REGISTRY = "_snapshots"
 REGISTRY_SCHEMA = "table_name STRING, snapshot_id STRING, path STRING, written_at TIMESTAMP"
@@ -141,8 +142,11 @@ class Warehouse:
         columns = [c.split(" ")[0] for c in schema.split(", ")]
         return df.select(*columns)
 
-    def write_batch(self, df: DataFrame, table: str, batch_id: str) -> str:
-        """Write one batch's rows of a side table (quarantine, pins), replacing a retry."""
+    def write_batch(self, df: DataFrame, table: str, batch_id: str | Column) -> str:
+        """Write one batch's rows of a side table (quarantine, pins), replacing a retry.
+
+        A column as ``batch_id`` writes several batches at once.
+        """
         path = self.path(table)
         (df.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -156,18 +160,24 @@ class Warehouse:
         return self.spark.read.parquet(self.path(folder)).withColumn(
             "batch_id", F.lit(batch_id))
 
+    def batches(self, table: str) -> DataFrame:
+        """All batches of a side table; only an empty ``batch_id`` column if none was written."""
+        if not self._exists(table):
+            return self.spark.createDataFrame([], "batch_id STRING")
+        return self.spark.read.parquet(self.path(table)).withColumn("batch_id", F.col("batch_id").cast("string"))
+
     # ------------------------------------------------------------ staging feeds
 
-    def mark_consumed(self, feed: str, consumed: DataFrame, batch_id: str,
+    def mark_consumed(self, feed: str, consumed: DataFrame, batch_id: str | Column,
                       at: datetime | None = None) -> None:
         """Record the staging ids a batch consumed from ``feed``, and when; a retry replaces them.
 
         Only ids are written, one partition per batch, so flagging rows costs
         the size of the batch, never a rewrite of the whole feed.
         """
-        ids = consumed.select("staging_id").distinct()
-        self.write_batch(ids.withColumn("consumed_at", F.lit(at).cast("timestamp_ntz")),
-                         f"{feed}_consumed", batch_id)
+        ids = consumed.select("staging_id", F.lit(at).cast("timestamp_ntz").alias("consumed_at"),
+                              F.lit(batch_id).alias("batch_id"))
+        self.write_batch(ids, f"{feed}_consumed", F.col("batch_id"))
 
     def feed_state(self, feed: str, base: DataFrame) -> DataFrame:
         """``base`` with every staging id some batch consumed flagged processed.
@@ -202,19 +212,51 @@ class Warehouse:
             done = done & (F.col("process") == process)
         return not self.run_events().where(done).isEmpty()
 
-    def log(self, event: dict) -> None:
-        event_rows(self.spark, [event]).write.mode("append").parquet(self.path(RUN_LOG))
+    def log(self, *events: dict) -> None:
+        event_rows(self.spark, list(events)).write.mode("append").parquet(self.path(RUN_LOG))
 
-    def start_run(self, process: str, batch_id: str, at: datetime) -> "Run":
-        """Open a run of ``process`` with a start event and return its handle."""
+    def log_runs(self, process: str, status: str, runs: dict[str, int], error: str | None = None) -> None:
+        """Log one event for each of several runs, given as batch id and run id."""
+        first, user = time.time_ns() // 1000, self.spark.sparkContext.sparkUser()
+        if runs:
+            self.log(*[make_event(first + n, run, process, status, datetime.now(), batch, user, error)
+                       for n, (batch, run) in enumerate(runs.items())])
+
+    def next_run(self) -> int:
         if self._last_run is None:
             self._last_run = self.run_events().agg(F.max("run_id")).first()[0] or 0
         self._last_run += 1
-        run = Run(self, self._last_run, process, batch_id, self.spark.sparkContext.sparkUser())
+        return self._last_run
+
+    def start_run(self, process: str, batch_id: str, at: datetime) -> "Run":
+        """Open a run of ``process`` with a start event and return its handle."""
+        run = Run(self, self.next_run(), process, batch_id, self.spark.sparkContext.sparkUser())
         run.event(STARTED, at)
         return run
 
 
+class LoadedTables:
+    """The tables under ``root`` as the loads into ``warehouse`` have left them.
+
+    Pass it to any report in place of a folder: the sales fact has the loaded
+    lines too, dimensions are the merged ones, staging feeds show what was
+    consumed, and the run log is the warehouse's own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: str):
+        self.spark, self.root, self.warehouse = spark, root, Warehouse(spark, warehouse)
+
+    def table(self, name: str) -> DataFrame:
+        if name == RUN_LOG:
+            return self.warehouse.run_events()
+        given = read_table(self.spark, self.root, name)
+        if name == FACT_TABLE:
+            return given.unionByName(self.warehouse.loaded_facts(TABLES[name]))
+        if name.endswith("_feed"):
+            return self.warehouse.feed_state(name, given)
+        return self.warehouse.current(name, TABLES[name], given)
+
+
 class Run:
     """One logged run: a start event, then exactly one success or error event."""
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tendero.jobs import loads
 from tendero.operators import scd
-from tendero.operators.quality import scd_history_check
+from tendero.operators.quality import duplicate_ticket_lines, scd_history_check
+from tendero.operators.repair import repaired_facts
 from tendero.operators.sales import derive_sales_measures
 from tendero.schemas import PRODUCT_FEED, TABLES, TICKET_FACTS
 from tendero.sources.tables import read_table
@@ -152,6 +153,7 @@ def test_replay_matches_one_merge_per_batch(spark):
         (7, "HOG-3", "Tetera azul", 7.5, at(2024, 12, 4, 10), None),
         (8, "HOG-4", "Jarra", 0.0, at(2024, 12, 4, 11), "B3"),
         (9, "HOG-4", "Jarra", 3.0, at(2024, 12, 4, 12), "B3"),
+        (10, "HOG-4", "Jarra alta", 3.0, at(2024, 12, 4, 13), "B4"),
     ])
     dim = _dim_rows(spark)
     replayed = scd.replay_product_batches(dim, feed)
@@ -159,8 +161,7 @@ def test_replay_matches_one_merge_per_batch(spark):
     for batch in ("B1", "B2", "B3", "B4", None):
         part = feed.where(F.col("batch_id").eqNullSafe(F.lit(batch)))
         expected = scd.merge_products(expected, part).dim.checkpoint()
-    cols = ["product_key", "sku", "name", "sale_price", "list_margin_pct", "valid_from",
-            "valid_to", "is_current", "version"]
+    cols = list(loads.PRODUCT_COLUMNS)
     got = [tuple(r) for r in replayed.select(*cols).collect()]
     want = [tuple(r) for r in expected.select(*cols).collect()]
     assert diff_rows(got, want) == []
@@ -183,18 +184,19 @@ def test_employee_merge_versions_a_job_change(spark, small_root):
     current = dim.where(F.col("is_current") & (F.col("employee_id") > 0)).orderBy(
         "employee_id").first()
     top_id = dim.agg(F.max("employee_id")).first()[0]
+    at = datetime(2025, 1, 15, 12)
     # Staged HR records made up for the test: one promotion, one resend, one new hire.
     feed = spark.createDataFrame([
         (1, current["employee_id"], current["employee_number"], current["full_name"],
          "Jefe de tienda", current["department"], current["store_id"], current["hired_on"],
-         None, current["status"], None, False, "HR1"),
+         None, current["status"], at, None, False, "HR1"),
         (2, current["employee_id"], current["employee_number"], current["full_name"],
          "Jefe de tienda", current["department"], current["store_id"], current["hired_on"],
-         None, current["status"], None, False, "HR1"),
+         None, current["status"], at, None, False, "HR1"),
         (3, top_id + 1, "E-NEW", "Ana Pérez", "Cajera", "Ventas", current["store_id"],
-         date(2025, 1, 10), None, "Activo", None, False, "HR1"),
+         date(2025, 1, 10), None, "Activo", at, None, False, "HR1"),
     ], EMPLOYEE_FEED)
-    merged = scd.merge_employees(dim, feed, datetime(2025, 1, 15, 12)).dim
+    merged = scd.merge_employees(dim, feed).dim
     history = merged.where(F.col("employee_id") == current["employee_id"]).orderBy(
         "valid_from").collect()
     assert [r["is_current"] for r in history][-2:] == [False, True]
@@ -264,6 +266,41 @@ def test_nightly_report_counts_what_each_load_adds(spark, small_root, scratch_di
     assert all(r.added_lines == 0 and r.added_sales == 0 for r in again)
 
 
+def test_records_without_a_key_are_counted_rejected_and_consumed(spark, root, scratch_dir):
+    feed = read_table(spark, root, "customer_feed")
+    waiting = feed.where("NOT processed")
+    keyless = waiting.where("customer_id IS NULL").count()
+    steps = {r.step: r for r in loads.full_warehouse_load(spark, root, warehouse=scratch_dir).collect()}
+    assert keyless > 0 and steps["customers"].rows_processed == waiting.count()
+    wh = Warehouse(spark, scratch_dir)
+    rejected = wh.batches("customer_feed_quarantine").collect()
+    assert [r.reason for r in rejected] == ["missing_customer_id"] * keyless
+    assert wh.feed_state("customer_feed", feed).where("NOT processed").count() == 0
+
+
+def test_landings_go_on_after_a_stop(spark, small_root, scratch_dir, monkeypatch):
+    whole = loads.catch_up_sales_loads(spark, small_root).collect()
+    real = Warehouse.mark_consumed
+
+    def power_cut(*args):
+        raise RuntimeError("power cut")
+
+    monkeypatch.setattr(Warehouse, "mark_consumed", power_cut)
+    with pytest.raises(RuntimeError):
+        loads.catch_up_sales_loads(spark, small_root, warehouse=scratch_dir)
+    monkeypatch.setattr(Warehouse, "mark_consumed", real)
+    for _ in range(2):
+        again = loads.catch_up_sales_loads(spark, small_root, warehouse=scratch_dir)
+        assert diff_rows(again.collect(), whole) == []
+
+
+def test_repair_of_a_repaired_fact_changes_nothing(spark, small_root):
+    dims = loads.current_dimensions(spark, small_root)
+    once = loads.repair_sales_fact(spark, small_root)
+    assert duplicate_ticket_lines(once).count() == 0
+    assert diff_rows(repaired_facts(once, *dims).collect(), once.collect()) == []
+
+
 def test_consumed_lines_get_the_load_time(spark, small_root, scratch_dir):
     before = {r.staging_id: r for r in read_table(spark, small_root, "pos_feed").collect()}
     for _ in range(2):

@@ -7,11 +7,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tendero.functions.keys import assign_surrogate_keys
-from tendero.jobs import reports
-from tendero.operators.calendar import build_calendar
+from tendero.jobs import loads, reports
+from tendero.operators.calendar import build_calendar, session_calendar
+from tendero.plans.budget import budget_forecast
 from tendero.plans.sales import executive_summary
 from tendero.schemas import TICKET_FACTS
 from tendero.sources.tables import read_table
+from tendero.sources.warehouse import LoadedTables
 
 from .duck import diff_rows, duck_rows
 
@@ -95,6 +97,27 @@ def test_budget_forecast_scales_last_year_by_growth(spark, root):
     assert abs(float(rows[0]["budget_sales"]) - float(base * factor)) <= 0.01
 
 
+def test_budget_forecast_ignores_an_unfinished_year(spark, small_root, scratch_dir):
+    before = sorted(tuple(r) for r in reports.budget_forecast(spark, small_root).collect())
+    loads.incremental_sales_load(spark, small_root, warehouse=scratch_dir)
+    loaded = LoadedTables(spark, small_root, scratch_dir)
+    assert loaded.table("ticket_facts").where("date_key >= 20250101").count() > 0
+    assert before and all(row[1] // 10000 == 2025 for row in before)
+    facts = read_table(spark, small_root, "ticket_facts").unionByName(
+        loaded.warehouse.loaded_facts(TICKET_FACTS).where("date_key >= 20250101"))
+    after = budget_forecast(facts, loaded.table("budget_plans"), loaded.table("store_versions"),
+                            session_calendar(spark), 2025, reports.REPORT_AS_OF)
+    assert sorted(tuple(r) for r in after.collect()) == before
+
+
+def test_reports_include_what_a_warehouse_loaded(spark, small_root, scratch_dir):
+    loaded = loads.incremental_sales_load(spark, small_root, warehouse=scratch_dir)
+    added = loaded.where("date_key BETWEEN 20200101 AND 20301231").agg(F.sum("total")).first()[0]
+    total = lambda root: sum(r.sales for r in reports.sales_by_month(spark, root).collect())
+    assert total(LoadedTables(spark, small_root, scratch_dir)) == total(small_root) + added > added
+    assert reports.pending_backlog(spark, LoadedTables(spark, small_root, scratch_dir)).count() == 0
+
+
 def test_calendar_days_weeks_and_holidays(spark):
     days = {r["date"]: r for r in build_calendar(spark).collect()}
     assert len(days) == 4018
@@ -112,11 +135,9 @@ def test_surrogate_keys_are_dense_and_ordered_across_ranges(spark):
     keyed = assign_surrogate_keys(df, "key", ["code"], start=100, partitions=5).collect()
     pairs = sorted((r["code"], r["key"]) for r in keyed)
     assert [k for _, k in pairs] == list(range(101, 5101))
-    small = assign_surrogate_keys(df, "key", ["code"], start=100, rows_per_range=10_000)
-    assert sorted(r["key"] for r in small.collect()) == list(range(101, 5101))
-    split = assign_surrogate_keys(df, "key", ["code"], start=100, rows_per_range=700)
-    pairs = sorted((r["code"], r["key"]) for r in split.collect())
-    assert [k for _, k in pairs] == list(range(101, 5101))
+    adaptive = assign_surrogate_keys(df, "key", ["code"], start=spark.range(100, 101)).collect()
+    assert [k for _, k in sorted((r["code"], r["key"]) for r in adaptive)] == list(range(101, 5101))
+    assert assign_surrogate_keys(df.limit(0), "key", ["code"]).count() == 0
 
 
 def test_customer_rfm_measures_and_scores(spark, root):
