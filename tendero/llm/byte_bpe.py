@@ -34,6 +34,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 CACHED_MATCHES = 150_000
 _UNKNOWN = "⁇"
 _LATIN_END = 0x250
+Pass = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def byte_alphabet() -> str:
@@ -124,12 +125,8 @@ class Encoder:
         return rows
 
 
-def encode(documents: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "ids",
-           pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The rows with their texts' token ids in column ``ids`` (replaced if it exists).
-
-    NULL and empty texts give an empty list. Special tokens in a text are ordinary text.
-    """
+def _encoding(tokens: list[bytes], text: str, ids: str, pattern: str) -> Pass:
+    """A pass over Arrow batches that fills the ``ids`` column, a run of texts at a time."""
     model = sentencepiece_model(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,17 +140,11 @@ def encode(documents: DataFrame, tokens: list[bytes], text: str = "text", ids: s
                 flat = np.concatenate(rows)
                 yield part.set_column(part.schema.get_field_index(ids), ids, pa.ListArray.from_arrays(
                     pa.array(lengths), pa.array(flat)))
-
-    wide = documents.withColumn(ids, F.lit(None).cast("array<int>"))
-    return wide.mapInArrow(run, wide.schema)
+    return run
 
 
-def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids",
-           decoded: str = "decoded") -> DataFrame:
-    """The rows with the bytes of their token ids in column ``decoded`` (replaced if it exists).
-
-    A NULL list decodes to no bytes; NULL or unknown ids inside a list raise an error.
-    """
+def _decoding(tokens: list[bytes], ids: str, decoded: str) -> Pass:
+    """A pass over Arrow batches that fills the ``decoded`` column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [b"".join(map(tokens.__getitem__, row or ()))
@@ -161,16 +152,42 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids",
                                 if scalar.is_valid else () for scalar in batch.column(ids))]
             yield batch.set_column(batch.schema.get_field_index(decoded), decoded,
                                    pa.array(rows, pa.binary()))
+    return run
+
+
+def encode(documents: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "ids",
+           pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The rows with their texts' token ids in column ``ids`` (replaced if it exists).
+
+    NULL and empty texts give an empty list. Special tokens in a text are ordinary text.
+    """
+    wide = documents.withColumn(ids, F.lit(None).cast("array<int>"))
+    return wide.mapInArrow(_encoding(tokens, text, ids, pattern), wide.schema)
+
 
+def decode(encoded: DataFrame, tokens: list[bytes], ids: str = "ids",
+           decoded: str = "decoded") -> DataFrame:
+    """The rows with the bytes of their token ids in column ``decoded`` (replaced if it exists).
+
+    A NULL list decodes to no bytes; NULL or unknown ids inside a list raise an error.
+    """
     wide = encoded.withColumn(decoded, F.lit(None).cast("binary"))
-    return wide.mapInArrow(run, wide.schema)
+    return wide.mapInArrow(_decoding(tokens, ids, decoded), wide.schema)
+
+
+def encode_and_decode(documents: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "ids",
+                      decoded: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    to_ids, to_bytes = _encoding(tokens, text, ids, pattern), _decoding(tokens, ids, decoded)
+    wide = documents.withColumn(ids, F.lit(None).cast("array<int>")).withColumn(
+        decoded, F.lit(None).cast("binary"))
+    return wide.mapInArrow(lambda batches: to_bytes(to_ids(batches)), wide.schema)
 
 
 def encoding_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its token count, a digest of its ids and one of the decoded bytes."""
     tokens = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = encode(documents.select("doc_id", "text"), tokens).drop("text")
-    return decode(encoded, tokens).select(
+    return encode_and_decode(documents.select("doc_id", "text"), tokens).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -5,7 +5,8 @@ import random
 
 import tiktoken
 
-from tendero.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, decode, encode, encoding_report, read_ranks
+from tendero.llm.byte_bpe import (RANK_FILE, SPLIT_PATTERN, decode, encode, encode_and_decode, encoding_report,
+                                  read_ranks)
 
 
 def test_ids_equal_tiktoken_and_decode_back(spark):
@@ -23,4 +24,5 @@ def test_ids_equal_tiktoken_and_decode_back(spark):
     for row in result:
         assert row.ids == expected.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
+    assert sorted(encode_and_decode(rows, tokens).collect(), key=str) == sorted(result, key=str)
     assert encoding_report(rows.limit(0)).count() == 0
