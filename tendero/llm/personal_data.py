@@ -4,9 +4,10 @@ Patterns with checks (part sizes, Luhn sums, digit counts) find emails, IP
 addresses, payment cards and phone numbers. They miss mentions of the same thing
 written another way: a phone number without its country code, an email with
 "(at)". So lookalike strings of a document become the nodes of a random field.
-Neighbours in the text are linked in a chain, and mentions with the same
-characters, however far apart, share a skip link. Pattern matches keep their
-label; loopy message passing carries it to their lookalikes. The link weights are
+Neighbours in the text are linked in a chain. Lookalikes with the same characters,
+however many and far apart, are one node, with a skip link to each pattern match that
+has them too. Pattern matches keep their label; loopy message passing carries it to
+their lookalikes. The link weights are
 learned from a bounded sample of the documents.
 
 A document without pattern matches gains nothing from the field, and strings that
@@ -126,19 +127,29 @@ def _skips(signatures: list[str]) -> list[tuple[int, int]]:
     return links
 
 
-def field_labels(labels: np.ndarray, skips: list[tuple[int, int]], weights: Weights) -> np.ndarray:
+def field_labels(labels: np.ndarray, signatures: list[str], weights: Weights) -> np.ndarray:
     """Each mention's likeliest label after loopy message passing.
 
-    ``labels`` are those of pattern matches, which stay, and "none" for lookalikes.
+    ``labels`` are those of pattern matches, which stay, and "none" for lookalikes. Lookalikes
+    with one signature are one node: it leans to none once, and its neighbours in the text pull
+    by their share of its mentions. So neither their number nor their distance matters.
     """
     count = len(labels)
-    links = [*skips, *((i, i + 1) for i in range(count - 1))]
-    ends = np.array(links + [(b, a) for a, b in links]).reshape(-1, 2)
+    fixed = labels < len(KINDS)
+    shared: dict[str, int] = {}
+    nodes = np.array([place if known else shared.setdefault(signature, place)
+                      for place, (known, signature) in enumerate(zip(fixed.tolist(), signatures))])
+    skips = [(place, shared[signatures[place]]) for place in np.flatnonzero(fixed).tolist()
+             if signatures[place] in shared]
+    chain = np.stack([nodes[:-1], nodes[1:]], axis=1)
+    chain = chain[chain[:, 0] != chain[:, 1]]
+    links = np.concatenate([np.array(skips, np.int64).reshape(-1, 2), chain])
+    ends = np.concatenate([links, links[:, ::-1]])
     half = len(links)
-    strength = np.tile(np.repeat([weights.skip, weights.chain], [len(skips), half - len(skips)]), 2)
+    shares = np.bincount(nodes, minlength=count)[chain].max(axis=1, initial=1)
+    strength = np.tile(np.append(np.full(len(skips), weights.skip), weights.chain / shares), 2)
     own = np.zeros((count, _STATES))
     own[:, -1] = weights.none
-    fixed = labels < len(KINDS)
     own[fixed] = np.where(np.arange(_STATES) == labels[fixed, None], 0, -50)
     messages = np.zeros((2 * half, _STATES))
     for _ in range(_ROUNDS):
@@ -154,7 +165,7 @@ def field_labels(labels: np.ndarray, skips: list[tuple[int, int]], weights: Weig
             break
     belief = own.copy()
     np.add.at(belief, ends[:, 1], messages)
-    return belief.argmax(axis=1)
+    return belief.argmax(axis=1)[nodes]
 
 
 def find_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
@@ -163,14 +174,14 @@ def find_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
     if not spans:
         return [], []
     mentions, signatures = _mentions(text, spans)
-    skips = _skips(signatures)
     labels = np.array([m.kind for m in mentions])
-    if not any(labels[a] != labels[b] for a, b in skips):
+    known = {signature for m, signature in zip(mentions, signatures) if m.kind < len(KINDS)}
+    alike = [m.kind == len(KINDS) and signature in known for m, signature in zip(mentions, signatures)]
+    if not any(alike):
         return spans, []
-    found = field_labels(labels, skips, weights)
-    linked = {place for link in skips for place in link}
-    return spans, [Span(m.start, int(kind), m.end) for place, (m, kind) in enumerate(zip(mentions, found))
-                   if m.kind == len(KINDS) and kind < len(KINDS) and place in linked]
+    found = field_labels(labels, signatures, weights)
+    return spans, [Span(m.start, int(kind), m.end) for m, kind, like in zip(mentions, found, alike)
+                   if like and kind < len(KINDS)]
 
 
 def learn(texts: list[str | None]) -> Weights:

@@ -45,6 +45,15 @@ def test_labels_reach_distant_mentions_only():
     assert find_spans("number 123456789012 and 123456789012", Weights()) == ([], [])
 
 
+def test_every_repeat_of_a_number_is_found():
+    bare = "then 1 040 555-0631; and 10.0.0.7 or "
+    text = "call +1 (040) 555-0631 now. " + bare * 50
+    for weights in (Weights(), Weights(skip=8.0), Weights(chain=0.5)):
+        spans, added = find_spans(text, weights)
+        assert len(spans) == 51
+        assert [(text[s.start:s.end], s.kind) for s in added] == [("1 040 555-0631", 3)] * 50
+
+
 def test_report_and_masking(spark):
     rows = [(1, "mail a.b@c.de or a.b (at) c.de", "x"), (2, None, None), (3, "", None), (3, "", None),
             (4, "+1 (040) 555-0631 " * 3000, None)]
