@@ -17,8 +17,10 @@ resemble no other mention stay unlabelled.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +35,14 @@ _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOOKALIKE = re.compile(r"[0-9](?:[ ().,/-]{0,2}[0-9]){8,}"
+_LOOKALIKE = re.compile(r"(?P<number>[0-9](?:[ ().,/-]{0,2}[0-9]){8,})"
                         r"|[A-Za-z0-9._%+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LONGEST_LOCAL = 1 << 10
 _SIGNS = re.compile(r"[^0-9]")
-_MOST_DIGITS = 19  # longer strings are several numbers
+_DIGITS = re.compile(r"[0-9]+")
+_STOP = re.compile(r",|\. ")
+_MOST_DIGITS = 19  # no number has more
+_PREFIX = 3  # digits that another spelling adds, as in 0049 (0)40 for +49 40
 _TAIL = 9  # last digits that make two numbers the same mention
 _STATES = len(KINDS) + 1  # the last one: no personal data
 _ROUNDS = 20
@@ -95,25 +100,68 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _signature(said: str) -> str:
+    said = said.lower()
+    if any(c.isalpha() for c in said):
+        return re.sub(r" ?[(\[]at[)\]] ?", "@", said)
+    return _SIGNS.sub("", said)[-_TAIL:]
+
+
+def _numbers(text: str, start: int, end: int, known: dict[str, int]) -> Iterator[Span]:
+    """The numbers in a stretch of digits and separators, from its end backwards.
+
+    Separators alone do not tell where one number ends and the next begins, so the last digits
+    of ``known`` numbers do, with how many digits those have. Digits before them belong to the
+    same number if it can be that long with its prefixes written out, and no comma or full stop
+    and space parts them. Without any known number, the stretch is one if it is short enough.
+    """
+    groups = [m.span() for m in _DIGITS.finditer(text, start, end)]
+    digits = "".join([text[a:b] for a, b in groups])
+    ends = [*accumulate(b - a for a, b in groups)]
+    at = [place for place, past in enumerate(ends) if digits[max(0, past - _TAIL):past] in known]
+    if not at and len(digits) <= _MOST_DIGITS:
+        yield Span(start, len(KINDS), end)
+    past = len(digits)
+    while at:
+        last = at.pop()
+        if ends[last] > past:
+            continue
+        first = bisect_right(ends, ends[last] - _TAIL)
+        past = ends[first - 1] if first else 0
+        if ends[last] - past > _MOST_DIGITS:
+            past = ends[last - 1] if last else 0
+            continue
+        while at and ends[at[-1]] > past:
+            at.pop()
+        low = at[-1] + 1 if at else 0
+        for place in range(first, low, -1):
+            if _STOP.search(text, groups[place - 1][1], groups[place][0]):
+                low = place
+                break
+        before = ends[low - 1] if low else 0
+        most = min(_MOST_DIGITS, known[digits[ends[last] - _TAIL:ends[last]]] + _PREFIX)
+        if ends[last] - before <= most:
+            first, past = low, before
+        yield Span(groups[first][0], len(KINDS), groups[last][1])
+
+
 def _mentions(text: str, spans: list[Span]) -> tuple[list[Span], list[str]]:
-    """Pattern matches and the lookalikes outside them, in text order, each with its signature."""
-    taken, free = iter(spans), []
-    ahead, reached = next(taken, None), 0
-    for match in _LOOKALIKE.finditer(text):
-        while ahead and ahead.start < match.end():
-            reached = max(reached, ahead.end)
-            ahead = next(taken, None)
-        if match.start() >= reached and len(_SIGNS.sub("", match[0])) <= _MOST_DIGITS:
-            free.append(Span(match.start(), len(KINDS), match.end()))
+    """Pattern matches and the lookalikes between them, in text order, each with its signature."""
+    known: dict[str, int] = {}
+    for start, _, end in spans:
+        signature = _signature(text[start:end])
+        known[signature] = max(known.get(signature, 0), len(_SIGNS.sub("", text[start:end])))
+    free, reached = [], 0
+    for start, end in [*((s.start, s.end) for s in spans), (len(text), len(text))]:
+        if start > reached:
+            for match in _LOOKALIKE.finditer(text, reached, start):
+                if match["number"]:
+                    free += _numbers(text, *match.span(), known)
+                else:
+                    free.append(Span(match.start(), len(KINDS), match.end()))
+        reached = max(reached, end)
     found = sorted([*spans, *free])
-    signatures = []
-    for start, _, end in found:
-        said = text[start:end].lower()
-        if any(c.isalpha() for c in said):
-            signatures.append(re.sub(r" ?[(\[]at[)\]] ?", "@", said))
-        else:
-            signatures.append(_SIGNS.sub("", said)[-_TAIL:])
-    return found, signatures
+    return found, [_signature(text[start:end]) for start, _, end in found]
 
 
 def _skips(signatures: list[str]) -> list[tuple[int, int]]:

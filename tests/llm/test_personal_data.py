@@ -54,6 +54,25 @@ def test_every_repeat_of_a_number_is_found():
         assert [(text[s.start:s.end], s.kind) for s in added] == [("1 040 555-0631", 3)] * 50
 
 
+def test_numbers_in_lists_are_told_apart():
+    full = "call +49 40 555-0631 or +49 (40) 555-0632; card 4111 1111 1111 1111. "
+    for listed, wanted in {
+        "040 555-0631, 040 555-0632": ["040 555-0631", "040 555-0632"],
+        "405550631, 405550632": ["405550631", "405550632"],
+        "040/5550631/040/5550632": ["040/5550631", "040/5550632"],
+        "040 555 0631 040 555 0632 040 555 0633": ["040 555 0631", "040 555 0632"],
+        "040 555 0633, 0049 (0)40 555 0632, 12": ["0049 (0)40 555 0632"],
+        "12, 040 555 0631": ["040 555 0631"],
+        "040 555-0631 10.0.0.7": ["040 555-0631"],
+        "10.0.0.7, 040 555-0631": ["040 555-0631"],
+        "4111/1111/1111/1111, 040 5550631": ["4111/1111/1111/1111", "040 5550631"],
+        "99999999999999405550631": [],
+        "040 555 0633, 040 555 0634": [],
+    }.items():
+        text = full + "word " * 9 + listed
+        assert [text[s.start:s.end] for s in find_spans(text, Weights())[1]] == wanted, listed
+
+
 def test_report_and_masking(spark):
     rows = [(1, "mail a.b@c.de or a.b (at) c.de", "x"), (2, None, None), (3, "", None), (3, "", None),
             (4, "+1 (040) 555-0631 " * 3000, None)]
