@@ -13,7 +13,8 @@ everything its windows cover.
 2. Where a key has different covers, only some windows may agree. Those few anchors
    fetch their units from the documents.
 3. Their windows are sorted as strings, one key range at a time, and equal ones are
-   told apart by order.
+   told apart by order. A line that stands in very many surroundings has more windows
+   than one task should sort: those are dealt by a hash of their own content instead.
 4. The documents drop the units that repeated windows cover.
 
 Each batch settles its own copies before anything is sent, so however often a
@@ -175,14 +176,33 @@ def _batch(columns: dict[str, list], kinds: dict[str, pa.DataType]) -> pa.Record
 
 SENT = {"target": pa.int32(), "home": pa.int32(), "page": pa.binary()}
 SENT_DDL = "target INT, home INT, page BINARY"
-FOUND = {"home": pa.int32(), "settled": pa.bool_(), "page": pa.binary()}
-FOUND_DDL = "home INT, settled BOOLEAN, page BINARY"
+FOUND = {"home": pa.int32(), "settled": pa.bool_(), "crowded": pa.bool_(), "page": pa.binary()}
+FOUND_DDL = "home INT, settled BOOLEAN, crowded BOOLEAN, page BINARY"
+#: Pages of settled places have a home, those of anchors with their units a count, those of windows neither.
+OPENED = {"target": pa.int32(), "home": pa.int32(), "count": pa.int32(), "page": pa.binary()}
+OPENED_DDL = "target INT, home INT, count INT, page BINARY"
 
 
 def _as_places(rows: np.ndarray) -> np.ndarray:
     return rows[list(PLACE.names)].astype(PLACE)
 
 
+def _found(rows: np.ndarray, homes: int, settled: bool = True, crowded: bool = False) -> pa.RecordBatch:
+    """The rows packed by the group of documents they belong to."""
+    columns = {name: [] for name in FOUND}
+    for home, page in _pages(rows, _home(rows["doc"], homes)):
+        for name, value in zip(FOUND, (home, settled, crowded, pack(page))):
+            columns[name].append(value)
+    return _batch(columns, FOUND)
+
+
+def _passed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The pages that were settled before they were sent."""
+    passed = batch.filter(batch.column("home").is_valid())
+    return pa.record_batch([passed.column("home"), pa.array([True] * len(passed), pa.bool_()),
+                            pa.array([False] * len(passed), pa.bool_()), passed.column("page")], names=list(FOUND))
+
+
 def _send_anchors(layout: Layout, tasks: int, homes: int) -> Callable:
     """Anchors of each batch, packed by owner; those settled within the batch, by document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,25 +241,22 @@ def _compare_covers(layout: Layout, homes: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.zeros(0, SENT_ANCHOR)]
         for batch in batches:
-            home = batch.column("home")
-            passed = batch.filter(home.is_valid())
-            yield pa.record_batch([passed.column("home"), pa.array([True] * len(passed), pa.bool_()),
-                                   passed.column("page")], names=list(FOUND))
-            parts += [unpack(page, SENT_ANCHOR)[0] for page in batch.filter(home.is_null()).column("page").to_pylist()]
+            yield _passed(batch)
+            sent = batch.filter(batch.column("home").is_null())
+            parts += [unpack(page, SENT_ANCHOR)[0] for page in sent.column("page").to_pylist()]
         rows, group = _sort_anchors(np.concatenate(parts))
         if not len(rows):
             return
         later = _later(rows, group, layout.same_document)
         cuts = np.flatnonzero(np.append(True, rows["key"][1:] != rows["key"][:-1]))
         differs = group[np.append(cuts[1:], len(rows)) - 1] > group[cuts]
-        contested = np.repeat(differs, np.diff(np.append(cuts, len(rows)))) & ~later
-        for settled, chosen in ((True, _as_places(rows[later])), (False, rows[contested])):
-            columns = {"home": [], "settled": [], "page": []}
-            for home, page in _pages(chosen, _home(chosen["doc"], homes)):
-                columns["home"].append(home)
-                columns["settled"].append(settled)
-                columns["page"].append(pack(page))
-            yield _batch(columns, FOUND)
+        sizes = np.diff(np.append(cuts, len(rows)))
+        contested = np.repeat(differs, sizes) & ~later
+        windows = np.add.reduceat(np.where(contested, rows["count"], 0), cuts, dtype=np.int64)
+        crowded = np.repeat(windows > SORTED_AT_ONCE, sizes)
+        yield _found(_as_places(rows[later]), homes)
+        yield _found(rows[contested & ~crowded], homes, settled=False)
+        yield _found(rows[contested & crowded], homes, settled=False, crowded=True)
     return run
 
 
@@ -259,23 +276,58 @@ def _row_finder(ids: np.ndarray, tags: np.ndarray) -> Callable[[np.ndarray], np.
     return find
 
 
+def _windows(layout: Layout, rows: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """Each window of the anchors as a row of its own, its content's hash as cover."""
+    sizes, counts = _covered(rows, layout.window), rows["count"].astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    at = _ranges(starts, counts)
+    windows = np.repeat(rows, counts)
+    windows["cover"] = SpanHashes(layout.values(covered)).of(at, at + layout.window)
+    windows["start"] += (at - np.repeat(starts, counts)).astype(np.uint32)
+    windows["count"] = 1
+    return windows
+
+
 def _fetch_units(layout: Layout, tasks: int) -> Callable:
-    """The units that open anchors cover, packed by the anchors' owner."""
+    """The units that open anchors cover, packed by the anchors' owner.
+
+    Of crowded keys, the windows go to the owners of their content, but for those that stand
+    earlier in the same group of documents: they are settled here.
+    """
     def run(documents: pa.Table, found: pa.Table) -> pa.Table:
-        columns = {"target": [], "home": [], "page": []}
+        columns = {name: [] for name in OPENED}
+
+        def send(*values: object) -> None:
+            for name, value in zip(OPENED, values):
+                columns[name].append(value)
+
         if found.num_rows:
-            rows = np.concatenate([unpack(page, SENT_ANCHOR)[0] for page in found.column("page").to_pylist()])
+            parts = [unpack(page, SENT_ANCHOR)[0] for page in found.column("page").to_pylist()]
+            rows = np.concatenate(parts)
+            crowded = np.repeat(found.column("crowded").to_numpy(), [len(part) for part in parts])
             texts = _one_array(documents.column("text"))
             find = _row_finder(*_identities(documents))
             taken = np.unique(find(rows))
             units, firsts = layout.units(texts.take(pa.array(taken)))
-            for target, chosen in _pages(rows, rows["key"].astype(np.int64) % tasks):
+
+            def covered(chosen: np.ndarray) -> np.ndarray:
                 starts = firsts[np.searchsorted(taken, find(chosen))] + chosen["start"]
-                covered = units[_ranges(starts, _covered(chosen, layout.window))]
-                columns["target"].append(target)
-                columns["home"].append(len(chosen))
-                columns["page"].append(pack(chosen, covered))
-        return pa.Table.from_batches([_batch(columns, SENT)])
+                return units[_ranges(starts, _covered(chosen, layout.window))]
+
+            few, many = rows[~crowded], rows[crowded]
+            for target, chosen in _pages(few, few["key"].astype(np.int64) % tasks):
+                send(target, None, len(chosen), pack(chosen, covered(chosen)))
+            home = found.column("home")[0].as_py()
+            shares = np.cumsum(many["count"], dtype=np.int64) // SORTED_AT_ONCE
+            for chosen in np.split(many, np.flatnonzero(np.diff(shares)) + 1) if len(many) else []:
+                windows, group = _sort_anchors(_windows(layout, chosen, covered(chosen)))
+                later = _later(windows, group, layout.same_document)
+                for _, page in _pages(_as_places(windows[later]), np.zeros(later.sum(), np.int64)):
+                    send(home % tasks, home, None, pack(page))
+                sent = windows[~later]
+                for target, page in _pages(sent, (sent["cover"] % np.uint64(tasks)).astype(np.int64)):
+                    send(target, None, None, pack(page))
+        return pa.Table.from_batches([_batch(columns, OPENED)])
     return run
 
 
@@ -289,7 +341,10 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _compare_windows(layout: Layout, homes: int, kind: np.dtype) -> Callable:
-    """Sorts the windows of open anchors, a range of keys at a time, and settles repeated ones."""
+    """Sorts the windows of open anchors, a range of keys at a time, and settles repeated ones.
+
+    Windows that come by themselves are compared by key and content hash.
+    """
     def settle(rows: np.ndarray, units: np.ndarray, starts: np.ndarray) -> np.ndarray:
         counts = rows["count"].astype(np.int64)
         at = _ranges(starts, counts)
@@ -304,12 +359,21 @@ def _compare_windows(layout: Layout, homes: int, kind: np.dtype) -> Callable:
         return places[_later(places, text[order], layout.same_document)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, units = [np.zeros(0, SENT_ANCHOR)], [np.zeros(0, kind)]
+        rows, units, alone = [np.zeros(0, SENT_ANCHOR)], [np.zeros(0, kind)], []
         for batch in batches:
-            for count, page in zip(batch.column("home").to_pylist(), batch.column("page").to_pylist()):
+            yield _passed(batch)
+            sent = batch.filter(batch.column("home").is_null())
+            for count, page in zip(sent.column("count").to_pylist(), sent.column("page").to_pylist()):
                 anchors, covered = unpack(page, SENT_ANCHOR, count)
-                rows.append(anchors)
-                units.append(np.frombuffer(covered, kind))
+                if count is None:
+                    alone.append(anchors)
+                else:
+                    rows.append(anchors)
+                    units.append(np.frombuffer(covered, kind))
+        if alone:
+            windows, group = _sort_anchors(np.concatenate(alone))
+            yield _found(_as_places(windows[_later(windows, group, layout.same_document)]), homes)
+            del alone, windows, group
         rows, units = np.concatenate(rows), np.concatenate(units)
         sizes = _covered(rows, layout.window)
         starts = np.cumsum(sizes) - sizes
@@ -322,13 +386,7 @@ def _compare_windows(layout: Layout, homes: int, kind: np.dtype) -> Callable:
             before = windows[first - 1] if first else 0
             fits = ends[(ends > first) & (windows[ends - 1] <= before + SORTED_AT_ONCE)]
             last = fits[-1] if len(fits) else ends[ends > first][0]
-            done = settle(rows[first:last], units, starts[first:last])
-            columns = {"home": [], "settled": [], "page": []}
-            for home, page in _pages(done, _home(done["doc"], homes)):
-                columns["home"].append(home)
-                columns["settled"].append(True)
-                columns["page"].append(pack(page))
-            yield _batch(columns, FOUND)
+            yield _found(settle(rows[first:last], units, starts[first:last]), homes)
             first = last
     return run
 
@@ -387,7 +445,7 @@ def without_repeats(documents: DataFrame, layout: Layout, kind: np.dtype) -> Dat
     at_home = documents.withColumn(
         "home", F.pmod(F.coalesce("doc_id", F.lit(int(NO_ID))), F.lit(homes)).cast("int")).groupBy("home")
     opened = at_home.cogroup(found.where("NOT settled").groupBy("home")).applyInArrow(
-        _fetch_units(layout, tasks), SENT_DDL)
+        _fetch_units(layout, tasks), OPENED_DDL)
     settled = opened.repartitionById(tasks, "target").mapInArrow(_compare_windows(layout, homes, kind), FOUND_DDL)
     return at_home.cogroup(found.where("settled").union(settled).groupBy("home")).applyInArrow(
         _remove(layout), KEPT_DDL)

@@ -1,9 +1,14 @@
 """Repeated passages and byte strings against looking at every window."""
 
 import random
+from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tendero.llm import repeats
 from tendero.llm.passage_dedup import passage_report, without_repeated_passages
-from tendero.llm.suffix_dedup import string_report, without_repeated_strings
+from tendero.llm.suffix_dedup import ByteStrings, string_report, without_repeated_strings
 
 
 def expected(rows, split, window, same_document):
@@ -64,6 +69,28 @@ def test_strings_equal_a_full_comparison(spark):
     check(spark, without_repeated_strings, lambda t: (t or "").encode(), 50, False, bytes)
 
 
+def test_crowded_keys_equal_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", 30)
+    test_passages_equal_a_full_comparison(spark)
+    test_strings_equal_a_full_comparison(spark)
+
+
+def test_windows_of_a_common_line_are_spread(monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_AT_ONCE", 1000)
+    rng, layout, tasks = random.Random(3), ByteStrings(), 16
+    say = lambda: "".join(rng.choices("abcdefghijklmnop", k=60))
+    line = say()[:40]
+    docs = pa.table({"doc_id": range(2000), "text": [say() + line + say() for _ in range(2000)]})
+    sent = pa.Table.from_batches(repeats._send_anchors(layout, tasks, 1)(docs.to_batches()))
+    found = pa.Table.from_batches([batch for target in range(tasks) for batch in repeats._compare_covers(layout, 1)(
+        sent.filter(pc.equal(sent["target"], target)).to_batches())])
+    opened = repeats._fetch_units(layout, tasks)(docs, found.filter(pc.invert(found["settled"])))
+    size = Counter()
+    for row in opened.to_pylist():
+        size[row["target"]] += int.from_bytes(row["page"][:8], "little")
+    assert len(size) == tasks and max(size.values()) < 2 * sum(size.values()) / tasks
+
+
 def test_odd_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, home int")
     assert passage_report(none).count() == string_report(none).count() == 0
