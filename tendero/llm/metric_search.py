@@ -56,6 +56,7 @@ class Tree:
     points: np.ndarray
     length: float
     root: Node
+    repeated: bool  # some id has several vectors
 
 
 def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -98,11 +99,14 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
             parent = _distances(points[rows], points[rows[0]])
             above.append((rows[0], (parent + radii).max(), Node(rows, radii, parent, [n for _, _, n in entries])))
         level = above
-    return Tree(ids, vectors, points, length, level[0][2])
+    return Tree(ids, vectors, points, length, level[0][2], bool((ids[1:] == ids[:-1]).any()))
 
 
 def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best ``(score, id)`` but the query's own row; equal scores by smaller id."""
+    """The ``k`` best ``(score, id)`` but the query's own id; equal scores by smaller id.
+
+    An id with several vectors counts once, with its best score.
+    """
     point = np.append(query.astype(np.float64), 0.0)
     own = (point ** 2).sum()
     slack = MARGIN * (1 + np.sqrt(own + tree.length))
@@ -122,9 +126,13 @@ def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> list[
             scores = tree.points[rows] @ point if exact else tree.vectors[rows] @ query
             if len(best) == k:
                 rows, scores = rows[scores >= -best[-1][0]], scores[scores >= -best[-1][0]]
-            top = np.lexsort((tree.ids[rows], -scores))[:k + 1]
-            best = heapq.nsmallest(k, best + [(-int(scores[t]), int(tree.ids[rows[t]])) for t in top
-                                              if tree.ids[rows[t]] != query_id])
+            top = np.lexsort((tree.ids[rows], -scores))
+            if tree.repeated:
+                top = top[np.sort(np.unique(tree.ids[rows[top]], return_index=True)[1])]
+            best += [(-int(scores[t]), int(tree.ids[rows[t]])) for t in top[:k + 1] if tree.ids[rows[t]] != query_id]
+            if tree.repeated:
+                best = [(score, i) for i, score in dict((i, score) for score, i in sorted(best, reverse=True)).items()]
+            best = heapq.nsmallest(k, best)
             if len(best) == k:
                 reach = np.sqrt(max(0.0, own + tree.length + 2 * best[-1][0])) + slack
             continue
@@ -169,9 +177,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Ties go to the smaller id. Only vectors as long as the query are compared. Scores must fit
-    64 bits.
+    64 bits. Every id counts once, as query and as partner: where rows repeat an id, with the same
+    vector or others, the best score between any two of their vectors is the pair's.
     """
     spark = vectors.sparkSession
+    queries = queries.select("vec_id", "vector").distinct()
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
     index = build_index(vectors)
     if blocks > 1:
@@ -180,7 +190,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     found = None
     for number in range(blocks):
         chosen = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
-        asked = [(r.vec_id, np.array(r.vector, np.int64)) for r in chosen.select("vec_id", "vector").collect()]
+        asked = [(r.vec_id, np.array(r.vector, np.int64)) for r in chosen.collect()]
 
         def run(batches: Iterator[pa.RecordBatch], asked: list = asked) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -194,6 +204,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
         part = index.mapInArrow(run, _FOUND)
         found = part if found is None else found.union(part)
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -4,7 +4,7 @@ import math
 import random
 
 from tendero.llm import metric_search
-from tendero.llm.metric_search import nearest_embeddings
+from tendero.llm.metric_search import nearest, nearest_embeddings
 
 
 def expected(rows, every, k):
@@ -33,3 +33,21 @@ def test_equals_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(metric_search, "SHARD_VECTORS", 500)
     assert sorted(map(tuple, nearest_embeddings(table, 10, 5).collect())) == got
     assert nearest_embeddings(table.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(spark, monkeypatch):
+    rng = random.Random(12)
+    rows = [(i, [rng.randint(-9, 9) for _ in range(4)]) for i in range(300)]
+    rows += rows[:40] * 3 + [(i, [rng.randint(-9, 9) for _ in range(4)]) for i in range(20, 60)]
+    best = {}
+    for query, vector in rows:
+        for i, other in rows:
+            if query % 10 == 0 and i != query:
+                score = sum(a * b for a, b in zip(vector, other))
+                best.setdefault(query, {})[i] = max(score, best.get(query, {}).get(i, score))
+    wanted = [(query, rank + 1, i, -score) for query, scores in sorted(best.items())
+              for rank, (score, i) in enumerate(sorted((-s, i) for i, s in scores.items())[:5])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    for size in (metric_search.SHARD_VECTORS, 30):
+        monkeypatch.setattr(metric_search, "SHARD_VECTORS", size)
+        assert sorted(map(tuple, nearest(table, table.where("vec_id % 10 = 0"), 5).collect())) == wanted
