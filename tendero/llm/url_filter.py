@@ -57,17 +57,39 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
+
+
+def full_address(target: Column, page: Column) -> Column:
+    """The URL that a link on ``page`` leads to."""
+    path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(page), r"(?s)^/(.*/)", 1))
+    site = F.concat(F.lit("http://"), host_of(page))
+    return F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(
+        target.startswith("//"), F.concat(F.lit("http:"), target)).when(
+        target.startswith("#"), page).when(
+        path == "", F.concat(site, path_of(page), rest)).when(
+        path.startswith("/"), F.concat(site, _without_dots(path), rest)).otherwise(
+        F.concat(site, _without_dots(F.concat(folder, path)), rest))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of addresses: a page's own and where its markup redirects or points to.
 
-    Links that start with ``/`` are taken from the page's host; other relative ones are ignored.
+    Relative links are taken from the page's own address.
     """
     own = F.col("url")
     targets = [F.when(F.col("html").rlike(f"(?i){word}"), F.regexp_extract("html", pattern, 1))
                for word, pattern in (("canonical", CANONICAL), ("http-equiv", REFRESH))]
     links = pages.select("url", F.explode(F.array(*targets)).alias("target")).where("target <> ''")
-    full = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), host_of(own), "target")).otherwise(F.col("target"))
+    full = full_address(F.col("target"), own)
     return links.select(address(own).alias("a"), address(full).alias("b")).where("a <> b")
 
 

@@ -3,7 +3,7 @@
 import random
 
 from tendero.llm.components import connected
-from tendero.llm.url_filter import Rule, judge_pages
+from tendero.llm.url_filter import Rule, full_address, judge_pages
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x/"), Rule("block", "com", "/ads"),
          Rule("allow", "ok.com", "/ads/fine")]
@@ -33,6 +33,19 @@ def test_rules_and_aliases(spark):
     assert rows.count() == len(pages)
 
 
+def test_relative_links(spark):
+    page = "https://A.org/x/y/old.html?q#top"
+    wanted = {"new.html": "/x/y/new.html", "?id=5": "/x/y/old.html?id=5", "../z?u=http://b.org": "/x/z?u=http://b.org",
+              "./": "/x/y/", "..": "/x/", "../../../../w": "/w", "/a/./b": "/a/b", "/c": "/c"}
+    links = spark.createDataFrame([(link, page) for link in wanted], "link string, page string")
+    found = {r.link: r.full for r in links.select("link", full_address(links.link, links.page).alias("full")).collect()}
+    assert found == {link: "http://a.org" + path for link, path in wanted.items()}
+    pages = [(1, "http://m.net/d/1", '<link rel="canonical" href="2.html">'), (2, "http://m.net/d/2.html", None)]
+    rows = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                       [Rule("block", "m.net", "/d/2")])
+    assert {r.page_id: r.verdict for r in rows.collect()} == {1: "block", 2: "block"}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     rng = random.Random(8)
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200)]
