@@ -19,6 +19,13 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
+def day_of(date_key_col: str | Column) -> Column:
+    """The day that a date key names, NULL if it names none."""
+    key = F.col(date_key_col) if isinstance(date_key_col, str) else date_key_col
+    text = F.lpad(key.cast("string"), 8, "0")
+    return F.when(key.between(10101, 99991231), F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date"))
+
+
 def month_key(date_key_col: Column) -> Column:
     """yyyyMM of a date key."""
     return F.floor(date_key_col / F.lit(100)).cast("int")

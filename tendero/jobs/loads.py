@@ -8,6 +8,7 @@ what was stored and the plan's lineage stops at the files.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -18,20 +19,20 @@ from pyspark.sql import functions as F
 from tendero.operators import repair, scd
 from tendero.operators import sales as intake
 from tendero.operators.calendar import session_calendar
-from tendero.operators.runlog import FAILED, STARTED, SUCCEEDED
+from tendero.operators.runlog import SUCCEEDED
 from tendero.operators.runlog import etl_run_durations as fold_durations
 from tendero.operators.runlog import run_log_fold as fold_runs
-from tendero.plans.sales import sales_with_additions
-from tendero.schemas import TABLES, TICKET_FACTS
+from tendero.plans.sales import repair_summary, sales_with_additions
+from tendero.schemas import POS_FEED, TABLES
 from tendero.session import new_run_dir
-from tendero.sources.tables import read_table
-from tendero.sources.warehouse import QUARANTINE, Run, Warehouse
+from tendero.sources.tables import lookup_table, read_table
+from tendero.sources.warehouse import FACT_TABLE, PINS, QUARANTINE, Run, Warehouse
 
 # Business time of the shipped warehouse snapshot's pending load: noon on the
 # last day of pending till lines.
 LOAD_AS_OF = datetime(2025, 1, 15, 12, 0, 0)
 FIRST_LOAD_DAY = date(2021, 6, 1)
-REPAIRED = "ticket_facts_repaired"
+LANDED = "pos_staging"
 
 PRODUCT_COLUMNS = ("product_key", "product_id", "sku", "name", "category", "subcategory",
                    "brand", "sale_price", "cost_price", "list_margin_pct", "status",
@@ -265,12 +266,17 @@ def stage_raw_sales(spark: SparkSession, root: str, warehouse: str | None = None
     wh = _warehouse(spark, warehouse, "stage_raw_sales")
     batch = batch_id or f"STG_{as_of:%Y%m%d_%H}"
     staged = intake.stage_raw_sales(read_table(spark, root, "pos_feed"), as_of, batch)
-    (staged.withColumn("landing", F.lit(landing or f"{batch}_{uuid.uuid4().hex[:12]}"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing").parquet(wh.path("pos_staging")))
+    _land(wh, staged, F.lit(landing or f"{batch}_{uuid.uuid4().hex[:12]}"))
     return staged
 
 
+def _land(wh: Warehouse, staged: DataFrame, landing: Column) -> None:
+    """Append staged rows as partitions named by ``landing``; only the same landings are replaced."""
+    (staged.withColumn("landing", landing)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing").parquet(wh.path(LANDED)))
+
+
 def build_fact_rows(pinned: DataFrame, products: DataFrame, stores: DataFrame,
                     customers: DataFrame, employees: DataFrame,
                     batch_id: str | Column | None, as_of: datetime | None) -> tuple[DataFrame, DataFrame]:
@@ -288,29 +294,34 @@ def load_sales(wh: Warehouse, staged: DataFrame, dims: list[DataFrame], batch_id
 
     The pinned set is written under the batch id first; a retry of the batch
     reuses it, rewrites its own fact and quarantine partitions and so never
-    loads a line twice. A batch that already loaded is refused while other lines
-    wait, as it would leave them out.
+    loads a line twice. A batch that already loaded changes nothing; it is refused while
+    other lines wait, as it would leave them out.
     """
+    def counts(pinned: DataFrame) -> StepCounts:
+        total, rejects = pinned.count(), wh.read_batch(QUARANTINE, batch_id).count()
+        return StepCounts("sales", total, total - rejects, rejects)
+
     def body() -> StepCounts:
-        pinned = wh.read_batch("pos_pins", batch_id)
-        if (pinned is not None and wh.completed_batch(batch_id, PROCESS["sales"])
-                and not intake.pending(staged).join(pinned, "staging_id", "left_anti").isEmpty()):
-            raise ValueError(f"batch {batch_id} already loaded; use a new batch id for the new lines")
-        if pinned is None:
+        pinned = wh.read_batch(PINS, batch_id)
+        retried = not pinned.isEmpty()
+        if retried and wh.completed_batch(batch_id, PROCESS["sales"]):
+            if not intake.pending(staged).join(pinned, "staging_id", "left_anti").isEmpty():
+                raise ValueError(f"batch {batch_id} already loaded; use a new batch id for the new lines")
+            return counts(pinned)
+        if not retried:
             waiting = intake.pending(staged)
             if waiting.isEmpty():
                 return StepCounts("sales", 0, 0, 0)
-            wh.write_batch(waiting.drop("batch_id"), "pos_pins", batch_id)
-            pinned = wh.read_batch("pos_pins", batch_id)
-        if pinned is None or pinned.isEmpty():
-            return StepCounts("sales", 0, 0, 0)
+            wh.write_batch(waiting.drop("batch_id"), PINS, batch_id)
+            pinned = wh.read_batch(PINS, batch_id)
         facts, rejected = build_fact_rows(pinned, *dims, batch_id, as_of)
+        if retried:  # a repair since then may have taken the batch's lines in
+            repaired = wh.base_facts(facts.limit(0)).where(F.col("batch_id") == batch_id)
+            facts = facts.join(repaired, "sales_key", "left_anti")
         wh.write_batch(rejected.drop("batch_id"), QUARANTINE, batch_id)
-        loaded = wh.append_facts(facts)
+        wh.append_facts(facts)
         wh.mark_consumed("pos_feed", pinned, batch_id, as_of)
-        quarantined = wh.read_batch(QUARANTINE, batch_id)
-        rejects = quarantined.count() if quarantined is not None else 0
-        return StepCounts("sales", loaded + rejects, loaded, rejects)
+        return counts(pinned)
 
     return _run_logged(wh, PROCESS["sales"], batch_id, body)
 
@@ -322,10 +333,8 @@ def incremental_sales_load(spark: SparkSession, root: str, warehouse: str | None
     wh = _warehouse(spark, warehouse, "incremental_sales_load")
     batch = batch_id or sales_batch_id(as_of)
     staged = _feed(spark, root, wh, "pos_feed")
-    counts = load_sales(wh, staged, current_dimensions(spark, root, wh), batch, as_of)
-    if counts.rows_inserted == 0 and counts.rows_processed == 0:
-        return spark.createDataFrame([], TICKET_FACTS)
-    return wh.read_facts(TICKET_FACTS, batch_id=batch)
+    load_sales(wh, staged, current_dimensions(spark, root, wh), batch, as_of)
+    return wh.batch_facts(batch)
 
 
 def consume_staging(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -339,64 +348,73 @@ def consume_staging(spark: SparkSession, root: str, warehouse: str | None = None
 
 def catch_up_sales_loads(spark: SparkSession, root: str, warehouse: str | None = None,
                          as_of: datetime = LOAD_AS_OF) -> DataFrame:
-    """Load till lines that landed over several days, each landing day as a batch of its own.
+    """Load till lines that landed over several days, one sales load per landing day.
 
-    Every landing is kept in staging. All waiting ones go through one pass, stamped with
-    their day's batch id, into one lasting fact, which starts from the given sales. A run
-    that stops before its lines are marked consumed is repeated under the same batch ids
-    and replaces its own rows. Returns, per landing day, its lines and the whole fact as
-    that day's load left it.
+    Every landing is kept in staging. The loads run in day order, each with a batch id,
+    pins, log entries and consumed rows of its own, into the lasting fact. After a stop, days
+    that were done find nothing pending and the day that was cut short repeats its pinned
+    lines. Returns, per landing day, its lines, what its loads added, and the whole fact as
+    they left it.
     """
     wh = _warehouse(spark, warehouse, "catch_up_sales_loads")
-    staged = (intake.stage_raw_sales(read_table(spark, root, "pos_feed"), as_of, sales_batch_id(as_of))
-              .withColumn("landing_date", F.to_date("loaded_at")))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_date").parquet(wh.path("pos_landings")))
-    staged = spark.read.schema(staged.schema).parquet(wh.path("pos_landings"))
-    day = F.date_format("landing_date", "yyyyMMdd")
-    landed = staged.groupBy("landing_date").agg(F.count("*").alias("landed"), F.first(day).alias("day"))
-
-    earlier = wh.batches("pos_feed_consumed").where(F.col("batch_id").startswith("LANDING_"))
-    number = (earlier.agg(F.max(F.split_part("batch_id", F.lit("_"), F.lit(2)).cast("int"))).first()[0] or 0) + 1
-    batch = F.concat(F.lit(f"LANDING_{number}_"), day)
-    waiting = intake.pending(wh.feed_state("pos_feed", staged)).withColumn("landing_batch", batch)
-    batches = [r[0] for r in waiting.select("landing_batch").distinct().sort("landing_batch").collect()]
-    runs = {batch_id: wh.next_run() for batch_id in batches}  # one per day
-    wh.log_runs(PROCESS["sales"], STARTED, runs)
-    try:
-        facts, rejected = build_fact_rows(waiting, *current_dimensions(spark, root, wh),
-                                          F.col("landing_batch"), as_of)
-        wh.write_batch(rejected.drop("batch_id"), QUARANTINE, F.col("landing_batch"))
-        wh.append_facts(facts)
-        wh.mark_consumed("pos_feed", waiting, F.col("landing_batch"), as_of)
-    except Exception as error:
-        wh.log_runs(PROCESS["sales"], FAILED, runs, error=f"{type(error).__name__}: {error}")
-        raise
-    wh.log_runs(PROCESS["sales"], SUCCEEDED, runs)
-
-    by_day = F.split_part("batch_id", F.lit("_"), F.lit(3)).alias("day")
+    staged = intake.stage_raw_sales(read_table(spark, root, "pos_feed"), as_of, sales_batch_id(as_of))
+    day = F.date_format("loaded_at", "yyyyMMdd")
+    _land(wh, staged, F.concat(F.lit("LANDING_"), day))
+    landings = (spark.read.schema(f"{POS_FEED}, landing STRING").parquet(wh.path(LANDED))
+                .where(F.col("landing").startswith("LANDING_")))
+    landed = landings.groupBy("landing").agg(F.count("*").alias("landed"),
+                                             F.min(F.to_date("loaded_at")).alias("landing_date")).collect()
+    done = {r[0] for r in wh.run_events().where(F.col("batch_id").startswith("LANDING_"))
+            .where(F.col("status") == SUCCEEDED).select("batch_id").distinct().collect()}
+    dims = current_dimensions(spark, root, wh)
+    for name in sorted(row.landing for row in landed):
+        lines = wh.feed_state("pos_feed", landings.where(F.col("landing") == name).drop("landing"))
+        attempt = next(n for n in itertools.count(1) if f"{name}_{n}" not in done)
+        load_sales(wh, lines, dims, f"{name}_{attempt}", as_of)
+
+    of_landing = F.substring_index("batch_id", "_", 2).alias("landing")
     is_landing = F.col("batch_id").startswith("LANDING_")
-    loaded = wh.loaded_facts(TICKET_FACTS).where(is_landing).groupBy(by_day).agg(
+    fact = wh.whole_fact(read_table(spark, root, "ticket_facts"))
+    loaded = fact.where(is_landing).groupBy(of_landing).agg(
         F.count("*").alias("loaded"), F.sum("total").alias("sales"))
-    rejected = wh.batches(QUARANTINE).where(is_landing).groupBy(by_day).agg(F.count("*").alias("rejected"))
-    before = read_table(spark, root, "ticket_facts").agg(
-        F.count("*").alias("lines"), F.coalesce(F.sum("total"), F.lit(0)).alias("sales"))
-    so_far = Window.orderBy("landing_date")  # one row per landing day
-    return (landed.join(loaded, "day", "left").join(rejected, "day", "left")
+    rejected = wh.batches(QUARANTINE).where(is_landing).groupBy(of_landing).agg(F.count("*").alias("rejected"))
+    days = lookup_table(spark, [(r.landing, r.landing_date, r.landed) for r in landed],
+                        "landing STRING, landing_date DATE, landed BIGINT")
+    whole = fact.agg(F.count("*").alias("lines"), F.coalesce(F.sum("total"), F.lit(0)).alias("sales"))
+    later = Window.orderBy("landing_date").rowsBetween(1, Window.unboundedFollowing)  # one row per landing day
+    return (days.join(loaded, "landing", "left").join(rejected, "landing", "left")
             .fillna(0, ["loaded", "rejected"])
             .select("landing_date", "landed", "loaded", "rejected",
-                    (before.select("lines").scalar() + F.sum("loaded").over(so_far)).alias("fact_lines"),
-                    (before.select("sales").scalar()
-                     + F.sum(F.coalesce("sales", F.lit(0))).over(so_far))
+                    (whole.select("lines").scalar() - F.coalesce(F.sum("loaded").over(later), F.lit(0)))
+                    .alias("fact_lines"),
+                    (whole.select("sales").scalar() - F.coalesce(F.sum("sales").over(later), F.lit(0)))
                     .cast("decimal(28,2)").alias("fact_sales")))
 
 
+def repair_fact(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """Repair the warehouse's whole fact in place; returns its lines, each with whether a key ``moved``."""
+    before = wh.whole_fact(read_table(spark, root, "ticket_facts"))
+    wh.replace_facts(repair.repaired_facts(before, *current_dimensions(spark, root, wh)))
+    return wh.current(FACT_TABLE, f"{TABLES[FACT_TABLE]}, moved BOOLEAN").drop("month_key")
+
+
 def repair_sales_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """The sales fact with keys valid on the sale date and without resent copies, as a new snapshot."""
+    """The sales fact with keys valid on the sale date and without resent copies, as a new snapshot.
+
+    Loaded lines are repaired too. Reports over the warehouse read the repaired fact, and
+    later loads append to it.
+    """
     wh = _warehouse(spark, warehouse, "repair_sales_fact")
-    facts = read_table(spark, root, "ticket_facts")
-    wh.write_snapshot(repair.repaired_facts(facts, *current_dimensions(spark, root)), REPAIRED)
-    return wh.current(REPAIRED, TICKET_FACTS)
+    return repair_fact(spark, root, wh).drop("moved")
+
+
+def repaired_warehouse_report(spark: SparkSession, root: str, warehouse: str | None = None,
+                              as_of: datetime = LOAD_AS_OF, batch_id: str | None = None) -> DataFrame:
+    """Load pending till lines, repair the whole fact, and report its monthly sales with what the repair changed."""
+    wh = _warehouse(spark, warehouse, "repaired_warehouse_report")
+    incremental_sales_load(spark, root, wh.root, as_of, batch_id)
+    before = wh.whole_fact(read_table(spark, root, "ticket_facts"))
+    return repair_summary(before, repair_fact(spark, root, wh), session_calendar(spark))
 
 
 def nightly_load_report(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -408,7 +426,7 @@ def nightly_load_report(spark: SparkSession, root: str, warehouse: str | None =
     wh = _warehouse(spark, warehouse, "nightly_load_report")
     batch = batch_id or full_batch_id(as_of)
     full_warehouse_load(spark, root, wh.root, as_of, batch)
-    return sales_with_additions(read_table(spark, root, "ticket_facts"), wh.loaded_facts(TICKET_FACTS),
+    return sales_with_additions(wh.base_facts(read_table(spark, root, "ticket_facts")), wh.loaded_facts(),
                                 batch, session_calendar(spark))
 
 

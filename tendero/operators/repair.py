@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendero.functions.dates import day_of
 from tendero.operators.quality import LOAD_COLUMNS
 from tendero.operators.sales import left_lookup
 
@@ -20,15 +21,14 @@ def histories(versions: DataFrame, member: str) -> DataFrame:
 
 def repaired_facts(facts: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame,
                    employees: DataFrame) -> DataFrame:
-    """Every line with the keys valid on its date, and each resent line once.
+    """Every line with the keys valid on its date, and each resent line once; ``moved`` tells changed keys.
 
     A key stays when it is NULL or unknown, when the line has no real date, or when
     no version covers that date. Of lines then equal but for their load columns,
     the one with the smallest sales key stays. A second repair changes nothing.
     """
-    text = F.lpad(F.col("date_key").cast("string"), 8, "0")
-    rows = facts.withColumn("_day", F.when(F.col("date_key").between(10101, 99991231),
-                                           F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date")))
+    keys = [f"{member}_key" for member in ("product", "store", "customer", "employee")]
+    rows = facts.withColumn("_day", day_of("date_key")).withColumn("_keys", F.struct(*keys))
     for member, versions in (("product", products), ("store", stores), ("customer", customers),
                              ("employee", employees)):
         key = f"{member}_key"
@@ -37,6 +37,7 @@ def repaired_facts(facts: DataFrame, products: DataFrame, stores: DataFrame, cus
             v["valid_to"].isNull() | (v["valid_to"] >= F.col("_day"))))
         newest = F.array_max(F.transform(valid, lambda v: v["key"]))
         rows = rows.withColumn(key, F.coalesce(newest, F.col(key))).drop("history")
+    rows = rows.withColumn("moved", ~F.struct(*keys).eqNullSafe(F.col("_keys")))
     content = [c for c in facts.columns if c not in LOAD_COLUMNS]
-    kept = rows.groupBy(*content).agg(F.min(F.struct(*LOAD_COLUMNS)).alias("_load"))
-    return kept.select("*", "_load.*").select(*facts.columns)
+    kept = rows.groupBy(*content).agg(F.min(F.struct(*LOAD_COLUMNS, "moved")).alias("_load"))
+    return kept.select("*", "_load.*").select(*facts.columns, "moved")

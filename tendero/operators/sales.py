@@ -18,16 +18,9 @@ from tendero.functions.dates import date_key
 UNKNOWN_KEY = -1
 COST_RATIO = 0.7
 
-# Columns a landed staging row carries, in order.
-STAGED_COLUMNS = (
-    "staging_id", "sold_at", "ticket_id", "line_number", "product_id", "sku", "quantity",
-    "unit_price", "discount", "tax", "total", "customer_id", "store_id", "employee_id",
-    "source", "loaded_at", "processed", "batch_id",
-)
-
 
 def stage_raw_sales(raw: DataFrame, as_of: datetime, batch_id: str) -> DataFrame:
-    """Land raw till lines with the staging columns, filling defaults only for NULLs.
+    """Land raw till lines with all their columns, filling defaults only for NULLs.
 
     ``loaded_at`` defaults to ``as_of``, ``processed`` to false and ``batch_id``
     to the given batch. Every other value passes unchanged.
@@ -37,7 +30,7 @@ def stage_raw_sales(raw: DataFrame, as_of: datetime, batch_id: str) -> DataFrame
         "processed": F.coalesce(F.col("processed"), F.lit(False)),
         "batch_id": F.coalesce(F.col("batch_id"), F.lit(batch_id)),
     }
-    return raw.select(*[defaults.get(c, F.col(c)).alias(c) for c in STAGED_COLUMNS])
+    return raw.withColumns(defaults)
 
 
 def pending(staged: DataFrame) -> DataFrame:

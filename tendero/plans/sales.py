@@ -257,3 +257,18 @@ def sales_with_additions(facts: DataFrame, loaded: DataFrame, batch_id: str, cal
                  F.count_if(added).alias("added_lines"),
                  F.sum(F.when(added, F.col("total")).otherwise(0)).cast("decimal(28,2)").alias("added_sales"))
             .orderBy("year", "month"))
+
+
+def repair_summary(before: DataFrame, repaired: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Monthly lines and sales of a repaired fact, with the copies that the repair dropped and the lines it moved.
+
+    ``repaired`` says in ``moved`` of which lines a key changed.
+    """
+    month = ("year", "month")
+    former = calendar_lines(before, calendar, *month).groupBy(*month).agg(F.count("*").alias("former"))
+    kept = calendar_lines(repaired, calendar, *month).groupBy(*month).agg(
+        F.count("*").alias("lines"), F.sum("total").cast("decimal(28,2)").alias("sales"),
+        F.count_if("moved").alias("moved_lines"))
+    return (former.join(kept, list(month))
+            .select(*month, "lines", "sales", (F.col("former") - F.col("lines")).alias("copies_removed"),
+                    "moved_lines").orderBy(*month))

@@ -10,9 +10,11 @@ files:
 * the sales fact is appended in ``month_key`` / ``batch_id`` partitions with
   dynamic partition overwrite, so a retry of a batch replaces exactly its own
   output and never duplicates it;
+* a repair of the fact writes all its lines as a snapshot; later loads append
+  to a folder of that snapshot, so one registry entry switches both;
 * staging feeds are never rewritten: the staging ids each batch consumed are
-  appended to a ``<feed>_consumed`` log, and a feed's state is the source feed
-  with those ids flagged processed;
+  appended to a ``<feed>_consumed`` log by range of ids, and a feed's state is the
+  source feed with those ids flagged processed;
 * the run log is an append-only table of events.
 
 Every write goes to a folder under ``root``; nothing is ever deleted.
@@ -29,14 +31,41 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tendero.operators.runlog import FAILED, STARTED, SUCCEEDED, event_rows, make_event
-from tendero.schemas import RUN_EVENTS, TABLES
+from tendero.schemas import POS_FEED, RUN_EVENTS, TABLES
 from tendero.sources.tables import read_table
 
 REGISTRY = "_snapshots"
 REGISTRY_SCHEMA = "table_name STRING, snapshot_id STRING, path STRING, written_at TIMESTAMP"
 FACT_TABLE = "ticket_facts"
 QUARANTINE = "sales_quarantine"
+PINS = "pos_pins"
 RUN_LOG = "run_events"
+SNAPSHOT_FOLDERS = {FACT_TABLE: f"{FACT_TABLE}_repaired"}  # else under the table's own name
+CONSUMED_SCHEMA = "staging_id BIGINT, consumed_at TIMESTAMP_NTZ, id_range BIGINT, batch_id STRING"
+ID_RANGE_BITS = 20  # 2^20 staging ids share a partition of the record of consumed rows
+
+
+def batch_schema(table: str) -> str:
+    """Columns of a side table. Fixed, as batch ids in folder names would else be read as numbers or dates."""
+    if table.endswith("_consumed"):
+        return CONSUMED_SCHEMA
+    if table == PINS:
+        return POS_FEED
+    feed = POS_FEED if table == QUARANTINE else TABLES[table.removesuffix("_quarantine")]
+    return f"{feed}, reason STRING"
+
+
+def fact_layout(facts: DataFrame) -> DataFrame:
+    """Fact rows with their month, dealt for writing.
+
+    Rows are range-partitioned on (date_key, store_key, sales_key) so each
+    task writes a few contiguous months and even one very busy store-day can
+    be split between tasks; files are sorted so row-group statistics prune
+    by date and store.
+    """
+    return (facts.withColumn("month_key", F.floor(F.col("date_key") / 100).cast("int"))
+            .repartitionByRange("date_key", "store_key", "sales_key")
+            .sortWithinPartitions("date_key", "store_key"))
 
 
 class Warehouse:
@@ -51,21 +80,23 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, name: str) -> bool:
-        """Whether a table folder holds data (resolving a scan fails otherwise)."""
+    def _exists(self, path: str) -> bool:
+        """Whether a table was ever written (naming its folder in a scan fails otherwise)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.schema("batch_id STRING").parquet(path)
         except AnalysisException:
             return False
         return True
 
     # ------------------------------------------------------------ snapshots
 
-    def write_snapshot(self, df: DataFrame, table: str, snapshot_id: str | None = None) -> str:
+    def write_snapshot(self, df: DataFrame, table: str, snapshot_id: str | None = None,
+                       partition_by: str | None = None) -> str:
         """Write ``df`` as a new snapshot of ``table`` and make it current."""
         snapshot_id = snapshot_id or uuid.uuid4().hex
-        path = f"{self.path(table)}/snapshot={snapshot_id}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.path(SNAPSHOT_FOLDERS.get(table, table))}/snapshot={snapshot_id}"
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
         entry = self.spark.range(1).select(
             F.lit(table).alias("table_name"), F.lit(snapshot_id).alias("snapshot_id"),
             F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
@@ -77,7 +108,7 @@ class Warehouse:
         """Latest snapshot folder per table, read from the registry once per handle."""
         if self._snapshots is None:
             self._snapshots = {}
-            if self._exists(REGISTRY):
+            if self._exists(self.path(REGISTRY)):
                 latest = (self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.path(REGISTRY))
                           .groupBy("table_name")
                           .agg(F.max_by("path", "written_at").alias("path")))
@@ -99,48 +130,56 @@ class Warehouse:
 
     # ------------------------------------------------------------ facts
 
-    def append_facts(self, facts: DataFrame, table: str = FACT_TABLE) -> int:
+    def _loads_path(self) -> str:
+        """Folder of the lines loaded since the last repair of the fact, or since the start."""
+        repaired = self.current_path(FACT_TABLE)
+        return f"{repaired}-loads" if repaired else self.path(FACT_TABLE)
+
+    def append_facts(self, facts: DataFrame) -> int:
         """Append fact rows by month and batch; returns the number of rows written.
 
         A rerun of a batch replaces its files. The count is observed above the
         range exchange (whose sampling pass would otherwise count rows too)
         while writing, so it costs no second pass over the rows.
-
-        Rows are range-partitioned on (date_key, store_key, sales_key) so each
-        task writes a few contiguous months and even one very busy store-day can
-        be split between tasks; files are sorted so row-group statistics prune
-        by date and store.
         """
-        path = self.path(table)
-        written = Observation(f"{table}_rows")
-        (facts.withColumn("month_key", F.floor(F.col("date_key") / 100).cast("int"))
-         .repartitionByRange("date_key", "store_key", "sales_key")
-         .sortWithinPartitions("date_key", "store_key")
-         .observe(written, F.count(F.lit(1)).alias("rows"))
+        written = Observation("fact_rows")
+        (fact_layout(facts).observe(written, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_key", "batch_id").parquet(path))
+         .partitionBy("month_key", "batch_id").parquet(self._loads_path()))
         return int(written.get.get("rows", 0))
 
-    def facts(self, schema: str, table: str = FACT_TABLE) -> DataFrame:
-        """The appended fact with its ``month_key`` partition column, for reports.
+    def replace_facts(self, facts: DataFrame) -> None:
+        """Make ``facts`` the whole fact; the former one stays readable until they are written."""
+        self.write_snapshot(fact_layout(facts), FACT_TABLE, partition_by="month_key")
+
+    def facts(self, schema: str) -> DataFrame:
+        """The loaded fact with its ``month_key`` partition column, for reports.
 
         Filters on ``month_key`` prune whole month folders before any file is
         opened; ``daily_kpis`` adds one automatically.
         """
-        return self.spark.read.schema(f"{schema}, month_key INT").parquet(self.path(table))
+        return self.spark.read.schema(f"{schema}, month_key INT").parquet(self._loads_path())
+
+    def loaded_facts(self) -> DataFrame:
+        """The lines loaded since the last repair; no rows if there are none."""
+        schema = TABLES[FACT_TABLE]
+        if not self._exists(self._loads_path()):
+            return self.spark.createDataFrame([], schema)
+        return self.facts(schema).select(*[c.split(" ")[0] for c in schema.split(", ")])
+
+    def base_facts(self, given: DataFrame) -> DataFrame:
+        """What the last repair left of all lines, else the ``given`` ones."""
+        repaired = self.current(FACT_TABLE, TABLES[FACT_TABLE])
+        return given if repaired is None else repaired.drop("month_key")
 
-    def loaded_facts(self, schema: str, table: str = FACT_TABLE) -> DataFrame:
-        """The appended fact; no rows if nothing was ever loaded."""
-        return self.read_facts(schema, table) if self._exists(table) else self.spark.createDataFrame([], schema)
+    def whole_fact(self, given: DataFrame) -> DataFrame:
+        """Every sale line: the ``given`` ones and all loaded ones, as the last repair left them."""
+        return self.base_facts(given).unionByName(self.loaded_facts())
 
-    def read_facts(self, schema: str, table: str = FACT_TABLE,
-                   batch_id: str | None = None) -> DataFrame:
-        """The appended fact, optionally one batch (pruned by partition)."""
-        df = self.spark.read.schema(f"{schema}, month_key INT").parquet(self.path(table))
-        if batch_id is not None:
-            df = df.where(F.col("batch_id") == batch_id)
-        columns = [c.split(" ")[0] for c in schema.split(", ")]
-        return df.select(*columns)
+    def batch_facts(self, batch_id: str) -> DataFrame:
+        """The lines that one batch loaded, wherever a repair since has put them."""
+        loaded = self.loaded_facts()
+        return self.whole_fact(loaded.limit(0)).where(F.col("batch_id") == batch_id)
 
     def write_batch(self, df: DataFrame, table: str, batch_id: str | Column) -> str:
         """Write one batch's rows of a side table (quarantine, pins), replacing a retry.
@@ -153,18 +192,16 @@ class Warehouse:
          .partitionBy("batch_id").parquet(path))
         return path
 
-    def read_batch(self, table: str, batch_id: str) -> DataFrame | None:
-        folder = f"{table}/batch_id={batch_id}"
-        if not self._exists(folder):
-            return None
-        return self.spark.read.parquet(self.path(folder)).withColumn(
-            "batch_id", F.lit(batch_id))
+    def read_batch(self, table: str, batch_id: str) -> DataFrame:
+        """One batch of a side table (pruned by partition); no rows if it was never written."""
+        return self.batches(table).where(F.col("batch_id") == batch_id)
 
     def batches(self, table: str) -> DataFrame:
-        """All batches of a side table; only an empty ``batch_id`` column if none was written."""
-        if not self._exists(table):
-            return self.spark.createDataFrame([], "batch_id STRING")
-        return self.spark.read.parquet(self.path(table)).withColumn("batch_id", F.col("batch_id").cast("string"))
+        """All batches of a side table."""
+        schema = batch_schema(table)
+        if not self._exists(self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     # ------------------------------------------------------------ staging feeds
 
@@ -172,25 +209,32 @@ class Warehouse:
                       at: datetime | None = None) -> None:
         """Record the staging ids a batch consumed from ``feed``, and when; a retry replaces them.
 
-        Only ids are written, one partition per batch, so flagging rows costs
+        Only ids are written, by range of ids and batch, so flagging rows costs
         the size of the batch, never a rewrite of the whole feed.
         """
         ids = consumed.select("staging_id", F.lit(at).cast("timestamp_ntz").alias("consumed_at"),
+                              F.shiftright("staging_id", ID_RANGE_BITS).alias("id_range"),
                               F.lit(batch_id).alias("batch_id"))
-        self.write_batch(ids, f"{feed}_consumed", F.col("batch_id"))
+        (ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("id_range", "batch_id").parquet(self.path(f"{feed}_consumed")))
 
     def feed_state(self, feed: str, base: DataFrame) -> DataFrame:
         """``base`` with every staging id some batch consumed flagged processed.
 
         Where the batch recorded its time, that becomes the rows' load time.
         Rows the source already marks processed (or leaves NULL) pass through;
-        only its pending rows meet the id log, by a left join on staging id.
+        only its pending rows meet the record of consumed ids, by a left join on
+        staging id. Of the record, only the id ranges between the least and the
+        greatest pending id are read, however much was ever consumed.
         """
-        if not self._exists(f"{feed}_consumed"):
+        if not self._exists(self.path(f"{feed}_consumed")):
             return base
-        done = (self.spark.read.parquet(self.path(f"{feed}_consumed")).groupBy("staging_id")
-                .agg(F.max("consumed_at").alias("_at")).withColumn("_done", F.lit(True)))
         waiting = F.col("processed") == F.lit(False)
+        ranges = base.where(waiting).select(F.shiftright("staging_id", ID_RANGE_BITS).alias("id_range"))
+        near = F.col("id_range").between(ranges.agg(F.min("id_range")).scalar(),
+                                         ranges.agg(F.max("id_range")).scalar())
+        done = (self.batches(f"{feed}_consumed").where(near).groupBy("staging_id")
+                .agg(F.max("consumed_at").alias("_at")).withColumn("_done", F.lit(True)))
         settled = base.where(~waiting | F.col("processed").isNull())
         flagged = (base.where(waiting).join(done, "staging_id", "left")
                    .withColumn("processed", F.coalesce(F.col("_done"), F.lit(False)))
@@ -201,7 +245,7 @@ class Warehouse:
     # ------------------------------------------------------------ run log
 
     def run_events(self) -> DataFrame:
-        if not self._exists(RUN_LOG):
+        if not self._exists(self.path(RUN_LOG)):
             return self.spark.createDataFrame([], RUN_EVENTS)
         return self.spark.read.schema(RUN_EVENTS).parquet(self.path(RUN_LOG))
 
@@ -215,13 +259,6 @@ class Warehouse:
     def log(self, *events: dict) -> None:
         event_rows(self.spark, list(events)).write.mode("append").parquet(self.path(RUN_LOG))
 
-    def log_runs(self, process: str, status: str, runs: dict[str, int], error: str | None = None) -> None:
-        """Log one event for each of several runs, given as batch id and run id."""
-        first, user = time.time_ns() // 1000, self.spark.sparkContext.sparkUser()
-        if runs:
-            self.log(*[make_event(first + n, run, process, status, datetime.now(), batch, user, error)
-                       for n, (batch, run) in enumerate(runs.items())])
-
     def next_run(self) -> int:
         if self._last_run is None:
             self._last_run = self.run_events().agg(F.max("run_id")).first()[0] or 0
@@ -239,7 +276,7 @@ class LoadedTables:
     """The tables under ``root`` as the loads into ``warehouse`` have left them.
 
     Pass it to any report in place of a folder: the sales fact has the loaded
-    lines too, dimensions are the merged ones, staging feeds show what was
+    lines too, repaired if it was, dimensions are the merged ones, staging feeds show what was
     consumed, and the run log is the warehouse's own.
     """
 
@@ -251,7 +288,7 @@ class LoadedTables:
             return self.warehouse.run_events()
         given = read_table(self.spark, self.root, name)
         if name == FACT_TABLE:
-            return given.unionByName(self.warehouse.loaded_facts(TABLES[name]))
+            return self.warehouse.whole_fact(given)
         if name.endswith("_feed"):
             return self.warehouse.feed_state(name, given)
         return self.warehouse.current(name, TABLES[name], given)

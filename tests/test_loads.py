@@ -11,7 +11,7 @@ from tendero.operators import scd
 from tendero.operators.quality import duplicate_ticket_lines, scd_history_check
 from tendero.operators.repair import repaired_facts
 from tendero.operators.sales import derive_sales_measures
-from tendero.schemas import PRODUCT_FEED, TABLES, TICKET_FACTS
+from tendero.schemas import PRODUCT_FEED, TABLES
 from tendero.sources.tables import read_table
 from tendero.sources.warehouse import QUARANTINE, Warehouse
 
@@ -43,7 +43,7 @@ def test_incremental_load_retry_replaces_its_own_output(spark, small_root, scrat
     loads.load_sales(wh, read_table(spark, small_root, "pos_feed"),
                      loads.current_dimensions(spark, small_root), "ETL_20250115_120000",
                      loads.LOAD_AS_OF)
-    again = wh.read_facts(TICKET_FACTS)
+    again = wh.loaded_facts()
     assert sorted(tuple(r) for r in again.collect()) == expected
     assert again.select("sales_key").distinct().count() == again.count()
     assert pinned.count() == _pending_count(spark, small_root)
@@ -75,7 +75,7 @@ def test_full_load_logs_each_step_and_refuses_a_completed_batch(spark, small_roo
 def test_full_load_resolves_members_created_in_the_same_run(spark, small_root, scratch_dir):
     loads.full_warehouse_load(spark, small_root, warehouse=scratch_dir)
     wh = Warehouse(spark, scratch_dir)
-    facts = wh.read_facts(TICKET_FACTS)
+    facts = wh.loaded_facts()
     stores = wh.current("store_versions", TABLES["store_versions"])
     new_stores = stores.where(F.col("valid_from") == F.lit(date(2025, 1, 15)))
     current = stores.where(F.col("is_current")).select("store_id", "store_key")
@@ -258,7 +258,7 @@ def test_new_lines_are_not_lost_under_a_used_batch(spark, small_root, scratch_di
 
 def test_nightly_report_counts_what_each_load_adds(spark, small_root, scratch_dir):
     first = loads.nightly_load_report(spark, small_root, warehouse=scratch_dir).collect()
-    loaded = Warehouse(spark, scratch_dir).read_facts(TICKET_FACTS)
+    loaded = Warehouse(spark, scratch_dir).loaded_facts()
     dated = loaded.where(F.col("date_key").between(20200101, 20301231)).count()
     assert sum(r.added_lines for r in first) == dated > 0
     again = loads.nightly_load_report(spark, small_root, warehouse=scratch_dir, batch_id="N2").collect()
@@ -298,7 +298,7 @@ def test_repair_of_a_repaired_fact_changes_nothing(spark, small_root):
     dims = loads.current_dimensions(spark, small_root)
     once = loads.repair_sales_fact(spark, small_root)
     assert duplicate_ticket_lines(once).count() == 0
-    assert diff_rows(repaired_facts(once, *dims).collect(), once.collect()) == []
+    assert diff_rows(repaired_facts(once, *dims).drop("moved").collect(), once.collect()) == []
 
 
 def test_consumed_lines_get_the_load_time(spark, small_root, scratch_dir):

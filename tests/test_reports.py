@@ -104,7 +104,7 @@ def test_budget_forecast_ignores_an_unfinished_year(spark, small_root, scratch_d
     assert loaded.table("ticket_facts").where("date_key >= 20250101").count() > 0
     assert before and all(row[1] // 10000 == 2025 for row in before)
     facts = read_table(spark, small_root, "ticket_facts").unionByName(
-        loaded.warehouse.loaded_facts(TICKET_FACTS).where("date_key >= 20250101"))
+        loaded.warehouse.loaded_facts().where("date_key >= 20250101"))
     after = budget_forecast(facts, loaded.table("budget_plans"), loaded.table("store_versions"),
                             session_calendar(spark), 2025, reports.REPORT_AS_OF)
     assert sorted(tuple(r) for r in after.collect()) == before
