@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.llm import (byte_bpe, decontamination, metric_search, passage_dedup, personal_data, quality,
-                         simhash, suffix_dedup, url_filter)
+                         quality_rules, simhash, suffix_dedup, url_filter)
 
 PAGE_RULES = [
     url_filter.Rule("allow", "org", "/"),
@@ -25,6 +25,11 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(_table(spark, root, "documents"), _table(spark, root, "labels"))
 
 
+def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it is kept by them and by its language's references."""
+    return quality_rules.judged(_table(spark, root, "documents"))
+
+
 def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages found in every document."""
     return decontamination.contamination_report(
