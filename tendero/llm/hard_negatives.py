@@ -39,9 +39,10 @@ def reference_directions(rows: DataFrame) -> np.ndarray:
     sample = [r["vector"] for r in rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id")
               .limit(FITTED_ROWS).collect()]
     size = max(map(len, sample), default=0)
-    points = np.array([v for v in sample if len(v) == size and any(v)], np.float64).reshape(-1, size)
-    if not len(points):
+    usable = [v for v in sample if len(v) == size and any(v)]
+    if not usable:
         return np.zeros((0, size))
+    points = np.array(usable, np.float64)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     chosen, closest = [0], points @ points[0]
     while len(chosen) < min(DIRECTIONS, len(points)):
