@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.llm.texts import BYTE_VALUES, SpanHashes, byte_view, mixed, runs, word_spans
+from tendero.session import checkpoint_dir
 
 COMMON_WORDS = 200
 LANGUAGE_SHARE = 0.001
@@ -156,9 +157,10 @@ def language_references(documents: DataFrame) -> DataFrame:
                     pa.array(np.concatenate([[0], np.arange(_CLASS_COUNT), keys.view(np.int64)])),
                     pa.array(np.concatenate([[size], classes[code], times]))], names=["lang", "kind", "key", "count"])
 
+    checkpoint_dir(documents.sparkSession)
     bins = (_prepared(documents).select("text", "lang")
             .mapInArrow(run, "lang STRING, kind STRING, key BIGINT, count BIGINT")
-            .groupBy("lang", "kind", "key").agg(F.sum("count").alias("count")))
+            .groupBy("lang", "kind", "key").agg(F.sum("count").alias("count")).checkpoint())
     best = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "key")
     common = bins.withColumn("place", F.row_number().over(best)).where(F.col("place") <= COMMON_WORDS).drop("place")
     in_all = bins.where("kind = 'word'").groupBy("lang", "kind").agg(
