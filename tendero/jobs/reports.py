@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendero.operators import quality
+from tendero.operators import identities, quality
 from tendero.operators.calendar import session_calendar
-from tendero.plans import (budget, consolidated, customers, inventory, products, sales,
+from tendero.plans import (budget, consolidated, customers, demand, inventory, products, sales, sequences,
                            staging, stores)
 from tendero.sources.tables import read_table
 
@@ -304,3 +304,37 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     tables = {**_dims(spark, root), "ticket_facts": _facts(spark, root),
               "calendar": session_calendar(spark)}
     return quality.table_row_counts(tables)
+
+
+# ---------------------------------------------------------------- planning and customers
+
+def stock_age_fifo(spark: SparkSession, root: str) -> DataFrame:
+    """Age of the stock on hand per product and store, to find goods that lie too long."""
+    return inventory.stock_age_fifo(read_table(spark, root, "stock_snapshots"), _products(spark, root),
+                                    _stores(spark, root))
+
+
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The customer ids that belong to one person, so that each person counts once."""
+    return identities.customer_identities(read_table(spark, root, "customer_contacts"))
+
+
+def budget_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales targets per store that add up to its monthly budget."""
+    return budget.budget_by_day(_budgets(spark, root), _facts(spark, root), _stores(spark, root))
+
+
+def seasonal_demand(spark: SparkSession, root: str, start: date = date(2024, 1, 1)) -> DataFrame:
+    """Expected weekly units per product and store from ``start`` on, for ordering ahead."""
+    return demand.seasonal_demand(read_table(spark, root, "weekly_demand"), start)
+
+
+def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries to stores that are short of a product, from other stores first."""
+    return demand.replenishment_orders(read_table(spark, root, "weekly_demand"))
+
+
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in which at least a fifth of the customers come to buy categories."""
+    return sequences.purchase_sequences(sequences.purchase_histories(
+        _facts(spark, root), session_calendar(spark), _customers(spark, root), _products(spark, root)))

@@ -8,12 +8,14 @@ store-month however many lines were sold, and the join input is tiny.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
+from tendero.functions.dates import day_of
 from tendero.functions.keys import assign_surrogate_keys
 from tendero.operators.calendar import calendar_lines
 
@@ -127,3 +129,50 @@ def budget_forecast(facts: DataFrame, budgets: DataFrame, stores: DataFrame,
         "budget_quantity", "budget_margin",
         F.lit(None).cast("decimal(18,2)").alias("operating_expenses"),
         stamp.alias("created_at"), stamp.alias("updated_at"), F.lit(owner).alias("owner"))
+
+
+def store_month_budgets(budgets: DataFrame, stores: DataFrame) -> DataFrame:
+    """One budget per store and month: its rows for all products, else those for categories, else the rest."""
+    level = (F.when(F.col("product_key").isNull() & F.col("category_key").isNull(), 1)
+             .when(F.col("product_key").isNull(), 2).otherwise(3))
+    summed = (budgets.withColumn("month", F.trunc(day_of("date_key"), "month")).where("month IS NOT NULL")
+              .join(stores.select("store_key", "store_id"), "store_key")
+              .groupBy("store_id", "month", level.alias("level"))
+              .agg(F.sum("budget_sales").cast("decimal(28,2)").alias("budget")))
+    return summed.groupBy("store_id", "month").agg(F.min_by("budget", "level").alias("budget"))
+
+
+def budget_by_day(budgets: DataFrame, facts: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each store's monthly budget split over the days by what it sold on that weekday before the month.
+
+    Shares are cut to whole cents, and the cents left go to the days with the largest part cut
+    off, so the days add up to the month exactly. All sums are whole cents in decimals.
+    """
+    months = store_month_budgets(budgets, stores)
+    sold = (facts.withColumn("day", day_of("date_key")).where("day IS NOT NULL")
+            .join(stores.select("store_key", "store_id"), "store_key")
+            .groupBy("store_id", F.trunc("day", "month").alias("month"), F.dayofweek("day").alias("weekday"))
+            .agg(F.sum("total").cast("decimal(24,2)").alias("sold")))
+    asked = months.select("store_id", "month", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"), "budget")
+    before = (Window.partitionBy("store_id", "weekday").orderBy(F.months_between("month", F.lit(date(1970, 1, 1))).cast("int"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    weights = (sold.unionByName(asked, allowMissingColumns=True)
+               .withColumn("weight", F.greatest(F.coalesce(F.sum("sold").over(before) * 100, F.lit(0)), F.lit(0))
+                           .cast("decimal(19,0)")).where("budget IS NOT NULL")
+               .groupBy("store_id", "month").agg(
+                   F.first("budget").alias("budget"), F.max("weight").alias("most"),
+                   F.map_from_entries(F.collect_list(F.struct("weekday", "weight"))).alias("weights")))
+    days = weights.select("store_id", "budget", "month", "most", "weights",
+                          F.explode(F.sequence("month", F.last_day("month"))).alias("date"))
+    weight = F.when(F.col("most") > 0, F.element_at("weights", F.dayofweek("date"))).otherwise(1).cast("decimal(19,0)")
+    month = Window.partitionBy("store_id", "month")
+    shared = (days.withColumn("weight", weight)
+              .withColumn("all", F.sum("weight").over(month).cast("decimal(21,0)"))
+              .withColumn("cents", (F.abs("budget") * 100).cast("decimal(17,0)"))
+              .withColumn("part", F.col("cents") * F.col("weight"))
+              .withColumn("whole", F.expr("part div all")).withColumn("cut", F.expr("part % all")))
+    place = F.row_number().over(month.orderBy(F.desc("cut"), "date"))
+    left = F.col("cents") - F.sum("whole").over(month)
+    cents = F.col("whole") + F.when(place <= left, 1).otherwise(0)
+    return shared.select("store_id", "date", (F.signum("budget").cast("int") * cents.cast("decimal(20,0)") * F.lit(Decimal("0.01")))
+                         .cast("decimal(28,2)").alias("budget")).orderBy("store_id", "date")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
-from tendero.functions.dates import key_of
+from tendero.functions.dates import day_of, key_of
 from tendero.functions.versions import versions
 from tendero.operators.calendar import calendar_lines
 
@@ -189,3 +189,34 @@ def stock_balance_check(stock: DataFrame) -> DataFrame:
     broken = rows.select("inventory_key", F.explode(F.filter(checks, lambda c: c.isNotNull()))
                          .alias("c"))
     return broken.select("inventory_key", "c.rule", "c.expected").orderBy("inventory_key", "rule")
+
+
+def stock_age_fifo(stock: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """When the stock on hand of each product and store arrived, if the oldest units leave first.
+
+    What is left then came in last, so receipts count from the latest day backwards until they
+    cover the stock. ``received_on`` is NULL for units that no receipt explains. Versions of a
+    product or store count as one. Each pair is first brought to one row per day.
+    """
+    pair = ["product_id", "store_id"]
+    received = F.greatest(F.coalesce("receipts", F.lit(0)), F.lit(0)).cast("bigint")
+    days = (stock.withColumn("day", day_of("date_key")).where("day IS NOT NULL")
+            .join(products.select("product_key", "product_id"), "product_key")
+            .join(stores.select("store_key", "store_id"), "store_key")
+            .groupBy(*pair, "day").agg(F.sum(received).alias("received"),
+                                       F.max_by("closing_stock", "inventory_key").alias("closing")))
+    backwards = Window.partitionBy(*pair).orderBy(F.desc("day"))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = days.select(
+        *pair, "day", "received", F.first("closing").over(so_far).alias("on_hand"),
+        F.first("day").over(so_far).alias("latest"), F.sum("received").over(so_far).alias("covered"),
+        F.lead("day").over(backwards).isNull().alias("is_first_day"))
+    missing = F.col("on_hand") - F.col("covered")  # above 0 while receipts do not suffice
+    parts = F.array(
+        F.struct(F.col("day").alias("received_on"),
+                 F.least("received", missing + F.col("received")).alias("units")),
+        F.struct(F.lit(None).cast("date").alias("received_on"),
+                 F.when(F.col("is_first_day"), missing).alias("units")))
+    return (placed.select(*pair, "latest", F.inline(parts)).where("units > 0")
+            .select(*pair, "received_on", "units", F.datediff("latest", "received_on").alias("age_days"))
+            .orderBy(*pair, F.col("received_on").asc_nulls_first()))

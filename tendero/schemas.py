@@ -120,6 +120,21 @@ RUN_EVENTS = (
     "host_name STRING"
 )
 
+CUSTOMER_CONTACTS = (
+    "contact_id BIGINT, customer_id BIGINT, channel STRING, given_at TIMESTAMP_NTZ, "
+    "full_name STRING, document_number STRING, email STRING, phone STRING"
+)
+
+ERASURE_REQUESTS = (
+    "request_id BIGINT, customer_id BIGINT, document_number STRING, "
+    "requested_at TIMESTAMP_NTZ, status STRING"
+)
+
+WEEKLY_DEMAND = (
+    "demand_id BIGINT, week_start DATE, product_id BIGINT, store_id BIGINT, units INT, "
+    "on_offer BOOLEAN, counted INT, safety_stock INT, max_stock INT"
+)
+
 TABLES: dict[str, str] = {
     "ticket_facts": TICKET_FACTS,
     "pos_feed": POS_FEED,
@@ -134,4 +149,7 @@ TABLES: dict[str, str] = {
     "stock_snapshots": STOCK_SNAPSHOTS,
     "budget_plans": BUDGET_PLANS,
     "run_events": RUN_EVENTS,
+    "customer_contacts": CUSTOMER_CONTACTS,
+    "erasure_requests": ERASURE_REQUESTS,
+    "weekly_demand": WEEKLY_DEMAND,
 }
