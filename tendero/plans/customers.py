@@ -9,15 +9,18 @@ NULL-key partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
 from tendero.functions.versions import versions
 from tendero.operators.calendar import calendar_lines
 
+SKETCH_BITS = 14  # a sketch of 2^14 registers counts within about 0.8 % (one standard error)
+
 
 def customer_segments(facts: DataFrame, customers: DataFrame,
                       current_only: bool = True) -> DataFrame:
@@ -126,3 +129,36 @@ def customer_rfm(facts: DataFrame, customers: DataFrame, calendar: DataFrame,
         "rfm", F.concat_ws("", *[F.col(c).cast("string") for c in ("r_score", "f_score",
                                                                    "m_score")])
     ).orderBy("customer_id")
+
+
+def daily_customer_sketches(facts: DataFrame, calendar: DataFrame, *by: str) -> DataFrame:
+    """One mergeable sketch of the buying customers per day (and ``by``)."""
+    return (calendar_lines(facts.where("customer_key IS NOT NULL"), calendar, "date").groupBy("date", *by)
+            .agg(F.hll_sketch_agg("customer_key", F.lit(SKETCH_BITS)).alias("sketch")))
+
+
+def customers_in_periods(days: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Approximate distinct customers of every period of the given lengths, from one ``sketch`` per ``date``.
+
+    Periods end on each day from the first to the last. Days are cut into blocks as long as the
+    period, which then covers the end of one block and the beginning of the next. Running unions
+    from both ends of each block so answer any number of periods with two sketches each.
+    """
+    span = days.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    every = span.where("first IS NOT NULL").select("first", F.explode(F.sequence("first", "last")).alias("date"))
+    placed = (every.join(days, "date", "left").withColumn("place", F.datediff("date", "first"))
+              .withColumn("days", F.explode(F.array(*map(F.lit, lengths)))))
+    block = Window.partitionBy("days", F.floor(F.col("place") / F.col("days")))
+
+    def union(order: Column | str) -> Column:
+        """Union of all sketches from the block's end up to here; NULL while there are none."""
+        running = block.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.when(F.count("sketch").over(running) > 0, F.hll_union_agg("sketch").over(running))
+
+    running = placed.select("days", "date", union("date").alias("upto"), union(F.desc("date")).alias("onward"))
+    begins = running.select("days", F.expr("date_add(date, days - 1)").alias("date"), "onward")
+    both = F.coalesce(F.hll_union("upto", "onward"), "upto", "onward")
+    return (running.select("days", "date", "upto").join(begins, ["days", "date"], "left")
+            .select(F.col("date").alias("period_end"), "days",
+                    F.coalesce(F.hll_sketch_estimate(both), F.lit(0)).cast("double").alias("customers_approx"))
+            .orderBy("period_end", "days"))

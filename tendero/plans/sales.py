@@ -272,3 +272,12 @@ def repair_summary(before: DataFrame, repaired: DataFrame, calendar: DataFrame)
     return (former.join(kept, list(month))
             .select(*month, "lines", "sales", (F.col("former") - F.col("lines")).alias("copies_removed"),
                     "moved_lines").orderBy(*month))
+
+
+def month_totals(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Monthly tickets, customers, units, sales and margin, with the month's key."""
+    return (calendar_lines(facts, calendar, "year", "month").groupBy("year", "month")
+            .agg(M.tickets(), M.customers(), F.sum("quantity").cast("decimal(28,4)").alias("units"),
+                 F.sum("total").cast("decimal(28,2)").alias("sales"),
+                 F.sum("margin").cast("decimal(28,2)").alias("margin"))
+            .withColumn("month_key", F.col("year") * 100 + F.col("month")))

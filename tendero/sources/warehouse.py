@@ -181,6 +181,32 @@ class Warehouse:
         loaded = self.loaded_facts()
         return self.whole_fact(loaded.limit(0)).where(F.col("batch_id") == batch_id)
 
+    def loaded_partitions(self) -> DataFrame:
+        """Month and batch of every line loaded since the last repair; no column of the files is read."""
+        if not self._exists(self._loads_path()):
+            return self.spark.createDataFrame([], "month_key INT, batch_id STRING")
+        return self.facts(TABLES[FACT_TABLE]).select("month_key", "batch_id")
+
+    # ------------------------------------------------------------ summaries of the fact
+
+    def _summary_path(self, name: str) -> str:
+        """Summaries belong to one state of the fact, which a repair replaces."""
+        repaired = self.current_path(FACT_TABLE)
+        return f"{self.path(name)}/{repaired.rsplit('=', 1)[1] if repaired else 'start'}"
+
+    def has_summary(self, name: str) -> bool:
+        return self._exists(self._summary_path(name))
+
+    def read_summary(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._summary_path(name))
+
+    def write_summary(self, name: str, rows: DataFrame, by: str) -> None:
+        """Replace the partitions that ``rows`` fall into, and no others."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(by).parquet(self._summary_path(name)))
+
+    # ------------------------------------------------------------ side tables
+
     def write_batch(self, df: DataFrame, table: str, batch_id: str | Column) -> str:
         """Write one batch's rows of a side table (quarantine, pins), replacing a retry.
 
