@@ -16,7 +16,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tendero.operators import repair, scd
+from tendero.operators import erasure, repair, scd
 from tendero.operators import sales as intake
 from tendero.operators.calendar import session_calendar
 from tendero.operators.runlog import SUCCEEDED
@@ -24,7 +24,7 @@ from tendero.operators.runlog import etl_run_durations as fold_durations
 from tendero.operators.runlog import run_log_fold as fold_runs
 from tendero.plans.sales import repair_summary, sales_with_additions
 from tendero.schemas import POS_FEED, TABLES
-from tendero.session import new_run_dir
+from tendero.session import checkpoint_dir, new_run_dir
 from tendero.sources.tables import lookup_table, read_table
 from tendero.sources.warehouse import FACT_TABLE, PINS, QUARANTINE, Run, Warehouse
 
@@ -47,6 +47,12 @@ EMPLOYEE_COLUMNS = ("employee_key", "employee_id", "employee_number", "full_name
                     "department", "store_id", "hired_on", "terminated_on", "status",
                     "valid_from", "valid_to", "is_current", "version")
 
+ERASURES = "customer_erasures"
+ERASURES_SCHEMA = "request_id BIGINT, customer_id BIGINT, erased_at TIMESTAMP_NTZ"
+ERASED_COLUMNS = ("customer_key", "customer_id", "document_number", "full_name", "first_name", "middle_name",
+                  "first_surname", "second_surname", "email", "phone", "birth_date", "segment", "city",
+                  "valid_from", "valid_to", "is_current", "version")
+
 # Process names used in the run log.
 PROCESS = {"products": "carga_productos", "customers": "carga_clientes",
            "stores": "carga_tiendas", "employees": "carga_empleados",
@@ -72,7 +78,7 @@ def _source(spark: SparkSession, root: str, wh: Warehouse, name: str) -> DataFra
 
 def _feed(spark: SparkSession, root: str, wh: Warehouse, name: str) -> DataFrame:
     """A staging feed under ``root`` with the rows this warehouse consumed flagged."""
-    return wh.feed_state(name, read_table(spark, root, name))
+    return wh.feed_state(name, wh.staged(name, read_table(spark, root, name)))
 
 
 @dataclass
@@ -465,6 +471,31 @@ def full_warehouse_load(spark: SparkSession, root: str, warehouse: str | None =
         "step STRING, rows_processed BIGINT, rows_inserted BIGINT, rows_updated BIGINT")
 
 
+# ---------------------------------------------------------------- erasure
+
+def erase_customers(spark: SparkSession, root: str, warehouse: str | None = None,
+                    as_of: datetime = LOAD_AS_OF) -> DataFrame:
+    """Erase the personal data of customers who asked for it; returns the customer history.
+
+    History, staged records and contact details are written anew, and later loads read the
+    staged records from there, so old ones bring nothing back. Each request is carried out and
+    recorded once, so what a customer gives after it stays.
+    """
+    wh = _warehouse(spark, warehouse, "erase_customers")
+    checkpoint_dir(spark)
+    customers = _source(spark, root, wh, "customer_versions")
+    new = (erasure.requested_erasures(read_table(spark, root, "erasure_requests"), customers)
+           .join(wh.read_parts(ERASURES, ERASURES_SCHEMA), ["request_id", "customer_id"], "left_anti")
+           .withColumn("erased_at", F.lit(as_of).cast("timestamp_ntz")).checkpoint())
+    # The history comes last, as it tells a repeated run which customers a document names.
+    for name, rows in (("customer_feed", wh.staged("customer_feed", read_table(spark, root, "customer_feed"))),
+                       ("customer_contacts", _source(spark, root, wh, "customer_contacts")),
+                       ("customer_versions", customers)):
+        wh.write_snapshot(erasure.without_personal_data(rows, new), name)
+    new.write.mode("append").parquet(wh.path(ERASURES))
+    return wh.current("customer_versions", TABLES["customer_versions"]).select(*ERASED_COLUMNS)
+
+
 # ---------------------------------------------------------------- run log
 
 def run_log_fold(spark: SparkSession, root: str) -> DataFrame:

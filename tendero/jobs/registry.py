@@ -13,7 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.jobs import loads, reports, summaries
-from tendero.streaming import loaders
+from tendero.streaming import alarms, loaders
 
 
 def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -24,4 +24,4 @@ def _jobs(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    **_jobs(reports), **_jobs(loads), **_jobs(summaries), **_jobs(loaders)}
+    **_jobs(reports), **_jobs(loads), **_jobs(summaries), **_jobs(loaders), **_jobs(alarms)}

@@ -128,6 +128,12 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(path)
 
+    def read_parts(self, table: str, schema: str) -> DataFrame:
+        """A table that is written part by part; no rows before the first."""
+        if not self._exists(self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
     # ------------------------------------------------------------ facts
 
     def _loads_path(self) -> str:
@@ -224,13 +230,17 @@ class Warehouse:
 
     def batches(self, table: str) -> DataFrame:
         """All batches of a side table."""
-        schema = batch_schema(table)
-        if not self._exists(self.path(table)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.read_parts(table, batch_schema(table))
 
     # ------------------------------------------------------------ staging feeds
 
+    def staged(self, name: str, given: DataFrame) -> DataFrame:
+        """Staged rows as this warehouse last rewrote them, and the ``given`` ones that came since."""
+        rewritten = self.current(name, TABLES[name])
+        if rewritten is None:
+            return given
+        return rewritten.unionByName(given.join(rewritten, "staging_id", "left_anti").select(*rewritten.columns))
+
     def mark_consumed(self, feed: str, consumed: DataFrame, batch_id: str | Column,
                       at: datetime | None = None) -> None:
         """Record the staging ids a batch consumed from ``feed``, and when; a retry replaces them.
@@ -316,7 +326,7 @@ class LoadedTables:
         if name == FACT_TABLE:
             return self.warehouse.whole_fact(given)
         if name.endswith("_feed"):
-            return self.warehouse.feed_state(name, given)
+            return self.warehouse.feed_state(name, self.warehouse.staged(name, given))
         return self.warehouse.current(name, TABLES[name], given)
 
 

@@ -418,3 +418,24 @@ def test_measures_round_exact_halves_away_from_zero(spark):
     assert got[1] == (Decimal("0.88"), Decimal("0.38"))
     assert got[2] == (Decimal("0.00"), Decimal("0.00"))
     assert got[3] == (Decimal("5.83"), Decimal("2.50"))
+
+
+def test_erased_data_does_not_come_back(spark, root, scratch_dir):
+    before = read_table(spark, root, "customer_versions")
+    first = loads.erase_customers(spark, root, scratch_dir).collect()
+    erased = {r.customer_id for r in first if r.full_name == "ELIMINADO"}
+    staged = read_table(spark, root, "customer_feed").where("NOT processed").where(F.col("customer_id").isin(erased))
+    assert erased and staged.count() > 0
+    assert diff_rows(loads.erase_customers(spark, root, scratch_dir).collect(), first) == []
+    loads.customer_scd2_load(spark, root, scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    personal = ["document_number", "email", "phone"]
+    for name in ("customer_versions", "customer_feed", "customer_contacts"):
+        rows = wh.current(name, TABLES[name])
+        assert rows.columns == read_table(spark, root, name).columns
+        own = rows.where(F.col("customer_id").isin(erased))
+        assert own.count() > 0 and own.where(F.coalesce(*personal).isNotNull() | (F.col("full_name") != "ELIMINADO")).count() == 0
+        assert rows.where(~F.col("customer_id").isin(erased) & (F.col("full_name") == "ELIMINADO")).count() == 0
+    assert wh.current("customer_versions").count() > before.count()  # the load itself took place
+    done = wh.read_parts(loads.ERASURES, loads.ERASURES_SCHEMA)
+    assert done.count() == done.dropDuplicates(["request_id", "customer_id"]).count() > 0
