@@ -7,8 +7,9 @@ written another way: a phone number without its country code, an email with
 Neighbours in the text are linked in a chain. Lookalikes with the same characters,
 however many and far apart, are one node, with a skip link to each pattern match that
 has them too. Pattern matches keep their label; loopy message passing carries it to
-their lookalikes. The link weights are
-learned from a bounded sample of the documents.
+their lookalikes, against what the word before each of them says: "order" tells that a
+number only looks like a phone number. Link weights and words are learned from a
+bounded sample of the documents.
 
 A document without pattern matches gains nothing from the field, and strings that
 resemble no other mention stay unlabelled.
@@ -32,11 +33,12 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 2000
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# A match that cannot begin with a run of characters cannot begin inside it, which keeps the search linear.
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOKALIKE = re.compile(r"(?P<number>[0-9](?:[ ().,/-]{0,2}[0-9]){8,})"
-                        r"|[A-Za-z0-9._%+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+                        r"|(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LONGEST_LOCAL = 1 << 10
 _SIGNS = re.compile(r"[^0-9]")
 _DIGITS = re.compile(r"[0-9]+")
@@ -46,6 +48,10 @@ _PREFIX = 3  # digits that another spelling adds, as in 0049 (0)40 for +49 40
 _TAIL = 9  # last digits that make two numbers the same mention
 _STATES = len(KINDS) + 1  # the last one: no personal data
 _ROUNDS = 20
+_WORD_BEFORE = re.compile(r"([^\W\d_]+)[^\w]*\Z")
+_LONGEST_WORD = 40
+_FEWEST_SEEN = 10  # times that a word must stand before a mention to say anything
+_MOST_SAID = 4.0
 
 
 class Span(NamedTuple):
@@ -55,11 +61,15 @@ class Span(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """How strongly linked mentions share a label, and how much a mention leans to none."""
+    """How strongly linked mentions share a label, how much a mention leans to none, and what words say.
+
+    ``words`` holds, for the word before a mention, the log odds that personal data follows.
+    """
 
     skip: float = 3.0
     chain: float = 0.0
     none: float = 1.0
+    words: dict[str, float] = {}
 
 
 def luhn(digits: str) -> bool:
@@ -175,9 +185,16 @@ def _skips(signatures: list[str]) -> list[tuple[int, int]]:
     return links
 
 
-def field_labels(labels: np.ndarray, signatures: list[str], weights: Weights) -> np.ndarray:
+def _word_before(text: str, start: int) -> str:
+    found = _WORD_BEFORE.search(text, max(0, start - _LONGEST_WORD), start)
+    return found[1].lower() if found else ""
+
+
+def field_labels(labels: np.ndarray, signatures: list[str], weights: Weights,
+                 odds: np.ndarray | None = None) -> np.ndarray:
     """Each mention's likeliest label after loopy message passing.
 
+    ``odds`` are what the words before the mentions say; one node takes their mean.
     ``labels`` are those of pattern matches, which stay, and "none" for lookalikes. Lookalikes
     with one signature are one node: it leans to none once, and its neighbours in the text pull
     by their share of its mentions. So neither their number nor their distance matters.
@@ -198,6 +215,8 @@ def field_labels(labels: np.ndarray, signatures: list[str], weights: Weights) ->
     strength = np.tile(np.append(np.full(len(skips), weights.skip), weights.chain / shares), 2)
     own = np.zeros((count, _STATES))
     own[:, -1] = weights.none
+    if odds is not None:
+        own[:, -1] -= np.bincount(nodes, odds, count) / np.maximum(np.bincount(nodes, minlength=count), 1)
     own[fixed] = np.where(np.arange(_STATES) == labels[fixed, None], 0, -50)
     messages = np.zeros((2 * half, _STATES))
     for _ in range(_ROUNDS):
@@ -227,25 +246,37 @@ def find_spans(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
     alike = [m.kind == len(KINDS) and signature in known for m, signature in zip(mentions, signatures)]
     if not any(alike):
         return spans, []
-    found = field_labels(labels, signatures, weights)
+    odds = np.array([weights.words.get(_word_before(text, m.start), 0.0) for m in mentions])
+    found = field_labels(labels, signatures, weights, odds)
     return spans, [Span(m.start, int(kind), m.end) for m, kind, like in zip(mentions, found, alike)
                    if like and kind < len(KINDS)]
 
 
 def learn(texts: list[str | None]) -> Weights:
-    """Link weights by how often linked pattern matches agree, as log odds against chance."""
+    """Link weights by how often linked pattern matches agree, as log odds against chance.
+
+    Words get the log odds of standing before a pattern match, against standing before a
+    lookalike that resembles none; rare words say nothing.
+    """
     agree = defaultdict(lambda: [1, 1])
+    words = defaultdict(lambda: [0, 0])
     for text in texts:
         spans = pattern_spans(text or "")
-        if len(spans) > 1:
-            signatures = _mentions(text, spans)
-            known = [(m.kind, s) for m, s in zip(*signatures) if m.kind < len(KINDS)]
-            for name, links in (("skip", _skips([s for _, s in known])),
-                                ("chain", zip(range(len(known)), range(1, len(known))))):
-                for a, b in links:
-                    agree[name][known[a][0] == known[b][0]] += 1
+        mentions, signatures = _mentions(text or "", spans)
+        known = [(m.kind, s) for m, s in zip(mentions, signatures) if m.kind < len(KINDS)]
+        resembled = {signature for _, signature in known}
+        for mention, signature in zip(mentions, signatures):
+            if mention.kind < len(KINDS) or signature not in resembled:
+                words[_word_before(text, mention.start)][mention.kind < len(KINDS)] += 1
+        for name, links in (("skip", _skips([s for _, s in known])),
+                            ("chain", zip(range(len(known)), range(1, len(known))))):
+            for a, b in links:
+                agree[name][known[a][0] == known[b][0]] += 1
     odds = {name: float(np.log(same / other * (len(KINDS) - 1))) for name, (other, same) in agree.items()}
-    return Weights(skip=max(odds.get("skip", 0), Weights().skip), chain=min(max(odds.get("chain", 0), 0), 0.5))
+    others, matches = (sum(counts[n] for counts in words.values()) + 2 for n in (0, 1))
+    said = {word: float(np.clip(np.log((yes + 1) / matches) - np.log((no + 1) / others), -_MOST_SAID, _MOST_SAID))
+            for word, (no, yes) in words.items() if word and yes + no >= _FEWEST_SEEN}
+    return Weights(skip=max(odds.get("skip", 0), Weights().skip), chain=min(max(odds.get("chain", 0), 0), 0.5), words=said)
 
 
 def with_spans(documents: DataFrame, weights: Weights, text: str = "text", column: str = "personal") -> DataFrame:

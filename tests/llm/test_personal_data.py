@@ -3,11 +3,15 @@
 All emails, addresses and numbers here are made up for the tests.
 """
 
+import itertools
 import random
 import re
+import time
 
-from tendero.llm.personal_data import (Weights, find_spans, learned_weights, luhn, masked, pattern_spans,
-                                       personal_data_report)
+import numpy as np
+
+from tendero.llm.personal_data import (Weights, field_labels, find_spans, learn, learned_weights, luhn, masked,
+                                       pattern_spans, personal_data_report)
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
          "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -73,6 +77,54 @@ def test_numbers_in_lists_are_told_apart():
         assert [text[s.start:s.end] for s in find_spans(text, Weights())[1]] == wanted, listed
 
 
+def test_words_before_a_number_decide():
+    # Made-up messages: phone numbers follow "call", order numbers "order"; some orders end like a phone number.
+    seen = [f"call +49 40 {555000 + i} or order {7_000_000_000 + 37 * i}" for i in range(300)]
+    weights = learn(seen)
+    assert weights.words["order"] < -2 and weights.words["call"] > 1
+    text = "call +49 40 5550631 today. You may call 0405550631 about it; "
+    for rest, wanted in ("or call 0405550631.", ["0405550631"] * 2), ("", ["0405550631"]):
+        assert [text[s.start:s.end] for s in find_spans(text + rest, weights)[1]][:1] == wanted[:1]
+    other = "call +49 40 5550631 today. We sent order 0405550631 out."
+    assert find_spans(other, weights)[1] == [] and len(find_spans(other, Weights())[1]) == 1
+
+
+def test_field_equals_exact_inference_on_small_cases():
+    rng = random.Random(2)
+    compared = 0
+    for _ in range(300):
+        count = rng.randint(2, 5)
+        signatures = [rng.choice("ab") for _ in range(count)]
+        labels = np.array([rng.choice([0, 3, 4, 4]) for _ in range(count)])
+        odds = np.array([rng.uniform(-4, 2) for _ in range(count)])
+        weights = Weights(skip=rng.uniform(1, 5))
+        free = sorted({s for s, label in zip(signatures, labels) if label == 4})
+        said = {s: np.mean([o for o, t, label in zip(odds, signatures, labels) if t == s and label == 4]) for s in free}
+        scores = {}
+        for chosen in itertools.product(range(5), repeat=len(free)):  # every labelling of the free nodes
+            given = dict(zip(free, chosen))
+            total = sum(weights.none - said[s] for s in free if given[s] == 4)
+            total += sum(weights.skip for s, label in zip(signatures, labels) if label < 4 and given.get(s) == label)
+            scores[chosen] = np.exp(total)
+        found = field_labels(labels, signatures, weights, odds)
+        for place, signature in enumerate(free):
+            belief = np.zeros(5)
+            for chosen, score in scores.items():
+                belief[chosen[place]] += score
+            best = np.sort(belief)
+            if best[-1] > 1.01 * best[-2]:
+                compared += 1
+                assert {found[i] for i in range(count) if signatures[i] == signature and labels[i] == 4} == {belief.argmax()}
+    assert compared > 200
+
+
+def test_long_runs_take_linear_time():
+    start = time.process_time()
+    for run in ("7", "a", "1.", "7 ", "a@", "+1 ", "1(", "a1", "a ("):
+        find_spans("x@y.zz +1 (040) 555-0631 " + run * (1_000_000 // len(run)), Weights())
+    assert time.process_time() - start < 30
+
+
 def test_report_and_masking(spark):
     rows = [(1, "mail a.b@c.de or a.b (at) c.de", "x"), (2, None, None), (3, "", None), (3, "", None),
             (4, "+1 (040) 555-0631 " * 3000, None)]
