@@ -3,7 +3,7 @@
 For each anchor its best partners of the same label are positives, and the best of
 other labels that score nearly as high as a positive are its hard negatives.
 
-Vectors are dealt into shards, and every anchor goes to every shard as a row. A shard
+Vectors are dealt into shards, and every anchor goes to every shard (see ``shards``). A shard
 stores the angle of each vector to a few reference directions and keeps vectors with
 close angles on one page. If an anchor is ``a`` from a direction and a vector ``b``,
 the angle between the two lies between ``|a - b|`` and ``a + b``. That bounds the
@@ -13,7 +13,7 @@ pages whose range meets the wanted scores are scored, in whole numbers.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendero.llm.shards import answers
 from tendero.session import checkpoint_dir
 
 POSITIVES = NEGATIVES = 5
@@ -29,7 +30,6 @@ DIRECTIONS = 12
 FITTED_ROWS = 1024  # vectors that reference directions are chosen from; any directions give right results
 SHARD_ROWS = 16384
 PAGE = 64
-GROUP = 256  # anchors that are compared with a shard at a time
 MARGIN = 1e-6
 _FAR = -np.iinfo(np.int64).max
 
@@ -67,6 +67,7 @@ class Shard:
     low: np.ndarray
     high: np.ndarray
     norms: np.ndarray
+    directions: np.ndarray
 
 
 def build_shard(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> Shard:
@@ -78,20 +79,19 @@ def build_shard(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, direct
     starts = np.arange(0, len(ids), PAGE)
     angles, norms = angles[order], norms[order]
     return Shard(ids[order], labels[order], vectors[order], starts, np.minimum.reduceat(angles, starts),
-                 np.maximum.reduceat(angles, starts), np.maximum.reduceat(norms, starts))
+                 np.maximum.reduceat(angles, starts), np.maximum.reduceat(norms, starts), directions)
 
 
-def page_bounds(shard: Shard, anchors: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def page_bounds(shard: Shard, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest possible score of each anchor (row) with the vectors of each page (column)."""
     exact = anchors.astype(np.float64)
     norms = np.linalg.norm(exact, axis=1)
     near = np.zeros((len(anchors), len(shard.starts)))
     far = np.full(near.shape, np.pi)
-    if directions.shape[1] == anchors.shape[1]:
-        for number, angle in enumerate(_angles(exact, norms, directions).T[:, :, None]):
-            low, high = shard.low[:, number], shard.high[:, number]
-            near = np.maximum(near, np.maximum(low - angle, angle - high))
-            far = np.minimum(far, np.minimum(angle + high, 2 * np.pi - angle - low))
+    for number, angle in enumerate(_angles(exact, norms, shard.directions).T[:, :, None]):
+        low, high = shard.low[:, number], shard.high[:, number]
+        near = np.maximum(near, np.maximum(low - angle, angle - high))
+        far = np.minimum(far, np.minimum(angle + high, 2 * np.pi - angle - low))
     reach = norms[:, None] * shard.norms
     slack = MARGIN * (reach + 1)
     best, worst = np.cos(near), np.cos(np.clip(far, 0, np.pi))
@@ -123,59 +123,9 @@ def best_first(scores: np.ndarray, ids: np.ndarray, most: int) -> np.ndarray:
     return places[np.lexsort((ids[places], -scores[places]))][:most]
 
 
-def _same_place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
-    """Runs of rows of one shard and vector length, and whether they are anchors."""
-    for batch in batches:
-        keys = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
-                         for name in ("shard", "length", "asks")])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(batch)]
-        for first, last in zip(cuts, cuts[1:]):
-            if first < last:
-                shard, length, asks = keys[:, first].tolist()
-                yield (shard, length), bool(asks), batch.slice(first, last - first)
-
-
-def _vectors(rows: pa.RecordBatch, length: int) -> np.ndarray:
-    return rows.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(len(rows), length)
-
-
-def _compare(rows: DataFrame, anchors: DataFrame, directions: np.ndarray, shards: int,
-             choose: Callable[[Shard, np.ndarray, list[dict], np.ndarray], Iterator[tuple]],
-             names: list[str]) -> DataFrame:
-    """What ``choose`` takes from every shard of ``rows`` for ``anchors``, ``GROUP`` of them at a time.
-
-    Both arrive as rows sorted by shard, vectors first, so a task holds one shard and a few anchors.
-    """
-    length = F.size("vector").alias("length")
-    stored = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), length,
-                         F.lit(False).alias("asks"), "*")
-    sent = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), length,
-                          F.lit(True).alias("asks"), "*")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, shard, parts = None, None, []
-        for found, asks, piece in _same_place(batches):
-            if found != place:
-                place, shard, parts = found, None, []
-            if not asks:
-                parts.append((*(piece.column(c).to_numpy() for c in ("vec_id", "label")), _vectors(piece, place[1])))
-                continue
-            if parts:
-                shard, parts = build_shard(*map(np.concatenate, zip(*parts)), directions), []
-            for first in range(0, len(piece) if shard else 0, GROUP):
-                group = piece.slice(first, GROUP)
-                rows = list(choose(shard, _vectors(group, place[1]), group.drop_columns(["vector"]).to_pylist(), directions))
-                yield pa.record_batch([pa.array(column, pa.int64()) for column in list(zip(*rows)) or [[]] * len(names)],
-                                      names=names)
-
-    return (stored.unionByName(sent, allowMissingColumns=True).repartition(shards, "shard")
-            .sortWithinPartitions("shard", "length", "asks")
-            .mapInArrow(run, ", ".join(f"{name} BIGINT" for name in names)))
-
-
-def _positives(shard: Shard, vectors: np.ndarray, anchors: list[dict], directions: np.ndarray) -> Iterator[tuple]:
+def _positives(shard: Shard, vectors: np.ndarray, anchors: list[dict]) -> Iterator[tuple]:
     """The shard's best rows of each anchor's label. The most promising pages set what the others must reach."""
-    _, most = page_bounds(shard, vectors, directions)
+    _, most = page_bounds(shard, vectors)
     first = np.argsort(-most, axis=1)[:, :4]
     wanted = np.zeros(most.shape, bool)
     np.put_along_axis(wanted, first, True, axis=1)
@@ -192,9 +142,9 @@ def _positives(shard: Shard, vectors: np.ndarray, anchors: list[dict], direction
                 yield anchor["vec_id"], shard.ids[at], row[at]
 
 
-def _negatives(shard: Shard, vectors: np.ndarray, anchors: list[dict], directions: np.ndarray) -> Iterator[tuple]:
+def _negatives(shard: Shard, vectors: np.ndarray, anchors: list[dict]) -> Iterator[tuple]:
     """The shard's best rows of other labels in the score window of each positive."""
-    least, most = page_bounds(shard, vectors, directions)
+    least, most = page_bounds(shard, vectors)
     highest = np.array([max(p["score"] for p in a["positives"]) for a in anchors])
     lowest = np.array([min(p["score"] for p in a["positives"]) for a in anchors]) * (NEAR_PERCENT / 100)
     scores = score_pages(shard, vectors, (most >= lowest[:, None]) & (least <= highest[:, None]))
@@ -220,15 +170,16 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     are compared. Returns ``anchor_id``, ``positive_id``, ``rank``, ``negative_id`` and both scores; an
     anchor without positives, or a positive without such rows, gives none.
     """
-    spark = rows.sparkSession
-    count = rows.count()
-    shards = max(-(-count // SHARD_ROWS), min(spark.sparkContext.defaultParallelism, -(-count // 1024)), 1)
     directions = reference_directions(rows)
-    found = _compare(rows, anchors, directions, shards, _positives, ["anchor_id", "vec_id", "score"])
+
+    def build(table: pa.Table, vectors: np.ndarray) -> Shard:
+        return build_shard(table["vec_id"].to_numpy(), table["label"].to_numpy(), vectors, directions)
+
+    found = answers(rows, anchors, SHARD_ROWS, build, _positives, ["anchor_id", "vec_id", "score"])
     best = _ranked(found, ["anchor_id"], "score", "vec_id", POSITIVES).groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct("vec_id", "score")).alias("positives"))
-    found = _compare(rows, anchors.join(best, "vec_id"), directions, shards, _negatives,
-                     ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
+    found = answers(rows, anchors.join(best, "vec_id"), SHARD_ROWS, build, _negatives,
+                    ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
     return _ranked(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", NEGATIVES).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 

@@ -1,21 +1,19 @@
 """Exact top-k vectors by inner product, searched best-first in M-trees.
 
 Vectors are dealt by id into shards of a few thousand, and each shard becomes one
-M-tree, kept as a row of paged nodes: every node has a routing vector, a covering
+M-tree of paged nodes (see ``shards`` for how queries reach it): every node has a routing vector, a covering
 radius and the distance to its parent's routing vector. Inner products become
 distances by one more coordinate that gives all vectors of a tree the same length.
 A search opens the most promising node first; the triangle inequality over the
 stored distances rules out nodes and vectors whose own distance then need not be
 computed. Ranges keep a margin for rounding, and scores are integer products.
 
-Queries go to the shards in blocks of a fixed size, one pass per block; a task
-sends its best ``k`` of each query, which Spark merges.
+A task sends its best ``k`` of each query, which Spark merges.
 """
 
 from __future__ import annotations
 
 import heapq
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,14 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendero.session import checkpoint_dir
+from tendero.llm.shards import answers
 
 SHARD_VECTORS = 8192
-QUERY_BLOCK = 4096
 PAGE = 128
 MARGIN = 1e-3
 SCALE = 256
-_FOUND = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
 @dataclass
@@ -145,33 +141,6 @@ def search(tree: Tree, query_id: int | None, query: np.ndarray, k: int) -> list[
     return [(-score, i) for score, i in best]
 
 
-def build_index(vectors: DataFrame) -> DataFrame:
-    """One row per tree from ``vec_id`` and ``vector`` (an array of whole numbers).
-
-    Vectors of different lengths go to different trees. Equal vectors fill pages of their own.
-    """
-    shards = -(-vectors.count() // SHARD_VECTORS) or 1
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list] = {}
-        for batch in batches:
-            column = batch.column("vector")
-            sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-            ids = batch.column("vec_id").to_numpy(zero_copy_only=False)
-            for size in np.unique(sizes).tolist():
-                chosen = sizes == size
-                values = column.filter(pa.array(chosen)).flatten().to_numpy(zero_copy_only=False)
-                parts.setdefault(size, []).append((ids[chosen], values.reshape(chosen.sum(), size)))
-        for size, found in parts.items():
-            ids, values = map(np.concatenate, zip(*found))
-            for first in range(0, len(ids), 2 * SHARD_VECTORS):
-                tree = build_tree(ids[first:first + 2 * SHARD_VECTORS], values[first:first + 2 * SHARD_VECTORS])
-                yield pa.record_batch([pa.array([size]), pa.array([pickle.dumps(tree)], pa.binary())],
-                                      names=["size", "tree"])
-
-    return vectors.select("vec_id", "vector").repartition(shards, "vec_id").mapInArrow(run, "size BIGINT, tree BINARY")
-
-
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Per query (``vec_id``, ``vector``), the ``k`` other vectors with the highest inner products:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -180,30 +149,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     64 bits. Every id counts once, as query and as partner: where rows repeat an id, with the same
     vector or others, the best score between any two of their vectors is the pair's.
     """
-    spark = vectors.sparkSession
     queries = queries.select("vec_id", "vector").distinct()
-    blocks = -(-queries.count() // QUERY_BLOCK) or 1
-    index = build_index(vectors)
-    if blocks > 1:
-        checkpoint_dir(spark)
-        index = index.checkpoint()
-    found = None
-    for number in range(blocks):
-        chosen = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
-        asked = [(r.vec_id, np.array(r.vector, np.int64)) for r in chosen.collect()]
-
-        def run(batches: Iterator[pa.RecordBatch], asked: list = asked) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for size, packed in zip(batch.column("size").to_pylist(), batch.column("tree").to_pylist()):
-                    tree = pickle.loads(packed)
-                    rows = [(query_id, i, score) for query_id, query in asked if len(query) == size
-                            for score, i in search(tree, query_id, query, k)]
-                    yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)]
-                                          if rows else [pa.array([], pa.int64())] * 3,
-                                          names=["query_id", "vec_id", "score"])
-
-        part = index.mapInArrow(run, _FOUND)
-        found = part if found is None else found.union(part)
+
+    def build(table: pa.Table, values: np.ndarray) -> Tree:
+        return build_tree(table["vec_id"].to_numpy(), values)
+
+    def answer(tree: Tree, asked: np.ndarray, rows: list[dict]) -> Iterator[tuple]:
+        for row, query in zip(rows, asked):
+            for score, vec_id in search(tree, row["vec_id"], query, k):
+                yield row["vec_id"], vec_id, score
+
+    found = answers(vectors.select("vec_id", "vector"), queries, SHARD_VECTORS, build, answer, ["query_id", "vec_id", "score"])
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -37,9 +37,11 @@ from tendero.session import checkpoint_dir
 
 NO_ID = np.iinfo(np.int64).max
 SORTED_AT_ONCE = 1 << 19
+TASK_BYTES = 1 << 26  # text that one group of documents, and the anchors of one task, come from at most
+LONGEST_WINDOW = (1 << 16) - 1  # as an anchor's windows are counted in two bytes
 
 #: A stretch of ``count`` windows of one document. ``tag`` tells rows with the same id apart.
-PLACE = [("doc", "<i8"), ("tag", "<u4"), ("start", "<u4"), ("count", "u1")]
+PLACE = [("doc", "<i8"), ("tag", "<u4"), ("start", "<u4"), ("count", "<u2")]
 ANCHOR = np.dtype([("key", "<u8"), ("cover", "<u8"), *PLACE])
 SENT_ANCHOR = np.dtype([("key", "<u4"), ("cover", "<u8"), *PLACE])  # the task stands for the other half
 PLACE = np.dtype(PLACE)
@@ -436,7 +438,10 @@ def without_repeats(documents: DataFrame, layout: Layout, kind: np.dtype) -> Dat
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if layout.window > LONGEST_WINDOW:
+        raise ValueError(f"windows may have {LONGEST_WINDOW} units at most")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
     homes = 2 * tasks + 1
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     sent = documents.mapInArrow(_send_anchors(layout, tasks, homes), SENT_DDL)

@@ -19,10 +19,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendero.llm.components import connected
+from tendero.functions.graph import connected
 from tendero.llm.texts import byte_view, runs
 from tendero.session import checkpoint_dir
 
@@ -71,10 +71,11 @@ def with_fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS, text: st
     return wide.mapInArrow(run, wide.schema)
 
 
-def linked_fingerprints(fingerprints: DataFrame, limit: int = MAX_BITS) -> DataFrame:
+def linked_fingerprints(fingerprints: DataFrame, limit: int = MAX_BITS, groups: int | None = None) -> DataFrame:
     """All pairs ``(a, b)``, a < b, of distinct values of ``fingerprint`` at most ``limit`` bits apart.
 
     A value has few possible partners however large a group of copies is, as copies share one.
+    ``groups`` (``limit + 3`` by default, at most 32) sets how finely the grid divides them.
     """
     evens = F.lit(0x5555555555555555)
     low = F.col("fingerprint").bitwiseAND(evens)
@@ -82,9 +83,9 @@ def linked_fingerprints(fingerprints: DataFrame, limit: int = MAX_BITS) -> DataF
     # A segment's count of 0, 1 or 2 is written as that many ones, which makes the Manhattan
     # distance of two vectors the bit distance of what is written.
     unary = low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
-    groups = [sum(3 << 2 * place for place in range(32) if place * (limit + 3) // 32 == group)
-              for group in range(limit + 3)]
-    masks = [sum(chosen) for chosen in combinations(groups, 3)]
+    count = groups or limit + 3
+    parts = [sum(3 << 2 * place for place in range(32) if place * count // 32 == part) for part in range(count)]
+    masks = [sum(chosen) for chosen in combinations(parts, count - limit)]
     signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     vectors = fingerprints.select("fingerprint").distinct().select("fingerprint", unary.alias("vector"))
     cells = vectors.select("fingerprint", "vector", F.posexplode(F.array(*map(F.lit, signed))).alias("grid", "mask"))
@@ -119,13 +120,19 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, limit: int
 
 
 def one_of_each(documents: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, all columns kept."""
+    """One document of each group of near duplicates, the one with the smallest id, all columns kept.
+
+    NULL and wordless texts are duplicates of each other. Where several rows carry a group's smallest
+    id, or none has an id, the row with the least hash of all its columns stays.
+    """
     checkpoint_dir(documents.sparkSession)
     found = with_fingerprints(documents.select("doc_id", "text"), words).drop("text").checkpoint()
     groups = groups_of(found, limit).checkpoint()
+    unclear = found.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    if unclear.isEmpty():  # ids then tell rows apart, and texts need not be read for their fingerprints again
+        copies = found.join(groups, "fingerprint").where("doc_id <> component_id").select("doc_id")
+        return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
     marked = with_fingerprints(documents.select(F.struct("*").alias("row"), "doc_id", "text"), words).drop("text")
     kept = marked.join(groups, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    unclear = found.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
-    if not unclear.isEmpty():  # several rows may then carry a group's smallest id
-        kept = kept.dropDuplicates(["component"])
-    return kept.select("row.*")
+    order = Window.partitionBy("component").orderBy(F.xxhash64("row"))
+    return kept.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")

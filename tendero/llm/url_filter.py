@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.components import connected
+from tendero.functions.graph import connected
 
 CANONICAL = (r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""")
 REFRESH = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""")
@@ -66,6 +66,22 @@ def _without_dots(path: Column) -> Column:
     return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
 
 
+def without_entities(markup: Column) -> Column:
+    """An attribute's text with its character references read: ``&amp;`` and the like, and ASCII numbers."""
+    numbers = F.array_distinct(F.regexp_extract_all(markup, F.lit(r"(?i)&#(x0*[0-7]?[0-9a-f]|0*1?[0-9]?[0-9]);"), 1))
+
+    def read(text: Column, number: Column) -> Column:
+        hexadecimal = F.lower(number).startswith("x")
+        code = F.when(hexadecimal, F.conv(F.substring(number, 2, 10), 16, 10)).otherwise(number).cast("int")
+        said = F.when(code == 38, "&amp;").otherwise(F.char(code))
+        return F.when(code.between(1, 127), F.replace(text, F.concat(F.lit("&#"), number, F.lit(";")), said)).otherwise(text)
+
+    text = F.aggregate(numbers, markup, read)
+    for name, sign in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("amp", "&")):
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(sign))
+    return text
+
+
 def full_address(target: Column, page: Column) -> Column:
     """The URL that a link on ``page`` leads to."""
     path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
@@ -89,7 +105,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     targets = [F.when(F.col("html").rlike(f"(?i){word}"), F.regexp_extract("html", pattern, 1))
                for word, pattern in (("canonical", CANONICAL), ("http-equiv", REFRESH))]
     links = pages.select("url", F.explode(F.array(*targets)).alias("target")).where("target <> ''")
-    full = full_address(F.col("target"), own)
+    full = full_address(without_entities(F.col("target")), own)
     return links.select(address(own).alias("a"), address(full).alias("b")).where("a <> b")
 
 

@@ -24,6 +24,21 @@ def expected(text, items, window=10):
     return len(words), len(hit), ",".join(sorted(found))
 
 
+def longest(text, items, window=10):
+    """Each item's longest common stretch with the text, the first of equal ones, if it holds a window."""
+    words, best = words_of(text), {}
+    for item, passage in items:
+        parts = words_of(passage)
+        for at in range(len(words)):
+            for start in range(len(parts)):
+                size = 0
+                while at + size < len(words) and start + size < len(parts) and words[at + size] == parts[start + size]:
+                    size += 1
+                if size >= min(window, len(parts)):
+                    best[str(item)] = min(best.get(str(item), (0,)), (-size, at, start))
+    return sorted((item, at, start, -size) for item, (size, at, start) in best.items())
+
+
 def test_matches_a_plain_search(spark):
     rng = random.Random(3)
     make = lambda n: rng.choice([" ", "-", "\n"]).join(rng.choice(["Ab", "é", "c1", "d"]) for _ in range(n))
@@ -40,6 +55,7 @@ def test_matches_a_plain_search(spark):
             n_hit = sum(s.stop - s.start for s in row.found.hits)
             got = row.found.n_words, n_hit, ",".join(row.found["items"])
             assert got == expected(texts[row.doc_id], items), row.doc_id
+            assert [tuple(m) for m in row.found.longest] == longest(texts[row.doc_id], items)
 
 
 def test_clean_documents_keep_all_their_columns(spark):

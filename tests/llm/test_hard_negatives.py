@@ -43,7 +43,6 @@ def test_equals_comparing_all_rows(spark, monkeypatch):
     assert len(wanted) > 500
     assert sorted(map(tuple, mining.mine_embeddings(table, 20).collect())) == wanted
     monkeypatch.setattr(mining, "SHARD_ROWS", 100)
-    monkeypatch.setattr(mining, "GROUP", 7)
     assert sorted(map(tuple, mining.mine_embeddings(table, 20).collect())) == wanted
     assert mining.mine_embeddings(table.limit(0)).count() == 0
 
@@ -55,7 +54,7 @@ def test_page_bounds_hold_and_rule_pages_out():
     directions = centres[:8] / np.linalg.norm(centres[:8], axis=1, keepdims=True)
     shard = mining.build_shard(np.arange(3000), np.zeros(3000, int), vectors, directions)
     anchors = np.concatenate([vectors[:50], -vectors[:5], np.zeros((1, 16), int)])
-    least, most = mining.page_bounds(shard, anchors, directions)
+    least, most = mining.page_bounds(shard, anchors)
     scores = anchors @ shard.vectors.T
     page = np.arange(3000) // mining.PAGE
     assert (scores >= least[:, page]).all() and (scores <= most[:, page]).all()

@@ -29,7 +29,6 @@ def test_equals_all_pairs(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = sorted(map(tuple, nearest_embeddings(table, 10, 5).collect()))
     assert got == expected(rows, 10, 5)
-    monkeypatch.setattr(metric_search, "QUERY_BLOCK", 90)
     monkeypatch.setattr(metric_search, "SHARD_VECTORS", 500)
     assert sorted(map(tuple, nearest_embeddings(table, 10, 5).collect())) == got
     assert nearest_embeddings(table.limit(0)).count() == 0

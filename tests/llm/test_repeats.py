@@ -97,3 +97,13 @@ def test_odd_tables(spark):
     long = "".join(random.Random(1).choices("abcdefgh ", k=300_000))
     docs = spark.createDataFrame([(2, long, 0), (None, long, 1), (1, "x", 2)], "doc_id long, text string, home int")
     assert {r.doc_id: r.n_removed for r in string_report(docs).collect()} == {1: 0, 2: 0, None: 300_000}
+
+
+def test_long_windows(spark):
+    # 400 equal bytes and more: an anchor then stands for more windows than a byte can count.
+    rng = random.Random(1)
+    text = "".join(rng.choices("abcdefgh", k=3000))
+    docs = spark.createDataFrame([(1, text), (2, "x" + text), (3, text[:399] + "y")], "doc_id long, text string")
+    for window in (270, 400):
+        kept = {r.doc_id: bytes(r.kept).decode() for r in without_repeated_strings(docs, window).collect()}
+        assert kept == {1: text, 2: "x", 3: text[:399] + "y" if window == 400 else "y"}

@@ -45,6 +45,9 @@ def test_groups_equal_a_pairwise_search(spark):
     assert {r.doc_id: r.component_id for r in rows} == expected
     assert len(set(expected.values())) < len(texts) - 12
     doubled = docs.union(docs).withColumn("row", docs.doc_id).withColumn("component", docs.text)
+    single = one_of_each(docs.withColumn("component", docs.text))
+    assert single.columns == ["doc_id", "text", "component"]
+    assert sorted(r.doc_id for r in single.collect()) == sorted(set(expected.values()))
     kept = one_of_each(doubled)
     assert kept.columns == doubled.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
@@ -57,10 +60,11 @@ def test_every_link_within_three_bits_is_found(spark):
         for _ in range(5):
             values.add(value ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))))
     signed = [v - (1 << 64) if v >> 63 else v for v in values]
-    found = linked_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    table = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
     expected = {(a, b) for a in signed for b in signed
                 if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
-    assert {tuple(r) for r in found.collect()} == expected
+    for groups in (None, 8):
+        assert {tuple(r) for r in linked_fingerprints(table, groups=groups).collect()} == expected
 
 
 def test_documents_without_ids_and_empty_tables(spark):

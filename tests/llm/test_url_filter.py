@@ -2,8 +2,10 @@
 
 import random
 
-from tendero.llm.components import connected
-from tendero.llm.url_filter import Rule, full_address, judge_pages
+from pyspark.sql import functions as F
+
+from tendero.functions.graph import connected
+from tendero.llm.url_filter import Rule, address, full_address, judge_pages, without_entities
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/x/"), Rule("block", "com", "/ads"),
          Rule("allow", "ok.com", "/ads/fine")]
@@ -46,6 +48,42 @@ def test_relative_links(spark):
     assert {r.page_id: r.verdict for r in rows.collect()} == {1: "block", 2: "block"}
 
 
+def test_links_are_read_as_markup(spark):
+    pages = [(1, "http://m.net/1?a=1&b=2", None), (2, "http://n.net/2", '<link rel=canonical href="//m.net/1?a=1&amp;b=2">'),
+             (3, "http://n.net/3", '<link rel=canonical href="http:&#47;&#x2F;m.net/1?a=1&#38;b=2">')]
+    rows = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [Rule("block", "m.net", "/1")])
+    assert {r.page_id: r.verdict for r in rows.collect()} == {1: "block", 2: "block", 3: "block"}
+    once = spark.sql("SELECT '&amp;lt;&#38;gt;&lt;&#169;&#X41;' AS said").select(without_entities(F.col("said"))).first()[0]
+    assert once == "&lt;&gt;<&#169;A"
+
+
+def test_verdicts_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    hosts, paths = ["a.org", "b.a.org", "ba.org", "c.com"], ["", "/", "/x", "/x/y", "/z"]
+    rules = [Rule(rng.choice(["allow", "block"]), host, path) for host, path in
+             [("a.org", "/x"), ("b.a.org", "/"), ("org", "/x/y"), ("c.com", "/z"), ("com", "/x")]]
+    urls = [f"http://{host}{path}?{n}" for host in hosts for path in paths for n in range(3)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(35)]
+
+    def ruled(url):
+        host, _, path = url.removeprefix("http://").partition("?")[0].partition("/")
+        path = "/" + path if _ else ""
+        fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        return max(fits, key=lambda r: (len(r.host + r.path), len(r.host))).verdict if fits else None
+
+    def aliases(url):
+        found = {url}
+        while more := {b for a, b in links + [(b, a) for a, b in links] if a in found} - found:
+            found |= more
+        return found
+
+    expected = {n: ruled(url) or ("block" if "block" in map(ruled, aliases(url)) else "allow") for n, url in enumerate(urls)}
+    pages = spark.createDataFrame([(n, u, None) for n, u in enumerate(urls)], "page_id long, url string, html string")
+    pairs = spark.createDataFrame(links, "a string, b string").select(*(address(F.col(c)).alias(c) for c in "ab"))
+    assert {r.page_id: r.verdict for r in judge_pages(pages, rules, pairs).collect()} == expected
+    assert len(set(expected.values())) == 2
+
+
 def test_components_of_chains_stars_and_rings(spark):
     rng = random.Random(8)
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200)]
