@@ -159,7 +159,8 @@ def encode(documents: DataFrame, tokens: list[bytes], text: str = "text", ids: s
            pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The rows with their texts' token ids in column ``ids`` (replaced if it exists).
 
-    NULL and empty texts give an empty list. Special tokens in a text are ordinary text.
+    NULL and empty texts give an empty list. Special tokens in a text are ordinary text. Every row
+    is encoded by itself, repeated ones too.
     """
     wide = documents.withColumn(ids, F.lit(None).cast("array<int>"))
     return wide.mapInArrow(_encoding(tokens, text, ids, pattern), wide.schema)

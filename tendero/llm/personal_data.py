@@ -281,7 +281,8 @@ def learn(texts: list[str | None]) -> Weights:
 
 def with_spans(documents: DataFrame, weights: Weights, text: str = "text", column: str = "personal") -> DataFrame:
     """The rows with ``column`` (replaced if it exists): every span's kind, start, end (in code
-    points, end exclusive) and whether the random field added it, by start and kind."""
+    points, end exclusive) and whether the random field added it, by start and kind. A NULL text
+    has none; equal texts have equal spans."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                ("added", pa.bool_())]))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tendero.llm.texts import byte_view, runs
 
 SAMPLE_ROWS = 4000
+SAMPLE_BYTES = 1 << 16  # longest text that is learned from; longer ones are scored like all others
 ACCEPTED = 0.3
 STEP = 8  # a chunk is two steps long, so neighbours overlap by half
 REACH = 40  # how far back repeated bytes are noticed
@@ -147,17 +148,22 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Net
     """Learn from at most ``rows`` labelled documents outside the held-out fifth.
 
     The sample is drawn by a hash of the id, so repeated fits agree; labels other than 0 and 1
-    and NULL ids are passed over. The driver holds these texts while it trains.
+    and NULL ids are passed over, and so are texts of more than ``SAMPLE_BYTES``. The driver holds
+    these texts while it trains, at most ``rows * SAMPLE_BYTES``.
     """
     sample = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
               .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(rows))
-    found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    short = F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_BYTES
+    found = (documents.select("doc_id", "text").where(short).join(F.broadcast(sample), "doc_id")
              .orderBy(F.xxhash64("doc_id"), "quality", "text").limit(rows).collect())
     return train([r.text for r in found], [r.quality for r in found])
 
 
 def with_scores(documents: DataFrame, net: Network, text: str = "text", column: str = "score") -> DataFrame:
-    """The rows with their score in ``column`` (replaced if it exists); NULL counts as empty text."""
+    """The rows with their score in ``column`` (replaced if it exists).
+
+    NULL counts as empty text. Every row is scored, repeated ones alike.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = byte_view(batch.column(text))
@@ -178,6 +184,9 @@ def quality_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents scored at least ``ACCEPTED``, with their own columns."""
+    """The documents scored at least ``ACCEPTED``, with their own columns.
+
+    A NULL text is scored as an empty one; equal rows stay or go together.
+    """
     marked = documents.select(F.struct("*").alias("row"), "text")
     return with_scores(marked, fit(documents, labels)).where(F.col("score") >= ACCEPTED).select("row.*")
