@@ -3,6 +3,10 @@
 Stages run in order over all that the one before kept: reject poor text, keep one of
 each group of near duplicates, drop documents that repeat benchmark passages, mask
 personal data, encode. All but the last return the documents' own columns.
+
+A NULL text counts as an empty one and stays NULL until it is encoded, to no ids. Empty texts
+are near duplicates of each other, as are repeated rows, so one of them stays at most. An
+empty table stays empty through all stages.
 """
 
 from __future__ import annotations
