@@ -24,28 +24,30 @@ def purchase_sequences(histories: DataFrame, one_in: int = 5) -> DataFrame:
     can be complete is kept, as what follows it may start there. A pattern that too few follow
     is dropped, for no longer one could have more followers.
     """
-    checkpoint_dir(histories.sparkSession)
-    histories = histories.checkpoint()
-    everyone = histories.agg(F.count_distinct("customer_id")).first()[0]
     spark = histories.sparkSession
+    checkpoint_dir(spark)
+    histories = histories.groupBy("customer_id", "category").agg(F.collect_set("day").alias("days")).checkpoint()
+    everyone = histories.agg(F.count_distinct("customer_id")).first()[0]
     found = spark.createDataFrame([], "pattern ARRAY<STRING>, customers BIGINT")
 
-    def followed(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """(ends, followers) of the patterns that enough customers follow."""
-        ends = ends.checkpoint()
-        counts = ends.groupBy("pattern").agg(F.count("*").alias("customers")).where(
-            F.col("customers") * one_in >= everyone).checkpoint()
-        return ends.join(counts, "pattern", "left_semi"), counts
-
-    ends, counts = followed(histories.groupBy("customer_id", F.array("category").alias("pattern"))
-                            .agg(F.min("day").alias("day")))
-    steps = histories.join(counts.select(F.col("pattern")[0].alias("category")), "category", "left_semi").select(
-        "customer_id", F.col("day").alias("next_day"), "category").checkpoint()
-    while not counts.isEmpty():
-        ends, counts = followed(
-            ends.join(steps, "customer_id").where("next_day > day")
-            .groupBy("customer_id", F.array_append("pattern", F.col("category")).alias("pattern"))
-            .agg(F.min("next_day").alias("day")))
-        found = found.unionByName(counts)
+    # Customers carry a pattern's number; what it stands for is kept once.
+    patterns = spark.range(1).select(F.lit(0).cast("bigint").alias("number"), F.array().cast("array<string>").alias("pattern"))
+    ends = histories.select("customer_id", F.lit(0).cast("bigint").alias("number"), F.lit(None).cast("date").alias("day")).distinct()
+    steps = histories
+    while not patterns.isEmpty():
+        following = F.array_min(F.filter("days", lambda d: F.col("day").isNull() | (d > F.col("day"))))
+        longer = ends.join(steps, "customer_id").select(
+            "customer_id", "number", "category", following.alias("day")).where("day IS NOT NULL").checkpoint()
+        counts = longer.groupBy("number", "category").agg(F.count("*").alias("customers")).where(
+            F.col("customers") * one_in >= everyone)
+        kept = counts.join(patterns, "number").select(
+            "number", "category", "customers", F.array_append("pattern", F.col("category")).alias("pattern"),
+            F.xxhash64("number", "category").alias("next_number")).checkpoint()
+        ends = longer.join(kept.select("number", "category", "next_number"), ["number", "category"]).select(
+            "customer_id", F.col("next_number").alias("number"), "day")
+        if steps is histories:  # rarer categories are in no pattern
+            steps = histories.join(kept.select("category"), "category", "left_semi").checkpoint()
+        patterns = kept.select(F.col("next_number").alias("number"), "pattern")
+        found = found.unionByName(kept.where(F.size("pattern") > 1).select("pattern", "customers"))
     return found.select("pattern", "customers", (F.col("customers") / F.lit(everyone)).alias("support")).orderBy(
         F.desc("customers"), "pattern")
