@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -103,47 +104,62 @@ def _run_logged(wh: Warehouse, process: str, batch_id: str, body) -> StepCounts:
     return counts
 
 
-def _merge_dimension(wh: Warehouse, feed: DataFrame, result: scd.MergeResult,
-                     table: str, feed_table: str, step: str, batch_id: str) -> StepCounts:
-    """Write the merged dimension, quarantine records that lack a required value, then
-    record all pending staging rows as consumed."""
+def _merge_dimension(wh: Warehouse, feed: DataFrame, merge: Callable[[DataFrame], scd.MergeResult],
+                     table: str, feed_table: str, step: str, batch_id: str,
+                     member: Column | None = None) -> StepCounts:
+    """Write what the merge changes, quarantine records that lack a required value, then
+    record all pending staging rows as consumed.
+
+    Where the order of staging decides which record of a ``member`` holds, one that arrives
+    after a later record was merged changes nothing.
+    """
     waiting = intake.pending(feed)
+    result = merge(waiting if member is None else wh.not_superseded(feed_table, waiting, member))
     rejected = waiting.withColumn("reason", scd.missing_value(feed_table)).where("reason IS NOT NULL")
     wh.write_batch(rejected.drop("batch_id"), f"{feed_table}_quarantine", batch_id)
     processed = waiting.count()
     actions = {r["action"]: r["count"] for r in result.changes.groupBy("action").count().collect()}
     inserted = actions.get("insert", 0) + actions.get("close", 0)
     updated = actions.get("close", 0) + actions.get("overwrite", 0)
-    wh.write_snapshot(result.dim, table)
-    wh.mark_consumed(feed_table, waiting, batch_id)
+    if inserted or updated or wh.current_path(table) is None:
+        wh.write_changes(result.written, table, result.dim)
+    # Named apart from the batch: a second merge under its id must not replace the ids of the first.
+    wh.mark_consumed(feed_table, waiting, f"{batch_id}_{uuid.uuid4().hex[:12]}", member=member)
     return StepCounts(step, processed, inserted, updated)
 
 
 def load_products(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                   loaded_at: datetime | None = None) -> StepCounts:
     return _run_logged(wh, PROCESS["products"], batch_id, lambda: _merge_dimension(
-        wh, feed, scd.merge_products(dim, feed, loaded_at),
+        wh, feed, lambda records: scd.merge_products(dim, records, loaded_at),
         "product_versions", "product_feed", "products", batch_id))
 
 
 def load_customers(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                    as_of: datetime) -> StepCounts:
-    return _run_logged(wh, PROCESS["customers"], batch_id, lambda: _merge_dimension(
-        wh, feed, scd.merge_customers(dim, feed, as_of),
-        "customer_versions", "customer_feed", "customers", batch_id))
+    return _run_logged(wh, PROCESS["customers"], batch_id,
+                       lambda: merge_customer_records(wh, dim, feed, batch_id, as_of))
+
+
+def merge_customer_records(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
+                           as_of: datetime) -> StepCounts:
+    """The customer load without its entries in the run log."""
+    return _merge_dimension(
+        wh, feed, lambda records: scd.merge_customers(dim, records, as_of),
+        "customer_versions", "customer_feed", "customers", batch_id, F.col("customer_id"))
 
 
 def load_stores(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                 as_of: datetime) -> StepCounts:
     return _run_logged(wh, PROCESS["stores"], batch_id, lambda: _merge_dimension(
-        wh, feed, scd.merge_stores(dim, feed, as_of),
-        "store_versions", "store_feed", "stores", batch_id))
+        wh, feed, lambda records: scd.merge_stores(dim, records, as_of),
+        "store_versions", "store_feed", "stores", batch_id, scd.normalized_code("store_code")))
 
 
 def load_employees(wh: Warehouse, dim: DataFrame, feed: DataFrame, batch_id: str,
                    loaded_at: datetime | None = None) -> StepCounts:
     return _run_logged(wh, PROCESS["employees"], batch_id, lambda: _merge_dimension(
-        wh, feed, scd.merge_employees(dim, feed, loaded_at),
+        wh, feed, lambda records: scd.merge_employees(dim, records, loaded_at),
         "employee_versions", "employee_feed", "employees", batch_id))
 
 

@@ -88,7 +88,10 @@ class ScdSpec:
 
 @dataclass
 class MergeResult:
+    """A merged dimension, and of its rows those that the merge added or changed."""
+
     dim: DataFrame
+    written: DataFrame
     changes: DataFrame
     inserted: DataFrame
     closed: DataFrame
@@ -141,7 +144,6 @@ def scd2_merge(dim: DataFrame, winners: DataFrame, spec: ScdSpec,
         F.col("current_key").alias(sk), F.col("action").alias("_action"),
         F.col("effective").alias("_effective"),
         *[F.col(c).alias(f"_new_{c}") for c in spec.overwrite])
-    updated = dim.join(touching, sk, "left")
     closing = F.col("_action") == "close"
     rewriting = F.col("_action") == "overwrite"
     columns = []
@@ -156,7 +158,6 @@ def scd2_merge(dim: DataFrame, winners: DataFrame, spec: ScdSpec,
         elif c == "updated_at" and stamp is not None:
             value = F.when(F.col("_action").isNotNull(), stamp).otherwise(value)
         columns.append(value.cast(dim.schema[c].dataType).alias(c))
-    kept = updated.select(*columns)
 
     adding = changes.where(F.col("action").isin("insert", "close"))
     base_key = dim.agg(F.coalesce(F.max(sk), F.lit(0)).alias("_max"))
@@ -173,9 +174,9 @@ def scd2_merge(dim: DataFrame, winners: DataFrame, spec: ScdSpec,
         (defaults[c] if c in defaults else attrs.get(c, F.lit(None)))
         .cast(dim.schema[c].dataType).alias(c) for c in dim.columns])
 
-    merged = kept.unionByName(new_rows)
     return MergeResult(
-        dim=merged, changes=changes, inserted=new_rows,
+        dim=dim.join(touching, sk, "left").select(*columns).unionByName(new_rows),
+        written=dim.join(touching, sk).select(*columns).unionByName(new_rows), changes=changes, inserted=new_rows,
         closed=changes.where(F.col("action") == "close"),
         overwritten=changes.where(F.col("action") == "overwrite"))
 

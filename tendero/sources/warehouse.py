@@ -7,6 +7,9 @@ files:
   folder that no reader is using; a small ``_snapshots`` table records which
   folder is current (a handle reads it once and then tracks its own writes,
   so one writer per warehouse is assumed);
+* a merge into a dimension writes only the rows that it adds or changes, beside the
+  snapshot; readers put them in place of the old ones by key. Every so many merges
+  the whole dimension is written anew;
 * the sales fact is appended in ``month_key`` / ``batch_id`` partitions with
   dynamic partition overwrite, so a retry of a batch replaces exactly its own
   output and never duplicates it;
@@ -28,20 +31,23 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from tendero.operators.runlog import FAILED, STARTED, SUCCEEDED, event_rows, make_event
+from tendero.operators.scd import latest_per_key
 from tendero.schemas import POS_FEED, RUN_EVENTS, TABLES
 from tendero.sources.tables import read_table
 
 REGISTRY = "_snapshots"
-REGISTRY_SCHEMA = "table_name STRING, snapshot_id STRING, path STRING, written_at TIMESTAMP"
+REGISTRY_SCHEMA = "table_name STRING, snapshot_id STRING, path STRING, written_at TIMESTAMP, changes BOOLEAN"
+CHANGES_KEPT = 50  # merges into a dimension until it is written as a whole again
 FACT_TABLE = "ticket_facts"
 QUARANTINE = "sales_quarantine"
 PINS = "pos_pins"
 RUN_LOG = "run_events"
 SNAPSHOT_FOLDERS = {FACT_TABLE: f"{FACT_TABLE}_repaired"}  # else under the table's own name
-CONSUMED_SCHEMA = "staging_id BIGINT, consumed_at TIMESTAMP_NTZ, id_range BIGINT, batch_id STRING"
+CONSUMED_SCHEMA = "staging_id BIGINT, member STRING, consumed_at TIMESTAMP_NTZ, id_range BIGINT, batch_id STRING"
 ID_RANGE_BITS = 20  # 2^20 staging ids share a partition of the record of consumed rows
 
 
@@ -74,7 +80,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._snapshots: dict[str, str] | None = None
+        self._snapshots: dict[str, list[str]] | None = None
         self._last_run: int | None = None
 
     def path(self, name: str) -> str:
@@ -97,36 +103,68 @@ class Warehouse:
         path = f"{self.path(SNAPSHOT_FOLDERS.get(table, table))}/snapshot={snapshot_id}"
         writer = df.write.mode("overwrite")
         (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+        self._register(table, snapshot_id, path, changes=False)
+        return path
+
+    def write_changes(self, changed: DataFrame, table: str, whole: DataFrame) -> None:
+        """Bring the snapshot of ``table`` up to date with its ``changed`` rows, old keys and new ones.
+
+        The table's first column is its key. ``whole``, the table with the changes, is
+        written only if there is no snapshot or ``CHANGES_KEPT`` sets of changes wait.
+        """
+        folders = self._registry().get(table, [])
+        if not 0 < len(folders) <= CHANGES_KEPT:
+            self.write_snapshot(whole, table)
+            return
+        change_id = uuid.uuid4().hex
+        path = f"{folders[0]}-changes/{change_id}"
+        changed.withColumn("change_number", F.lit(len(folders))).write.parquet(path)
+        self._register(table, change_id, path, changes=True)
+
+    def _register(self, table: str, snapshot_id: str, path: str, changes: bool) -> None:
+        folders = self._registry().get(table, []) if changes else []
         entry = self.spark.range(1).select(
             F.lit(table).alias("table_name"), F.lit(snapshot_id).alias("snapshot_id"),
-            F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
+            F.lit(path).alias("path"), F.current_timestamp().alias("written_at"), F.lit(changes).alias("changes"))
         entry.write.mode("append").parquet(self.path(REGISTRY))
-        self._registry()[table] = path
-        return path
+        self._registry()[table] = [*folders, path]
+
+    def _registry(self) -> dict[str, list[str]]:
+        """Per table, the folder of its latest snapshot and those of the changes since, in order.
 
-    def _registry(self) -> dict[str, str]:
-        """Latest snapshot folder per table, read from the registry once per handle."""
+        Read from the registry once per handle.
+        """
         if self._snapshots is None:
             self._snapshots = {}
             if self._exists(self.path(REGISTRY)):
-                latest = (self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.path(REGISTRY))
+                entry = F.struct("written_at", "path")
+                tables = (self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.path(REGISTRY))
                           .groupBy("table_name")
-                          .agg(F.max_by("path", "written_at").alias("path")))
-                self._snapshots = {r["table_name"]: r["path"] for r in latest.collect()}
+                          .agg(F.max(F.when(~F.coalesce("changes", F.lit(False)), entry)).alias("whole"),
+                               F.array_sort(F.collect_list(F.when(F.col("changes"), entry))).alias("changes")))
+                since = F.filter("changes", lambda e: e["written_at"] > F.col("whole.written_at"))
+                folders = F.concat(F.array("whole.path"), F.transform(since, lambda e: e["path"]))
+                self._snapshots = {r[0]: r[1] for r in tables.select("table_name", folders).collect()}
         return self._snapshots
 
     def current_path(self, table: str) -> str | None:
         """Folder of the latest snapshot of ``table``, or None if it has none."""
-        return self._registry().get(table)
+        return self._registry().get(table, [None])[0]
 
     def current(self, table: str, schema: str | None = None,
                 fallback: DataFrame | None = None) -> DataFrame | None:
-        """The current snapshot of ``table``, else ``fallback``."""
-        path = self.current_path(table)
-        if path is None:
+        """The current snapshot of ``table`` with the changes since, else ``fallback``."""
+        folders = self._registry().get(table)
+        if not folders:
             return fallback
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(path)
+        whole = reader.parquet(folders[0])
+        if len(folders) == 1:
+            return whole
+        key = whole.columns[0]
+        numbered = StructType([*whole.schema.fields, StructField("change_number", IntegerType())])
+        changed = latest_per_key(self.spark.read.schema(numbered).parquet(*folders[1:]), key, ["change_number"])
+        return whole.join(changed.select(key), key, "left_anti").unionByName(changed.drop("change_number"))
 
     def read_parts(self, table: str, schema: str) -> DataFrame:
         """A table that is written part by part; no rows before the first."""
@@ -242,13 +280,14 @@ class Warehouse:
         return rewritten.unionByName(given.join(rewritten, "staging_id", "left_anti").select(*rewritten.columns))
 
     def mark_consumed(self, feed: str, consumed: DataFrame, batch_id: str | Column,
-                      at: datetime | None = None) -> None:
+                      at: datetime | None = None, member: Column | None = None) -> None:
         """Record the staging ids a batch consumed from ``feed``, and when; a retry replaces them.
 
+        ``member`` is the business key that a row is about, for ``not_superseded``.
         Only ids are written, by range of ids and batch, so flagging rows costs
         the size of the batch, never a rewrite of the whole feed.
         """
-        ids = consumed.select("staging_id", F.lit(at).cast("timestamp_ntz").alias("consumed_at"),
+        ids = consumed.select("staging_id", F.lit(member).cast("string").alias("member"), F.lit(at).cast("timestamp_ntz").alias("consumed_at"),
                               F.shiftright("staging_id", ID_RANGE_BITS).alias("id_range"),
                               F.lit(batch_id).alias("batch_id"))
         (ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -278,6 +317,19 @@ class Warehouse:
                    .select(*base.columns))
         return settled.unionByName(flagged)
 
+    def not_superseded(self, feed: str, rows: DataFrame, member: Column) -> DataFrame:
+        """``rows`` without those of members of whom a record staged later was consumed before.
+
+        Of the record of consumed ids, only ranges from the least id of ``rows`` on are read.
+        """
+        if not self._exists(self.path(f"{feed}_consumed")):
+            return rows
+        least = rows.agg(F.min(F.shiftright("staging_id", ID_RANGE_BITS))).scalar()
+        merged = (self.batches(f"{feed}_consumed").where(F.col("id_range") >= least)
+                  .groupBy(F.col("member").alias("_member")).agg(F.max("staging_id").alias("_merged")))
+        newer = (member.cast("string") == F.col("_member")) & (F.col("staging_id") < F.col("_merged"))
+        return rows.join(merged, newer, "left_anti")
+
     # ------------------------------------------------------------ run log
 
     def run_events(self) -> DataFrame:

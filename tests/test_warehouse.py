@@ -1,4 +1,7 @@
-"""The lasting warehouse: any batch id loads, consumed rows are found cheaply, repairs reach the reports."""
+"""The lasting warehouse: any batch id loads, consumed rows are found cheaply, merges write what they change,
+repairs reach the reports."""
+
+from datetime import timedelta
 
 import duckdb
 import pytest
@@ -6,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tendero.__main__ import main
 from tendero.jobs import loads, reports
+from tendero.operators import scd
 from tendero.oracle import oracle_queries
 from tendero.sources.tables import read_table
+from tendero.schemas import TABLES
+from tendero.sources import warehouse
 from tendero.sources.warehouse import ID_RANGE_BITS, LoadedTables, Warehouse
 
 from .duck import diff_rows
@@ -67,6 +73,40 @@ def _file_counts(plan) -> list[tuple[str, int]]:
     return found
 
 
+def test_merges_write_only_the_rows_they_change(spark, small_root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warehouse, "CHANGES_KEPT", 2)
+    loads.customer_scd2_load(spark, small_root, scratch_dir)
+    feed = read_table(spark, small_root, "customer_feed").where("customer_id IS NOT NULL")
+    written = []
+    for day in range(1, 5):  # every day three customers, two of them of the day before, move to another segment
+        ids = [r[0] for r in feed.select("customer_id").distinct().orderBy("customer_id").limit(day + 2).collect()[-3:]]
+        news = (feed.where(F.col("customer_id").isin(ids)).withColumn("segment", F.lit(f"made up {day}"))
+                .withColumns({"staging_id": F.col("staging_id") + day * 10**6, "processed": F.lit(False)}))
+        wh, as_of = Warehouse(spark, scratch_dir), loads.LOAD_AS_OF + timedelta(days=day)
+        dim = wh.current("customer_versions", TABLES["customer_versions"])
+        want = scd.merge_customers(dim, news, as_of).dim.collect()
+        counts = loads.load_customers(wh, dim, news, f"D{day}", as_of)
+        assert (counts.rows_inserted, counts.rows_updated) == (3, 3)
+        for handle in (wh, Warehouse(spark, scratch_dir)):
+            assert diff_rows(handle.current("customer_versions").collect(), want) == []
+        written.append(spark.read.parquet(wh._registry()["customer_versions"][-1]).count())
+    assert written[0] == written[1] == written[3] == 6 and written[2] == len(want) - 3
+
+
+def test_record_that_arrives_after_a_later_one_changes_nothing(spark, small_root, scratch_dir):
+    loads.customer_scd2_load(spark, small_root, scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    before = wh.current("customer_versions", TABLES["customer_versions"])
+    last = read_table(spark, small_root, "customer_feed").where("NOT processed").groupBy("customer_id").agg(
+        F.max("staging_id").alias("last"))
+    late = (read_table(spark, small_root, "customer_feed").where("NOT processed").join(last, "customer_id")
+            .where("staging_id = last").drop("last").withColumn("full_name", F.lit("made up"))
+            .withColumn("staging_id", F.col("staging_id") - 10**6))
+    counts = loads.load_customers(wh, before, late, "late", loads.LOAD_AS_OF + timedelta(days=1))
+    assert counts.rows_processed > 0 and counts.rows_inserted == counts.rows_updated == 0
+    assert diff_rows(wh.current("customer_versions").collect(), before.collect()) == []
+
+
 def _repaired_by_sql(root: str) -> tuple[list[tuple], list[tuple]]:
     """(monthly report, repaired fact) after a load and a repair, by the SQL of both steps."""
     sql = oracle_queries()
