@@ -7,9 +7,10 @@ temporary views with :func:`register_business_views` for ad hoc SQL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero.functions import measures as M
@@ -61,27 +62,42 @@ def main_kpis(facts: DataFrame, calendar: DataFrame, products: DataFrame,
 #: The hierarchies of the sales cube, from the coarser level to the finer.
 CUBE = {"time": ("year", "month"), "place": ("region", "city"), "product": ("category", "subcategory")}
 CUBE_COLUMNS = [c for levels in CUBE.values() for c in levels]
-CUBE_KEYS = [*(f"{side}_level" for side in CUBE), *CUBE_COLUMNS]
+CUBE_KEYS = [*(f"{side}_depth" for side in CUBE), *CUBE_COLUMNS]
 
 
-def _at_every_level(rows: DataFrame) -> DataFrame:
-    """Each row once for every combination of levels, with the columns below a level NULL."""
-    depths = [F.struct(*[F.lit(d).alias(side) for side, d in zip(CUBE, combination)])
-              for combination in product(range(3), repeat=len(CUBE))]
-    rows = rows.withColumn("_depth", F.explode(F.array(*depths)))
-    for side, levels in CUBE.items():
+def _with_levels(rows: DataFrame, sides: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Each row once for every combination of the sides' levels, with the columns below a level NULL.
+
+    Levels are counted from the top in ``<side>_depth``. Rows for which ``where`` does not hold stay as they are.
+    """
+    def depths(values: Sequence) -> Column:
+        return F.struct(*[F.lit(v).alias(side) for side, v in zip(sides, values)])
+
+    every = F.array(*[depths(combination) for combination in product(range(3), repeat=len(sides))])
+    if where is not None:
+        every = F.when(where, every).otherwise(F.array(depths([F.col(f"{side}_depth") for side in sides])))
+    rows = rows.withColumn("_depth", F.explode(every))
+    for side in sides:
         depth = F.col("_depth")[side]
-        names = F.array(F.lit("all"), *map(F.lit, levels))
-        rows = rows.withColumn(f"{side}_level", F.element_at(names, depth + 1))
-        rows = rows.withColumns({c: F.when(depth >= n, F.col(c)) for n, c in enumerate(levels, 1)})
+        rows = rows.withColumns({c: F.when(depth >= n, F.col(c)) for n, c in enumerate(CUBE[side], 1)})
+        rows = rows.withColumn(f"{side}_depth", depth)
     return rows.drop("_depth")
 
 
 def _distinct_at_every_level(groups: DataFrame, column: str, name: str) -> DataFrame:
-    """Distinct non-NULL values per group, counted where all rows of a value already are."""
-    found = groups.where(F.col(column).isNotNull()).select(*CUBE_COLUMNS, column).distinct()
-    return (_at_every_level(found.repartition(column)).dropDuplicates([*CUBE_KEYS, column])
-            .groupBy(*CUBE_KEYS).agg(F.count("*").alias(name)))
+    """Distinct non-NULL values per group, counted where all rows of a value already are.
+
+    A value is dealt to the product levels first. Where it then has one month and city, as a
+    ticket does, it is counted there and the counts are added up; only others go to all levels.
+    """
+    found = groups.where(F.col(column).isNotNull()).select(*CUBE_COLUMNS, column).distinct().repartition(column)
+    found = _with_levels(found, ["product"]).dropDuplicates()
+    same_product = Window.partitionBy(column, "product_depth", *CUBE["product"])
+    found = (found.withColumns({"time_depth": F.lit(2), "place_depth": F.lit(2)})
+             .withColumn("_one_place", F.count("*").over(same_product) == 1))
+    found = _with_levels(found, ["time", "place"], ~F.col("_one_place")).dropDuplicates()
+    counts = found.groupBy(*CUBE_KEYS, "_one_place").agg(F.count("*").alias(name))
+    return _with_levels(counts, ["time", "place"], F.col("_one_place")).drop("_one_place")
 
 
 def sales_cube(facts: DataFrame, calendar: DataFrame, products: DataFrame,
@@ -99,12 +115,15 @@ def sales_cube(facts: DataFrame, calendar: DataFrame, products: DataFrame,
         M.total("quantity", "units"), M.total("total", "sales"), M.total("margin", "margin")).checkpoint()
     sums = {"units": "decimal(28,4)", "sales": "decimal(28,2)", "margin": "decimal(28,2)"}
     finest = groups.groupBy(*CUBE_COLUMNS).agg(*[M.total(c, c) for c in sums])
-    parts = (_at_every_level(finest)
+    parts = (_with_levels(finest, list(CUBE))
              .unionByName(_distinct_at_every_level(groups, "ticket_id", "tickets"), allowMissingColumns=True)
              .unionByName(_distinct_at_every_level(groups, "customer_key", "customers"), allowMissingColumns=True))
+    levels = [F.element_at(F.array(F.lit("all"), *map(F.lit, names)), F.col(f"{side}_depth") + 1).alias(f"{side}_level")
+              for side, names in CUBE.items()]
     return parts.groupBy(*CUBE_KEYS).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tickets", "customers")],
-        *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()])
+        *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()]).select(
+        *levels, *CUBE_COLUMNS, "tickets", "customers", *sums)
 
 
 def register_business_views(facts: DataFrame, calendar: DataFrame, products: DataFrame,
