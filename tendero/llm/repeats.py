@@ -148,6 +148,13 @@ def _later(rows: np.ndarray, group: np.ndarray, same_document: bool) -> np.ndarr
     return later | (rows["start"] > rows["start"][first]) if same_document else later
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """All parts as one array; the list is emptied, so that they are not held twice while that is sorted."""
+    rows = np.concatenate(parts)
+    parts.clear()
+    return rows
+
+
 def _sort_anchors(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows by key, cover and order, and the number of each one's (key, cover) group."""
     rows = rows[np.lexsort((rows["start"], rows["doc"], rows["cover"], rows["key"]))]
@@ -220,9 +227,10 @@ def _send_anchors(layout: Layout, tasks: int, homes: int) -> Callable:
                 rows["cover"] = SpanHashes(layout.values(units)).of(low, high + layout.window)
                 rows["start"], rows["count"] = low - firsts[owner], high - low + 1
                 parts.append(rows)
-            rows, group = _sort_anchors(np.concatenate(parts))
+            rows, group = _sort_anchors(_joined(parts))
             later = _later(rows, group, layout.same_document) if len(rows) else np.zeros(0, bool)
             done, sent = _as_places(rows[later]), rows[~later]
+            del rows, group, later
             columns = {"target": [], "home": [], "page": []}
             for home, page in _pages(done, _home(done["doc"], homes)):
                 columns["target"].append(home % tasks)
@@ -246,7 +254,7 @@ def _compare_covers(layout: Layout, homes: int) -> Callable:
             yield _passed(batch)
             sent = batch.filter(batch.column("home").is_null())
             parts += [unpack(page, SENT_ANCHOR)[0] for page in sent.column("page").to_pylist()]
-        rows, group = _sort_anchors(np.concatenate(parts))
+        rows, group = _sort_anchors(_joined(parts))
         if not len(rows):
             return
         later = _later(rows, group, layout.same_document)
@@ -373,10 +381,10 @@ def _compare_windows(layout: Layout, homes: int, kind: np.dtype) -> Callable:
                     rows.append(anchors)
                     units.append(np.frombuffer(covered, kind))
         if alone:
-            windows, group = _sort_anchors(np.concatenate(alone))
+            windows, group = _sort_anchors(_joined(alone))
             yield _found(_as_places(windows[_later(windows, group, layout.same_document)]), homes)
-            del alone, windows, group
-        rows, units = np.concatenate(rows), np.concatenate(units)
+            del windows, group
+        rows, units = _joined(rows), _joined(units)
         sizes = _covered(rows, layout.window)
         starts = np.cumsum(sizes) - sizes
         order = np.argsort(rows["key"], kind="stable")
