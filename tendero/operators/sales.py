@@ -92,14 +92,16 @@ def resolve_sales_keys(valid: DataFrame, products: DataFrame, stores: DataFrame,
 
     An unmatched product or store gets ``fallback_key`` (the Unknown member);
     an unmatched customer or employee stays NULL. Closed versions never match.
-    No side is hinted: Spark broadcasts a dimension while its measured size is
-    under the broadcast threshold and falls back to a sort-merge join beyond
-    it, and adaptive execution splits skewed partitions.
+    Products and customers are merged in, not broadcast: they grow with the business, and
+    every load would send them through the driver again. Stores and employees are few, so
+    Spark may broadcast them. Adaptive execution splits skewed partitions.
     """
     rows = valid.withColumn("date_key", date_key(F.col("sold_at")))
     for name, versions in (("product", products), ("store", stores), ("customer", customers),
                            ("employee", employees)):
         keys = current_key_by_id(versions, f"{name}_id", f"{name}_key")
+        if name in ("product", "customer"):
+            keys = keys.hint("merge")
         rows = left_lookup(rows, keys, f"{name}_id", f"{name}_key")
     return (rows.withColumn("product_key", F.coalesce("product_key", F.lit(fallback_key)))
             .withColumn("store_key", F.coalesce("store_key", F.lit(fallback_key))))

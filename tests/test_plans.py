@@ -71,3 +71,15 @@ def test_daily_kpis_prune_month_partitions_of_a_loaded_fact(spark, small_root, s
     plan = report._jdf.queryExecution().sparkPlan().toString()
     assert "PartitionFilters: [isnotnull(month_key" in plan and "202412" in plan
     assert report.count() > 0
+
+
+def test_loads_do_not_broadcast_what_grows(spark, small_root, scratch_dir):
+    from tendero.jobs import loads
+    from tendero.sources.tables import read_table
+    from tendero.sources.warehouse import Warehouse
+
+    assert _plan(loads.resolve_sales_keys(spark, small_root)).count("SortMergeJoin") >= 2  # products and customers
+    feed, wh = read_table(spark, small_root, "pos_feed"), Warehouse(spark, scratch_dir)
+    wh.mark_consumed("pos_feed", feed.limit(5), "B1")
+    plan = _plan(wh.feed_state("pos_feed", feed))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
