@@ -7,16 +7,15 @@ temporary views with :func:`register_business_views` for ad hoc SQL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tendero.functions import measures as M
 from tendero.functions.versions import versions
 from tendero.operators.calendar import calendar_lines
-from tendero.session import checkpoint_dir
 
 
 def _current_lines(facts: DataFrame, calendar: DataFrame, products: DataFrame,
@@ -62,68 +61,88 @@ def main_kpis(facts: DataFrame, calendar: DataFrame, products: DataFrame,
 #: The hierarchies of the sales cube, from the coarser level to the finer.
 CUBE = {"time": ("year", "month"), "place": ("region", "city"), "product": ("category", "subcategory")}
 CUBE_COLUMNS = [c for levels in CUBE.values() for c in levels]
-CUBE_KEYS = [*(f"{side}_depth" for side in CUBE), *CUBE_COLUMNS]
+#: A cell of the cube is one number, in which each column has so many bits.
+CUBE_BITS = {"year": 5, "month": 4, "region": 12, "city": 15, "category": 12, "subcategory": 15}
+LINES_PER_TASK = 500_000
 
 
-def _with_levels(rows: DataFrame, sides: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Each row once for every combination of the sides' levels, with the columns below a level NULL.
+def _place(column: str) -> int:
+    """Where the bits of a column begin in a cell's number."""
+    return sum(CUBE_BITS[c] for c in CUBE_COLUMNS[CUBE_COLUMNS.index(column) + 1:])
 
-    Levels are counted from the top in ``<side>_depth``. Rows for which ``where`` does not hold stay as they are.
+
+#: Per combination of levels, the bits of a cell's number that tell its groups apart.
+CUBE_LEVELS = {levels: sum((2 ** CUBE_BITS[c] - 1) << _place(c) for side, level in zip(CUBE.values(), levels)
+                           for c in side[:("all", *side).index(level)])
+               for levels in product(*[("all", *side) for side in CUBE.values()])}
+
+
+def _numbered(members: DataFrame, side: str) -> DataFrame:
+    """``members`` with their part of a cell's number, ``<side>_bits``.
+
+    Values are numbered from 1 on, the finer ones within their coarser one. Only the
+    different values of a hierarchy are brought together for it.
     """
-    def depths(values: Sequence) -> Column:
-        return F.struct(*[F.lit(v).alias(side) for side, v in zip(sides, values)])
+    def bits(column: str, window: WindowSpec) -> Column:
+        number = F.dense_rank().over(window).cast("bigint")
+        too_many = F.raise_error(F.lit(f"the sales cube has no room for so many values of {column}"))
+        return F.shiftleft(F.when(number < 2 ** CUBE_BITS[column], number).otherwise(too_many.cast("bigint")),
+                           _place(column))
 
-    every = F.array(*[depths(combination) for combination in product(range(3), repeat=len(sides))])
-    if where is not None:
-        every = F.when(where, every).otherwise(F.array(depths([F.col(f"{side}_depth") for side in sides])))
-    rows = rows.withColumn("_depth", F.explode(every))
-    for side in sides:
-        depth = F.col("_depth")[side]
-        rows = rows.withColumns({c: F.when(depth >= n, F.col(c)) for n, c in enumerate(CUBE[side], 1)})
-        rows = rows.withColumn(f"{side}_depth", depth)
-    return rows.drop("_depth")
+    coarse, fine = CUBE[side]
+    number = bits(coarse, Window.orderBy(coarse)) + bits(fine, Window.partitionBy(coarse).orderBy(fine))
+    numbers = members.select(coarse, fine).distinct().select(
+        F.col(coarse).alias("_coarse"), F.col(fine).alias("_fine"), number.alias(f"{side}_bits"))
+    same = F.col(coarse).eqNullSafe(F.col("_coarse")) & F.col(fine).eqNullSafe(F.col("_fine"))
+    return members.join(F.broadcast(numbers), same).drop("_coarse", "_fine")
 
 
-def _distinct_at_every_level(groups: DataFrame, column: str, name: str) -> DataFrame:
-    """Distinct non-NULL values per group, counted where all rows of a value already are.
+def _distinct_at_every_level(lines: DataFrame, tasks: int) -> DataFrame:
+    """Distinct tickets and customers per ``group``, the bits of a cell's number that a level keeps.
 
-    A value is dealt to the product levels first. Where it then has one month and city, as a
-    ticket does, it is counted there and the counts are added up; only others go to all levels.
+    The cells of a ticket or customer are brought together and turned into the groups that
+    they lie in, each once, so only numbers of groups are left to count.
     """
-    found = groups.where(F.col(column).isNotNull()).select(*CUBE_COLUMNS, column).distinct().repartition(column)
-    found = _with_levels(found, ["product"]).dropDuplicates()
-    same_product = Window.partitionBy(column, "product_depth", *CUBE["product"])
-    found = (found.withColumns({"time_depth": F.lit(2), "place_depth": F.lit(2)})
-             .withColumn("_one_place", F.count("*").over(same_product) == 1))
-    found = _with_levels(found, ["time", "place"], ~F.col("_one_place")).dropDuplicates()
-    counts = found.groupBy(*CUBE_KEYS, "_one_place").agg(F.count("*").alias(name))
-    return _with_levels(counts, ["time", "place"], F.col("_one_place")).drop("_one_place")
+    no_ticket, no_customer = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    ids = F.array(F.struct(F.col("ticket_id"), no_customer.alias("customer_key")),
+                  F.struct(no_ticket.alias("ticket_id"), F.col("customer_key")))
+    cells = (lines.select("cell", F.inline(ids)).where("ticket_id IS NOT NULL OR customer_key IS NOT NULL")
+             .repartition(tasks, "ticket_id", "customer_key", "cell").distinct()
+             .repartition(tasks, "ticket_id", "customer_key").groupBy("ticket_id", "customer_key")
+             .agg(F.collect_list("cell").alias("cells")))
+    groups = F.flatten(F.transform("cells", lambda cell: F.array(
+        *[cell.bitwiseAND(F.lit(bits).cast("bigint")) for bits in CUBE_LEVELS.values()])))
+    return (cells.select("ticket_id", "customer_key", F.explode(F.array_distinct(groups)).alias("group"))
+            .groupBy("group").agg(F.count("ticket_id").alias("tickets"), F.count("customer_key").alias("customers")))
 
 
 def sales_cube(facts: DataFrame, calendar: DataFrame, products: DataFrame,
                stores: DataFrame) -> DataFrame:
     """Sales of current products and stores at all 27 levels of time, place and product.
 
-    Sums are taken once at the finest level and added up from there. Distinct
-    tickets and customers cannot be added; each is dealt out by its id once and
-    counted at every level without another exchange of ids.
+    Sums are taken once at the finest level and added up from there. Distinct tickets and
+    customers cannot be added; they are counted in tasks of about ``LINES_PER_TASK`` lines,
+    so a task needs no more memory as sales grow.
     """
-    lines = _current_lines(facts, calendar, products, stores, list(CUBE["time"]),
-                           list(CUBE["product"]), list(CUBE["place"]), True)
-    checkpoint_dir(facts.sparkSession)
-    groups = lines.groupBy(*CUBE_COLUMNS, "ticket_id", "customer_key").agg(
-        M.total("quantity", "units"), M.total("total", "sales"), M.total("margin", "margin")).checkpoint()
+    lines = _current_lines(facts, _numbered(calendar, "time"), _numbered(versions(products), "product"),
+                           _numbered(versions(stores), "place"), [*CUBE["time"], "time_bits"],
+                           [*CUBE["product"], "product_bits"], [*CUBE["place"], "place_bits"], True)
+    lines = lines.withColumn("cell", F.col("time_bits") + F.col("place_bits") + F.col("product_bits"))
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, facts.count() // LINES_PER_TASK + 1)
+
     sums = {"units": "decimal(28,4)", "sales": "decimal(28,2)", "margin": "decimal(28,2)"}
-    finest = groups.groupBy(*CUBE_COLUMNS).agg(*[M.total(c, c) for c in sums])
-    parts = (_with_levels(finest, list(CUBE))
-             .unionByName(_distinct_at_every_level(groups, "ticket_id", "tickets"), allowMissingColumns=True)
-             .unionByName(_distinct_at_every_level(groups, "customer_key", "customers"), allowMissingColumns=True))
-    levels = [F.element_at(F.array(F.lit("all"), *map(F.lit, names)), F.col(f"{side}_depth") + 1).alias(f"{side}_level")
-              for side, names in CUBE.items()]
-    return parts.groupBy(*CUBE_KEYS).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tickets", "customers")],
-        *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()]).select(
-        *levels, *CUBE_COLUMNS, "tickets", "customers", *sums)
+    finest = lines.groupBy("cell", *CUBE_COLUMNS).agg(
+        M.total("quantity", "units"), M.total("total", "sales"), M.total("margin", "margin"))
+    names = [f"{side}_level" for side in CUBE]
+    levels = F.array(*[F.struct(*[F.lit(level).alias(name) for name, level in zip(names, levels)],
+                                F.col("cell").bitwiseAND(F.lit(bits).cast("bigint")).alias("group"))
+                       for levels, bits in CUBE_LEVELS.items()])
+    groups = finest.select("*", F.inline(levels)).groupBy(*names, "group").agg(
+        *[F.first(c).alias(c) for c in CUBE_COLUMNS], *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()])
+    shown = [F.when(F.col(name).isin(*side[n:]), F.col(c)).alias(c)
+             for name, side in zip(names, CUBE.values()) for n, c in enumerate(side)]
+    return (groups.join(_distinct_at_every_level(lines, tasks), "group", "left")
+            .select(*names, *shown, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tickets", "customers")], *sums))
 
 
 def register_business_views(facts: DataFrame, calendar: DataFrame, products: DataFrame,

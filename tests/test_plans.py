@@ -83,3 +83,11 @@ def test_loads_do_not_broadcast_what_grows(spark, small_root, scratch_dir):
     wh.mark_consumed("pos_feed", feed.limit(5), "B1")
     plan = _plan(wh.feed_state("pos_feed", feed))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_cube_deals_tickets_to_more_tasks_as_sales_grow(spark, small_root, monkeypatch):
+    from tendero.plans import consolidated
+
+    monkeypatch.setattr(consolidated, "LINES_PER_TASK", 50)
+    tasks = reports._facts(spark, small_root).count() // 50 + 1
+    assert tasks > 8 and f", {tasks})" in _plan(reports.sales_cube(spark, small_root))
