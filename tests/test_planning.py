@@ -71,3 +71,21 @@ def test_buying_orders_of_the_shop(spark, root):
     found = reports.purchase_sequences(spark, root).collect()
     assert found and all(len(r.pattern) >= 2 and r.support >= 0.2 for r in found)
     assert all(abs(r.support * found[0].customers - r.customers * found[0].support) < 1e-9 for r in found)
+
+
+def test_each_length_of_buying_orders_is_one_pass(spark):
+    # Made-up histories: in turn, one to five days with one or two categories each.
+    rows = [(i, date(2024, 1, n + 1), "abcd"[(i * k + n * n) % 4]) for i in range(60) for n in range(1 + i % 5) for k in (1, 3)]
+    histories = defaultdict(set)
+    for i, day, category in rows:
+        histories[i].add((day, category))
+    table = spark.createDataFrame(rows, "customer_id long, day date, category string").distinct()
+    spark.sparkContext.setJobGroup("buying orders", "")
+    try:
+        found = purchase_sequences(table, one_in=10)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("buying orders")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    found = {tuple(r.pattern): r.customers for r in found.collect()}
+    assert found and all(n == _followers(histories, p) for p, n in found.items())
+    assert len(jobs) <= 8 + 2 * max(map(len, found))
